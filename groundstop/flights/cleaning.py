@@ -14,11 +14,9 @@ from groundstop.functions.text import normalize_name
 from groundstop.operators.lookup import Lookup
 from groundstop.operators.ordering import last_per_key
 from groundstop.runtime import concurrently
-from groundstop.sources.schemas import TABLES
+from groundstop.sources.schemas import CODE_SHEETS, TABLES
 from groundstop.sources.tables import read_code_sheet, read_table
 
-CODE_SHEETS = ("a_codes", "n_codes")
-
 
 def read_name_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The airport table and both code sheets, in the order in which they are consulted."""

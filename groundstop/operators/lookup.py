@@ -19,6 +19,8 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # A key with this share of the rows is spread over many tasks. There are at most 1,000 such keys.
 HOT_KEY_SHARE = 0.001
 
+# Salts are hashed to tasks, so it takes several per task to load them evenly.
+_SALTS_PER_TASK = 8
 _WORD_BYTES = 8
 
 
@@ -86,7 +88,7 @@ class Lookup:
         key_types = [self.table.schema[key].dataType for key in self.keys]
         fact_key = F.xxhash64(*(column(name).cast(key_type) for name, key_type in zip(on, key_types)))
         hot_keys = facts.select(fact_key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-        salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = _SALTS_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
         identity = next((name for name in facts.columns if name not in on), on[0])
         row_salt = F.pmod(F.hash(column(identity)), F.lit(salts))

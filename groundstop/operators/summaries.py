@@ -83,7 +83,9 @@ def correlations(df: DataFrame) -> DataFrame:
     names = columns_of_kind(df, NUMERIC)
     a, b, x, y = map(F.col, "abxy")
     numbers = F.array(*(column(name).cast("double") for name in names)).cast("array<double>")
-    spread = F.sqrt(F.regr_sxx(y, x)) * F.sqrt(F.regr_syy(y, x))
+    # Rounding can leave a constant column with a tiny variance, so its extremes are compared instead.
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    spread = F.when(both_vary, F.sqrt(F.regr_sxx(y, x)) * F.sqrt(F.regr_syy(y, x)))
     measured = (
         df.select(numbers.alias("numbers"))
         .select("numbers", F.posexplode_outer("numbers").alias("a", "x"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundstop.catalog import job
-from groundstop.flights.cleaning import CODE_SHEETS
 from groundstop.functions.columns import NUMERIC, TEXT, columns_of_kind, union_all
 from groundstop.operators import sketches, summaries
 from groundstop.operators.advice import profile_with_advice
@@ -15,7 +14,7 @@ from groundstop.operators.reports import QualityReport
 from groundstop.plans.inputs import cleaned_from_csv, raw_flight_values
 from groundstop.runtime import concurrently, spread
 from groundstop.sources.outputs import OutputFolder
-from groundstop.sources.schemas import LABEL, ROW_ID
+from groundstop.sources.schemas import CODE_SHEETS, LABEL, ROW_ID
 from groundstop.sources.tables import read_as_stored, read_table
 
 RAW_INPUTS = ("flights", "airlines", "airports", *CODE_SHEETS)

@@ -43,6 +43,9 @@ MANDATORY_FIELDS = (
 )
 OUTCOME_FIELDS = (LABEL, "cancellation_reason", *DELAY_COLUMNS)
 
+# Sheets of letter codes and of numeric codes. Their headings are free, so they have no declared schema.
+CODE_SHEETS = ("a_codes", "n_codes")
+
 TABLES = {
     "flights": {ROW_ID: "bigint", **FLIGHT_RECORD},
     "flight_updates": {"update_id": "bigint", ROW_ID: "bigint", **FLIGHT_RECORD, "reported_at": "timestamp_ntz"},
