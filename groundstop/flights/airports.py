@@ -1,4 +1,4 @@
-"""What the flights say about airports: their traffic, their tiers and where they lie."""
+"""What the routes of a :class:`FlightHistory` say about airports: their traffic, tiers and positions."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from groundstop.flights.layout import DESTINATION, ENDS, ORIGIN, ROUTE_COORDINATES
+from groundstop.flights.layout import DESTINATION, ENDS, ORIGIN
 from groundstop.functions.columns import rows_of
 from groundstop.operators.ordering import first_per_key, top_rows
 from groundstop.runtime import collect_at_most, small_table
@@ -21,15 +21,6 @@ TIERS = (*TIER_LIMITS, LOWEST_TIER)
 _RANKED_AIRPORTS = max(TIER_LIMITS.values())
 
 
-def routes_flown(flights: DataFrame) -> DataFrame:
-    """Cleaned flights reduced to one row per pair of named positions: ``flights`` and the first ``row_id``.
-
-    Everything else in this module starts from here, and so grows with the airports and not the flights.
-    """
-    route = [*(end.name for end in ENDS), *ROUTE_COORDINATES]
-    return flights.groupBy(*route).agg(F.count("*").alias("flights"), F.min(ROW_ID).alias(ROW_ID))
-
-
 def airport_traffic(routes: DataFrame) -> DataFrame:
     """``airport_name, departures, arrivals, traffic``."""
 
@@ -71,7 +62,7 @@ class TrafficTiers:
 
     @classmethod
     def fit(cls, routes: DataFrame) -> TrafficTiers:
-        """Rank the airports of :func:`routes_flown`."""
+        """Rank the airports of routes whose names are filled."""
         leaders = top_rows(airport_traffic(routes), busiest_first(), _RANKED_AIRPORTS)
         return cls.from_table(leaders.withColumn("tier", tier_of_rank(F.col("sort_rank"))))
 

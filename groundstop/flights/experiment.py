@@ -29,8 +29,8 @@ class Experiment:
     @classmethod
     def of(cls, encoded: DataFrame, split: Column | None = None) -> Experiment:
         """Store encoded flights with the given split, or with a new one into train and test."""
-        split = train_test_split(encoded, ROW_ID, LABEL) if split is None else split
-        return cls(stage(encoded.withColumn(SPLIT, split)))
+        stored = stage(encoded)
+        return cls(stored.withColumn(SPLIT, train_test_split(stored, ROW_ID, LABEL) if split is None else split))
 
     @property
     def features(self) -> list[str]:
@@ -51,8 +51,8 @@ class Experiment:
         if strategy == "random":
             return rebalancing.repeat_rows(rebalancing.with_copies(train, ROW_ID, LABEL))
         if strategy == "smote":
-            synthetic = stage(rebalancing.synthetic_rows(train, ROW_ID, LABEL, self.features))
-            return rebalancing.with_synthetic_rows(train, synthetic)
+            synthetic = rebalancing.synthetic_rows(train, ROW_ID, LABEL, self.features)
+            return rebalancing.with_synthetic_rows(train, stage(synthetic))
         raise ValueError(f"Unknown strategy {strategy!r}: choose from {', '.join(STRATEGIES)}")
 
     def train(self, rows: DataFrame, round_limit: int, stop_on: str = "test", full_curve: bool = False) -> Training:

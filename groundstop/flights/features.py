@@ -4,22 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundstop.flights.airports import TrafficTiers, airport_positions, routes_flown
-from groundstop.flights.layout import CATEGORICAL_FEATURES, DESTINATION, ENDS, NUMERIC_FEATURES, ORIGIN, ROUTE_COORDINATES
-from groundstop.flights.policies import PRE_DEPARTURE_POLICY
+from groundstop.flights.airports import TrafficTiers, airport_positions
+from groundstop.flights.history import FlightHistory
+from groundstop.flights.layout import (
+    CATEGORICAL_FEATURES,
+    DESTINATION,
+    ENDS,
+    NUMERIC_FEATURES,
+    ORIGIN,
+    ROUTE_COORDINATES,
+    ROUTE_TIERS,
+)
+from groundstop.flights.policies import CONSTANT_FILLS, PRE_DEPARTURE_POLICY
 from groundstop.functions import dates
 from groundstop.functions.columns import with_default
 from groundstop.functions.geodesy import geodesic_km
 from groundstop.operators.clustering import ClusterModel
-from groundstop.operators.encoding import OneHotEncoder
+from groundstop.operators.encoding import OneHotEncoder, level_frequencies
 from groundstop.operators.group_rates import GroupRates
 from groundstop.operators.imputation import Imputer, Rule
-from groundstop.operators.lookup import once_per_key
-from groundstop.runtime import checkpoint, concurrently
+from groundstop.operators.lookup import Lookup
+from groundstop.runtime import checkpoint, concurrently, spread
 from groundstop.sources.outputs import OutputFolder
 from groundstop.sources.schemas import LABEL
 
@@ -51,12 +61,18 @@ def with_importance(flights: DataFrame, tiers: TrafficTiers) -> DataFrame:
     return flights.withColumns({end.importance: tiers.tier_of(F.col(end.name)) for end in ENDS})
 
 
-def with_geometry(flights: DataFrame, clusters: ClusterModel | None = None) -> DataFrame:
-    """Add ``distance_km`` and, given a model, the cluster of both ends. Each route is worked out once."""
-    columns = {"distance_km": geodesic_km(*map(F.col, ROUTE_COORDINATES))}
-    if clusters:
-        columns |= {end.cluster: clusters.nearest(F.col(end.lat), F.col(end.lon))["center_id"] for end in ENDS}
-    return once_per_key(flights, ROUTE_COORDINATES, columns)
+@cache
+def route_length_km() -> Column:
+    """The geodesic distance between the two ends. The expression is large, so it is built only once."""
+    return geodesic_km(*map(F.col, ROUTE_COORDINATES))
+
+
+def route_geometry(routes: DataFrame, clusters: ClusterModel) -> Lookup:
+    """``distance_km`` and the cluster of both ends, worked out once for each pair of positions in a table."""
+    positions = spread(checkpoint(routes.select(*ROUTE_COORDINATES).distinct()), *ROUTE_COORDINATES)
+    nearest = {end.cluster: clusters.nearest_id(F.col(end.lat), F.col(end.lon)) for end in ENDS}
+    measured = positions.withColumns({"distance_km": route_length_km(), **nearest})
+    return Lookup(measured, ROUTE_COORDINATES, match_nulls=True)
 
 
 def with_states_compared(flights: DataFrame) -> DataFrame:
@@ -70,17 +86,18 @@ def with_airline_history(flights: DataFrame, rates: GroupRates) -> DataFrame:
     return rates.attach(flights, "airline_cancellation_rate", "airline_flight_count")
 
 
-def fit_encoder(named_flights: DataFrame, tiers: TrafficTiers) -> OneHotEncoder:
-    """Learn the levels of the categorical features from flights whose airport names are filled."""
-    return OneHotEncoder.fit(with_importance(with_calendar(named_flights), tiers), CATEGORICAL_FEATURES)
+def fit_tiers(history: FlightHistory) -> TrafficTiers:
+    """Rank the airports. Those without a name count as one, as they do once their name is filled."""
+    return TrafficTiers.fit(CONSTANT_FILLS.fill(history.routes))
 
 
-def fit_fills_and_routes(cleaned: DataFrame, policy: Sequence[Rule] = PRE_DEPARTURE_POLICY) -> tuple[Imputer, DataFrame]:
-    """The fitted policy and the filled :func:`routes_flown`. Routes can be filled last, so both scans overlap."""
-    imputer, routes = concurrently(
-        cleaned.sparkSession, lambda: Imputer.fit(cleaned, policy), lambda: checkpoint(routes_flown(cleaned))
-    )
-    return imputer, imputer.fill(routes)
+def fit_categories(history: FlightHistory) -> tuple[TrafficTiers, OneHotEncoder]:
+    """Learn the tiers, and the levels of all categorical features."""
+    tiers = fit_tiers(history)
+    of_routes = level_frequencies(with_importance(CONSTANT_FILLS.fill(history.routes), tiers), ROUTE_TIERS, "flights")
+    own_features = [name for name in CATEGORICAL_FEATURES if name not in ROUTE_TIERS]
+    of_flights = level_frequencies(with_calendar(history.flights), own_features)
+    return tiers, OneHotEncoder.from_frequencies(of_routes.unionByName(of_flights), CATEGORICAL_FEATURES)
 
 
 @dataclass(frozen=True)
@@ -95,20 +112,19 @@ class FeatureModel:
 
     @classmethod
     def fit(
-        cls, cleaned: DataFrame, policy: Sequence[Rule] = PRE_DEPARTURE_POLICY, clusters: ClusterModel | None = None
+        cls, history: FlightHistory, policy: Sequence[Rule] = PRE_DEPARTURE_POLICY, clusters: ClusterModel | None = None
     ) -> FeatureModel:
-        """Learn from cleaned flights. Saved ``clusters`` are used as they are, to keep their ids."""
-        imputer, routes = fit_fills_and_routes(cleaned, policy)
-
-        def tiers_and_levels() -> tuple[TrafficTiers, OneHotEncoder]:
-            ranked = TrafficTiers.fit(routes)
-            return ranked, fit_encoder(imputer.fill(cleaned), ranked)
-
-        (tiers, encoder), centers, rates = concurrently(
-            cleaned.sparkSession,
-            tiers_and_levels,
-            lambda: clusters or ClusterModel.fit(airport_positions(routes), CLUSTERS),
-            lambda: GroupRates.fit(cleaned, ["airline"], LABEL),
+        """Learn from past flights. Saved ``clusters`` are used as they are, to keep their ids."""
+
+        def fills_and_clusters() -> tuple[Imputer, ClusterModel]:
+            fitted = history.fit_imputer(policy)
+            return fitted, clusters or ClusterModel.fit(airport_positions(fitted.fill(history.routes)), CLUSTERS)
+
+        (imputer, centers), (tiers, encoder), rates = concurrently(
+            history.flights.sparkSession,
+            fills_and_clusters,
+            lambda: fit_categories(history),
+            lambda: GroupRates.fit(history.flights, ["airline"], LABEL),
         )
         return cls(imputer, tiers, centers, rates, encoder)
 
@@ -135,9 +151,13 @@ class FeatureModel:
             levels=self.encoder.to_table(folder.spark),
         )
 
-    def transform(self, located: DataFrame) -> DataFrame:
-        """Fill the gaps of past or planned flights whose ends are located, and add every feature."""
-        filled = with_geometry(self.imputer.fill(located), self.clusters)
+    def transform(self, located: DataFrame, routes: DataFrame | None = None) -> DataFrame:
+        """Fill the gaps of past or planned flights whose ends are located, and add every feature.
+
+        If the flights' ``routes`` are at hand, passing them saves the scan that would find them.
+        """
+        geometry = route_geometry(self.imputer.fill(located if routes is None else routes), self.clusters)
+        filled = geometry.attach(self.imputer.fill(located))
         described = with_states_compared(with_importance(with_calendar(filled), self.tiers))
         return with_airline_history(described, self.airline_rates)
 

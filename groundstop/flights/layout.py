@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from groundstop.sources.schemas import DELAY_COLUMNS, FLIGHT_RECORD, ROW_ID
+from groundstop.sources.schemas import DELAY_COLUMNS, FLIGHT_RECORD, LABEL, ROW_ID
 
 
 class End(NamedTuple):
@@ -49,6 +49,10 @@ class End(NamedTuple):
 ORIGIN = End.named("origin", "origin")
 DESTINATION = End.named("destination", "dest")
 ENDS = (ORIGIN, DESTINATION)
+ROUTE_CODES = (ORIGIN.code, DESTINATION.code)
+ROUTE_NAMES = (ORIGIN.name, DESTINATION.name)
+ROUTE_CLUSTERS = (ORIGIN.cluster, DESTINATION.cluster)
+ROUTE_TIERS = (ORIGIN.importance, DESTINATION.importance)
 ROUTE_COORDINATES = (ORIGIN.lat, ORIGIN.lon, DESTINATION.lat, DESTINATION.lon)
 
 CLEANED = {
@@ -56,7 +60,7 @@ CLEANED = {
     **FLIGHT_RECORD,
     "airline_name": "string",
     **{end.code_copy: "string" for end in ENDS},
-    **{end.name: "string" for end in ENDS},
+    **dict.fromkeys(ROUTE_NAMES, "string"),
     **ORIGIN.geography,
     **DESTINATION.geography,
 }
@@ -71,14 +75,17 @@ FEATURED = {
     "day_of_week": "int",
     "season": "int",
     "is_weekend": "int",
-    **{end.cluster: "bigint" for end in ENDS},
-    **{end.importance: "string" for end in ENDS},
+    **dict.fromkeys(ROUTE_CLUSTERS, "bigint"),
+    **dict.fromkeys(ROUTE_TIERS, "string"),
     "distance_km": "double",
     "same_state": "int",
     "airline_cancellation_rate": "double",
     "airline_flight_count": "bigint",
 }
 
+# What cleaning and feature building add. Flights with equal records are equal in these columns too.
+DERIVED_COLUMNS = frozenset({*CLEANED, *FEATURED} - {ROW_ID, "flight_year", *FLIGHT_RECORD})
+
 # The classifier's inputs: these numbers, followed by the indicators of these categories.
 NUMERIC_FEATURES_WITH_MILES = (
     "flight_month",
@@ -90,9 +97,22 @@ NUMERIC_FEATURES_WITH_MILES = (
     "distance_km",
     "airline_cancellation_rate",
     "airline_flight_count",
-    ORIGIN.cluster,
-    DESTINATION.cluster,
+    *ROUTE_CLUSTERS,
     "same_state",
 )
 NUMERIC_FEATURES = tuple(name for name in NUMERIC_FEATURES_WITH_MILES if name != "distance")
-CATEGORICAL_FEATURES = ("airline", ORIGIN.importance, DESTINATION.importance, "season")
+CATEGORICAL_FEATURES = ("airline", *ROUTE_TIERS, "season")
+
+# The cleaned columns from which the encoded table is made.
+ENCODING_INPUTS = (
+    ROW_ID,
+    LABEL,
+    "flight_year",
+    "flight_month",
+    "flight_day",
+    "airline",
+    "scheduled_time",
+    *ROUTE_NAMES,
+    *ROUTE_COORDINATES,
+    *(end.state for end in ENDS),
+)

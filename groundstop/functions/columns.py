@@ -13,9 +13,22 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, Stri
 NUMERIC, TEXT, OTHER = "numeric", "text", "other"
 
 
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier, safe even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.expr(quoted(name))
+
+
+def array_of(names: Iterable[str], template: str = "{}") -> Column:
+    """An array with one entry per column: the SQL ``template``, in which ``{}`` stands for the column.
+
+    Parsing one expression is far quicker than assembling it call by call when a table is wide.
+    """
+    return F.expr(f"array({', '.join(template.replace('{}', quoted(name)) for name in names)})")
 
 
 def kind_of(data_type: DataType) -> str:
@@ -43,6 +56,11 @@ def keep_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df.select(*map(column, names))
 
 
+def select_kinds(df: DataFrame, *kinds: str) -> DataFrame:
+    """Keep the columns of the given kinds."""
+    return keep_columns(df, columns_of_kind(df, *kinds))
+
+
 def drop_columns(df: DataFrame, names: list[str]) -> DataFrame:
     """Drop columns. Unlike ``DataFrame.drop``, this fails on a name that is not there."""
     require_columns(df, names)
@@ -57,7 +75,7 @@ def with_default(df: DataFrame, name: str, value: Any) -> DataFrame:
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Make null the only mark of a gap. Spark's aggregates would count NaN as a value."""
     replaced = {
-        field.name: F.nanvl(column(field.name), F.lit(None).cast(field.dataType))
+        field.name: F.expr(f"nanvl({quoted(field.name)}, NULL)")
         for field in df.schema
         if isinstance(field.dataType, (DoubleType, FloatType))
     }

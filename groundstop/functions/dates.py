@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import MAXYEAR, MINYEAR
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,8 +12,10 @@ SATURDAY = 5
 
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:
     """The date with these parts. 31 April is null and does not roll over into May."""
-    midnight = [F.lit(0)] * 3
-    return F.try_make_timestamp_ntz(year, month, day, *midnight).cast("date")
+    # The guards are nested because make_date raises on parts that are out of range.
+    days_in_month = F.day(F.last_day(F.make_date(year, month, F.lit(1))))
+    date = F.when((day >= 1) & (day <= days_in_month), F.make_date(year, month, day))
+    return F.when(year.between(MINYEAR, MAXYEAR) & month.between(1, 12), date)
 
 
 def day_of_week(date: Column) -> Column:

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from groundstop.functions.columns import NUMERIC, OTHER, TEXT
+from groundstop.functions.columns import NUMERIC, OTHER, TEXT, keep_columns
 from groundstop.operators.imputation import Action, Imputer, Rule
 from groundstop.operators.profile import TableProfile
-from groundstop.operators.summaries import completeness
+from groundstop.operators.summaries import column_types, completeness
+from groundstop.runtime import checkpoint
 
 # The strategies, worded as reports show them.
 COMPLETE = "no missing values"
@@ -63,9 +64,10 @@ def profile_with_advice(df: DataFrame) -> DataFrame:
 def advise_fills(df: DataFrame) -> DataFrame:
     """A ``strategy`` for every column, profiling only those for which the choice depends on the values."""
     partly_filled = (F.col("missing_count") > 0) & (F.col("value_count") > 0)
-    undecided = completeness(df).where(partly_filled & (F.col("kind") != OTHER)).collect()
-    profile = TableProfile(df, [row.column_name for row in undecided])
-    return profile.summary.withColumn("strategy", fill_strategy())
+    gaps = checkpoint(column_types(df).join(completeness(df), "column_name"))
+    undecided = [row.column_name for row in gaps.where(partly_filled & (F.col("kind") != OTHER)).collect()]
+    figures = TableProfile(keep_columns(df, undecided)).summary.drop(*gaps.drop("column_name").columns)
+    return gaps.join(figures, "column_name", "left").withColumn("strategy", fill_strategy())
 
 
 def advised_imputer(df: DataFrame) -> Imputer:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -19,6 +20,8 @@ COORDINATES = ("latitude", "longitude")
 MOST_CENTERS = 100_000
 POINTS_PER_TASK = 1_000_000
 _FIT_ROUND_LIMIT = 1000
+# A centre that moves less than this has kept its points, and only their sum was rounded differently.
+_ROUNDING_DEGREES = 1e-11
 
 
 class Center(NamedTuple):
@@ -29,6 +32,11 @@ class Center(NamedTuple):
     longitude: float
     point_count: int = 0
 
+    @property
+    def position(self) -> tuple[float, float]:
+        """The latitude and longitude."""
+        return self.latitude, self.longitude
+
 
 @dataclass(frozen=True)
 class ClusterModel:
@@ -49,7 +57,7 @@ class ClusterModel:
             model = cls._numbered(_library_kmeans(points, clusters, seed))._settled(points, _FIT_ROUND_LIMIT)
             while not all(center.point_count for center in model.centers):
                 model = model._reseeded(points)._settled(points, _FIT_ROUND_LIMIT)
-            found = [center[1:] for center in model.centers]
+            found = [(*center.position, center.point_count) for center in model.centers]
         return cls._numbered(found)
 
     @classmethod
@@ -67,16 +75,15 @@ class ClusterModel:
         """Move these centres to fit other points and keep their ids. One without points stays put."""
         return self._settled(_laid_out(points)[0], round_limit)
 
-    def nearest(self, latitude: Column, longitude: Column) -> Column:
-        """The nearest centre, as a struct of ``squared_distance, center_id, latitude, longitude``.
-
-        The lowest id wins a tie, and a null coordinate gives null.
-        """
+    def nearest_id(self, latitude: Column, longitude: Column) -> Column:
+        """The id of the nearest centre. The lowest id wins a tie, and a null coordinate gives null."""
+        return self._nearest(latitude, longitude)["center_id"]
 
+    def _nearest(self, latitude: Column, longitude: Column) -> Column:
         def measured(center: Column) -> Column:
             north, east = latitude - center["latitude"], longitude - center["longitude"]
-            fields = (center[name].alias(name) for name in ("center_id", *COORDINATES))
-            return F.struct((north * north + east * east).alias("squared_distance"), *fields)
+            squared_distance = north * north + east * east
+            return F.struct(squared_distance.alias("squared_distance"), center["center_id"].alias("center_id"))
 
         # One SQL literal, because a Column per coordinate would take hundreds of calls into the JVM.
         rows = ", ".join(f"({each.center_id}L, {each.latitude!r}D, {each.longitude!r}D)" for each in self.centers)
@@ -84,7 +91,7 @@ class ClusterModel:
         return F.when((latitude + longitude).isNotNull(), F.array_min(F.transform(centers, measured)))
 
     @classmethod
-    def _numbered(cls, positions) -> ClusterModel:
+    def _numbered(cls, positions: Iterable[tuple]) -> ClusterModel:
         return cls(tuple(Center(number, *position) for number, position in enumerate(sorted(positions))))
 
     def _settled(self, points: DataFrame, round_limit: int) -> ClusterModel:
@@ -92,20 +99,21 @@ class ClusterModel:
         model = self
         for _ in range(round_limit):
             previous, model = model, model._moved(points)
-            if all(math.dist(old[1:3], new[1:3]) < 1e-11 for old, new in zip(previous.centers, model.centers)):
+            moves = (math.dist(old.position, new.position) for old, new in zip(previous.centers, model.centers))
+            if max(moves, default=0) < _ROUNDING_DEGREES:
                 break
         return model
 
     def _moved(self, points: DataFrame) -> ClusterModel:
-        cluster = self.nearest(*map(F.col, COORDINATES))["center_id"]
+        cluster = self.nearest_id(*map(F.col, COORDINATES))
         means = points.groupBy(cluster.alias("center_id")).agg(*map(F.avg, COORDINATES), F.count("*")).collect()
         moved = {row.center_id: Center(*row) for row in means}
         return ClusterModel(tuple(moved.get(old.center_id, old._replace(point_count=0)) for old in self.centers))
 
     def _reseeded(self, points: DataFrame) -> ClusterModel:
         """Put the centres that hold no points on the positions that are served worst."""
-        in_use = [center[1:] for center in self.centers if center.point_count]
-        distance = self.nearest(*map(F.col, COORDINATES))["squared_distance"]
+        in_use = [center.position for center in self.centers if center.point_count]
+        distance = self._nearest(*map(F.col, COORDINATES))["squared_distance"]
         farthest = points.distinct().orderBy(distance.desc(), *COORDINATES).take(len(self.centers) - len(in_use))
         return self._numbered([*in_use, *map(tuple, farthest)])
 
@@ -115,8 +123,8 @@ def _laid_out(points: DataFrame) -> tuple[DataFrame, int]:
 
     Seeding and sums follow the layout, so this is what makes a rerun give the same centres.
     """
-    complete = points.select(*COORDINATES).dropna()
-    rows, positions = complete.agg(F.count("*"), F.count_distinct(*COORDINATES)).collect()[0]
+    complete = checkpoint(points.select(*COORDINATES).dropna())
+    rows, positions = complete.agg(F.count("*"), F.count_distinct(*COORDINATES)).first()
     tasks = rows // POINTS_PER_TASK + 1
     return checkpoint(complete.repartition(tasks, *COORDINATES).sortWithinPartitions(*COORDINATES)), positions
 

@@ -19,6 +19,11 @@ MOST_LEVELS = 10_000
 LEVELS_SCHEMA = "feature string, level_text string, row_count bigint, indicator_name string, indicator_no int"
 
 
+def level_frequencies(df: DataFrame, features: Sequence[str], weight: str | None = None) -> DataFrame:
+    """The frequency table of the features' values as text."""
+    return value_frequencies(df.withColumns({name: column(name).cast("string") for name in features}), features, weight)
+
+
 class Level(NamedTuple):
     """One value of a feature. A feature's first level has no indicator: all zeros stand for it."""
 
@@ -43,8 +48,12 @@ class OneHotEncoder:
     @classmethod
     def fit(cls, df: DataFrame, features: Sequence[str]) -> OneHotEncoder:
         """Take each feature's distinct values as text, in code point order."""
-        as_text = df.select(*(column(name).cast("string").alias(name) for name in features))
-        seen = collect_at_most(value_frequencies(as_text, features), MOST_LEVELS, "levels to one-hot encode")
+        return cls.from_frequencies(level_frequencies(df, features), features)
+
+    @classmethod
+    def from_frequencies(cls, frequencies: DataFrame, features: Sequence[str]) -> OneHotEncoder:
+        """Like :meth:`fit`, given the :func:`level_frequencies` of the features."""
+        seen = collect_at_most(frequencies, MOST_LEVELS, "levels to one-hot encode")
         levels, indicator_no = [], 0
         for row in sorted(seen, key=lambda row: (features.index(row.column_name), row.text)):
             level = Level(row.column_name, row.text, row.frequency)

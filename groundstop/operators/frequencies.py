@@ -5,49 +5,60 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
-from groundstop.functions.columns import NUMERIC, TEXT, column, kind_of, union_all
+from groundstop.functions.columns import NUMERIC, TEXT, array_of, column, kind_of, union_all
 from groundstop.operators.ordering import rank_rows, running_totals, top_rows_per_group
 from groundstop.runtime import small_table
 
 FREQUENCIES_SCHEMA = "column_name string, number double, text string, frequency bigint"
 
+# A double holds every value of these types exactly, so they can all be counted in one scan.
+_EXACT_AS_DOUBLE = ("tinyint", "smallint", "int", "float", "double")
 
-def stack_by_type(
-    df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()
-) -> Iterator[tuple[DataType, DataFrame]]:
-    """One long table ``keep..., column_name, value`` per type among the columns.
 
-    Values keep their own type, so none that differ become equal through a cast.
+def aggregate_by_value(
+    df: DataFrame, columns: Sequence[str], aggregates: Sequence[Column], with_nulls: bool = False
+) -> Iterator[DataFrame]:
+    """Group a table by each of its ``columns`` in turn, giving ``column_name, value`` and the aggregates.
+
+    There is one result per type of value, so that no two values become equal through a cast.
     """
-    by_type = defaultdict(list)
+    names_by_type = defaultdict(list)
     for name in columns:
-        by_type[df.schema[name].dataType].append(column(name))
-    for data_type, values in by_type.items():
-        yield data_type, df.unpivot(list(keep), values, "column_name", "value")
+        type_name = df.schema[name].dataType.simpleString()
+        names_by_type["double" if type_name in _EXACT_AS_DOUBLE else type_name].append(name)
+
+    for type_name, names in names_by_type.items():
+        values = array_of(names, "double({})" if type_name == "double" else "{}")
+        cells = df.select("*", F.posexplode_outer(values).alias("_column_no", "_value"))
+        if not with_nulls:
+            cells = cells.where(F.isnotnull("_value"))
+        yield (
+            cells.groupBy("_column_no", "_value")
+            .agg(*aggregates)
+            .withColumn("_column_no", F.get(F.lit(names), "_column_no"))
+            .withColumnsRenamed({"_column_no": "column_name", "_value": "value"})
+        )
 
 
-def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def value_frequencies(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """One row per column and distinct non-null value, with its ``frequency``.
 
-    The value is in ``number`` or in ``text``, by the kind of its column. Other kinds fill neither.
+    The value is in ``number`` or in ``text``, by the kind of its column. Other kinds fill neither. If the
+    table is already aggregated, ``weight`` names the column that says how many rows each stands for.
     """
-    tables = []
-    for data_type, stacked in stack_by_type(df, columns):
-        value, kind = F.col("value"), kind_of(data_type)
-        counted = stacked.where(value.isNotNull()).groupBy("column_name", value).count()
-        tables.append(
-            counted.select(
-                "column_name",
-                (value if kind == NUMERIC else F.lit(None)).cast("double").alias("number"),
-                (value if kind == TEXT else F.lit(None)).cast("string").alias("text"),
-                F.col("count").alias("frequency"),
-            )
-        )
-    return union_all(tables) if tables else small_table(df.sparkSession, [], FREQUENCIES_SCHEMA)
+
+    def by_kind(counted: DataFrame) -> DataFrame:
+        kind = kind_of(counted.schema["value"].dataType)
+        number, text = ("value" if kind == wanted else "NULL" for wanted in (NUMERIC, TEXT))
+        return counted.selectExpr("column_name", f"double({number}) AS number", f"string({text}) AS text", "frequency")
+
+    if not columns:
+        return small_table(df.sparkSession, [], FREQUENCIES_SCHEMA)
+    frequency = (F.sum(weight) if weight else F.count("*")).alias("frequency")
+    return union_all(map(by_kind, aggregate_by_value(df, columns, [frequency])))
 
 
 def ranked_values(frequencies: DataFrame) -> DataFrame:
@@ -89,5 +100,5 @@ def value_shares(df: DataFrame, key: str) -> DataFrame:
     return counts.withColumn("share", F.col("count") / counts.agg(F.sum("count")).scalar())
 
 
-def _most_frequent_first():
+def _most_frequent_first() -> list[Column]:
     return [F.desc("frequency"), F.asc("number"), F.asc("text")]

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from groundstop.functions.columns import NUMERIC, column, columns_of_kind, drop_columns, require_columns
@@ -48,6 +48,11 @@ def rules_for(
     return tuple(Rule(name, action, treatment, fill) for name in columns)
 
 
+def learned_columns(policy: Sequence[Rule]) -> list[str]:
+    """The columns whose fill value has to be learned from data."""
+    return [rule.column for rule in policy if rule.action in LEARNED_FILLS]
+
+
 @dataclass(frozen=True)
 class Imputer:
     """A policy whose fill values are all known."""
@@ -61,9 +66,12 @@ class Imputer:
         A column without values has nothing to learn from and will stay null.
         """
         require_columns(df, [rule.column for rule in policy])
-        learned = [rule.column for rule in policy if rule.action in LEARNED_FILLS]
-        rows = Distribution(value_frequencies(df, learned)).statistics.collect() if learned else []
-        statistics = {row.column_name: row for row in rows}
+        return cls.from_frequencies(value_frequencies(df, learned_columns(policy)), policy)
+
+    @classmethod
+    def from_frequencies(cls, frequencies: DataFrame, policy: Sequence[Rule]) -> Imputer:
+        """Like :meth:`fit`, given the frequency table of the policy's :func:`learned_columns`."""
+        statistics = {row.column_name: row for row in Distribution(frequencies).statistics.collect()}
 
         def fitted(rule: Rule) -> Rule:
             if rule.column not in statistics:
@@ -81,7 +89,7 @@ class Imputer:
     def from_report(cls, report: DataFrame) -> Imputer:
         """Restore an imputer from its stored :meth:`report`."""
 
-        def restored(row) -> Rule:
+        def restored(row: Row) -> Rule:
             fill = row.fill_number if row.fill_text is None else row.fill_text
             return Rule(row.column_name, Action(row.action), row.treatment, fill)
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundstop.functions.columns import NUMERIC, column, columns_of_kind, rows_of, union_all
+from groundstop.functions.columns import NUMERIC, array_of, column, columns_of_kind, quoted, rows_of, union_all
 from groundstop.operators.distributions import Distribution
-from groundstop.operators.frequencies import stack_by_type
+from groundstop.operators.frequencies import aggregate_by_value
 from groundstop.runtime import checkpoint
 
 SIDES = ("train", "test")
@@ -67,16 +67,11 @@ class SplitAudit:
 
     def _constants_equal_to_label(self) -> Column:
         """The numeric columns that hold one value on the train side: the label of its first row."""
-
-        def on_train(value: Column) -> Column:
-            return F.when(_on("train"), value)
-
-        def suspect(name: str) -> Column:
-            constant = F.min(on_train(column(name))) == F.max(on_train(column(name)))
-            matches_first = F.min_by(column(name) == F.col(self.label), on_train(F.col(self.id_column)))
-            return F.when(constant & matches_first, name)
-
-        return F.array_compact(F.array(*map(suspect, self.numeric_features)).cast("array<string>"))
+        is_constant = "min(if(_in_train, {}, NULL)) = max(if(_in_train, {}, NULL))"
+        first_equals_label = f"min_by({{}} = {quoted(self.label)}, if(_in_train, {quoted(self.id_column)}, NULL))"
+        suspect = array_of(self.numeric_features, f"{is_constant} AND {first_equals_label}").cast("array<boolean>")
+        names = F.lit(self.numeric_features).cast("array<string>")
+        return F.array_compact(F.zip_with(suspect, names, lambda is_suspect, name: F.when(is_suspect, name)))
 
 
 class SideBySide:
@@ -92,7 +87,7 @@ class SideBySide:
         sizes = self._counts.groupBy("experiment").agg(*(F.sum(f"{side}_count").alias(side) for side in SIDES))
         shares = (F.try_divide(F.col(f"{side}_count"), F.col(side)).alias(f"{side}_share") for side in SIDES)
         bins = Distribution(pooled, ["experiment"]).histogram(counts)
-        return bins.join(sizes, "experiment").select("experiment", "bin_no", "lower_edge", "upper_edge", *counts, *shares)
+        return bins.join(sizes, "experiment").select(*bins.drop("bin_total").columns, *shares)
 
     def densities(self) -> DataFrame:
         """A density curve for each side whose values vary."""
@@ -107,11 +102,10 @@ def label_giveaways(df: DataFrame, label: str) -> DataFrame:
     The guess sees the column's value, or only whether it is missing, or for a baseline nothing at all.
     """
     names = [name for name in df.columns if name != label]
+    classes = [F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives")]
     groups = union_all(
-        stacked.groupBy("column_name", "value")
-        .agg(F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives"))
-        .select("column_name", F.col("value").isNull().alias("missing"), "positives", "negatives")
-        for _, stacked in stack_by_type(df, names, keep=[label])
+        counted.withColumn("missing", F.isnull("value")).drop("value")
+        for counted in aggregate_by_value(df, names, classes, with_nulls=True)
     )
 
     def errors_within(pool: Column) -> Column:

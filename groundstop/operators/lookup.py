@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from groundstop.functions.columns import column
+from groundstop.functions.columns import column, quoted
 from groundstop.runtime import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.groundstop.broadcastLimitBytes"
@@ -35,8 +33,8 @@ class Lookup:
         self.table = checkpoint(table)
         self.keys = list(keys)
         self.match_nulls = match_nulls
-        row_bytes = reduce(add, (_bytes(column(field.name), field.dataType) for field in table.schema))
-        self.row_count, size = self.table.agg(F.count("*"), F.sum(row_bytes)).collect()[0]
+        row_bytes = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in table.schema)
+        self.row_count, size = self.table.selectExpr("count(*)", f"sum({row_bytes})").first()
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         self.is_small = (size or 0) <= int(limit)
 
@@ -99,21 +97,14 @@ class Lookup:
         return salted.join(copies.hint("merge"), matches, "left").drop("_salt", "_entry_salt")
 
 
-def once_per_key(df: DataFrame, keys: Sequence[str], columns: Mapping[str, Column]) -> DataFrame:
-    """Add costly columns that depend only on ``keys``, evaluating them once per distinct key."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    distinct = df.select(*keys).distinct().repartition(cores, *keys)
-    return Lookup(distinct.withColumns(dict(columns)), keys, match_nulls=True).attach(df)
-
-
-def _bytes(value: Column, data_type: DataType) -> Column:
-    """About what a value takes up in one of Spark's rows."""
+def _bytes_sql(value: str, data_type: DataType) -> str:
+    """SQL for about what a value takes up in one of Spark's rows."""
     if isinstance(data_type, (StringType, BinaryType)):
-        content = F.octet_length(value)
+        content = f"octet_length({value})"
     elif isinstance(data_type, ArrayType):
-        content = F.aggregate(value, F.lit(0), lambda size, item: size + _bytes(item, data_type.elementType))
+        content = f"aggregate({value}, 0, (size, item) -> size + {_bytes_sql('item', data_type.elementType)})"
     elif isinstance(data_type, StructType):
-        content = reduce(add, (_bytes(value[field.name], field.dataType) for field in data_type))
+        content = " + ".join(_bytes_sql(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type)
     else:
-        return F.lit(_WORD_BYTES)
-    return F.coalesce(content, F.lit(0)) + 2 * _WORD_BYTES
+        return str(_WORD_BYTES)
+    return f"coalesce({content}, 0) + {2 * _WORD_BYTES}"

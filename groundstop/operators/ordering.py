@@ -24,9 +24,8 @@ def running_totals(df: DataFrame, groups: Sequence[str], order: Order, amounts:
 
     Rows that tie in ``order`` are taken in any order. Aggregate them first if there can be many.
     """
-    ordered = df.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
-    # Range bounds come from a sample, so the positions are stored before they are read twice.
-    rows = checkpoint(ordered.withColumn("_position", F.monotonically_increasing_id()))
+    # The sort takes its range bounds from a sample, so the positions are stored before they are read twice.
+    rows = checkpoint(df.orderBy(*groups, *order).withColumn("_position", F.monotonically_increasing_id()))
     rows = rows.withColumn("_block", F.shiftright("_position", BLOCK_BITS))
 
     blocks = Window.partitionBy(*groups).orderBy("_block")

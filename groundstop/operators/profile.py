@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from groundstop.functions.columns import TEXT, columns_of_kind
+from groundstop.functions.columns import NUMERIC, OTHER, TEXT, select_kinds
 from groundstop.operators.distributions import STATISTICS, Distribution
 from groundstop.operators.frequencies import top_values, value_frequencies
-from groundstop.operators.summaries import completeness
-from groundstop.runtime import checkpoint, small_table
+from groundstop.operators.summaries import column_types, completeness, with_missing
+from groundstop.runtime import checkpoint
 
 TOP_VALUES = 5
 LIST_ALL_VALUES_BELOW = 20
@@ -21,45 +20,34 @@ LIST_ALL_VALUES_BELOW = 20
 class TableProfile:
     """Counts each column's values once, and derives every figure from that frequency table.
 
-    Gaps have to be nulls, as the readers in :mod:`groundstop.sources` deliver them. If ``columns`` is
-    given, the other columns are only checked for gaps.
+    Gaps have to be nulls, as the readers in :mod:`groundstop.sources` deliver them.
     """
 
-    def __init__(self, df: DataFrame, columns: Sequence[str] | None = None):
+    def __init__(self, df: DataFrame):
         self.df = df
-        self.frequencies = checkpoint(value_frequencies(df, df.columns if columns is None else columns))
+        self.frequencies = checkpoint(value_frequencies(df, df.columns))
         self.numbers = Distribution(self.frequencies)
 
     @cached_property
     def summary(self) -> DataFrame:
-        """One row per column: its completeness, distinct values, mode and numeric statistics.
+        """One row per column: its kind, gaps, distinct values, mode and numeric statistics.
 
         The smallest value wins a tie for the mode.
         """
         mode = F.min(F.struct((-F.col("frequency")).alias("rarity"), "number", "text"))
         values = self.frequencies.groupBy("column_name").agg(
+            F.sum("frequency").alias("value_count"),
             F.count("*").alias("unique_count"),
             mode["number"].alias("mode_number"),
             mode["text"].alias("mode_text"),
             F.max("frequency").alias("mode_count"),
         )
-        return (
-            completeness(self.df)
+        return with_missing(
+            column_types(self.df)
             .join(values, "column_name", "left")
             .join(self.numbers.statistics.drop("value_count"), "column_name", "left")
-            .fillna({"unique_count": 0})
-        )
-
-    def description(self) -> DataFrame:
-        """Moments and quartiles for numeric columns, and distinct and top values for text columns."""
-        is_text = F.col("kind") == TEXT
-        return self.summary.select(
-            "column_name",
-            "value_count",
-            F.when(is_text, F.col("unique_count")).alias("unique_count"),
-            F.col("mode_text").alias("top_value"),
-            F.when(is_text, F.col("mode_count")).alias("top_count"),
-            *STATISTICS,
+            .fillna(0, ["value_count", "unique_count"])
+            .withColumn("row_count", self.df.agg(F.count("*")).scalar())
         )
 
     def text_shares(self) -> DataFrame:
@@ -67,10 +55,9 @@ class TableProfile:
 
         A column without values has one row, without a value.
         """
-        names = [(name,) for name in columns_of_kind(self.df, TEXT)]
         texts = self.frequencies.where(F.col("text").isNotNull())
         return (
-            small_table(self.df.sparkSession, names, "column_name string")
+            column_types(select_kinds(self.df, TEXT))
             .join(top_values(texts, TOP_VALUES, LIST_ALL_VALUES_BELOW), "column_name", "left")
             .select(
                 "column_name",
@@ -80,3 +67,23 @@ class TableProfile:
                 F.coalesce("unique_count", F.lit(0)).alias("unique_count"),
             )
         )
+
+
+def describe(df: DataFrame) -> DataFrame:
+    """Moments and quartiles for numeric columns, and distinct and top values for text columns.
+
+    Other columns, such as timestamps, get only their ``value_count``, so their values are never shuffled.
+    """
+    is_text = F.col("kind") == TEXT
+    described = TableProfile(select_kinds(df, NUMERIC, TEXT)).summary.select(
+        "column_name",
+        "value_count",
+        F.when(is_text, F.col("unique_count")).alias("unique_count"),
+        F.col("mode_text").alias("top_value"),
+        F.when(is_text, F.col("mode_count")).alias("top_count"),
+        *STATISTICS,
+    )
+    others = select_kinds(df, OTHER)
+    if not others.columns:
+        return described
+    return described.unionByName(completeness(others).select("column_name", "value_count"), allowMissingColumns=True)

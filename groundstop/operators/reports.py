@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from groundstop.functions.columns import NUMERIC, TEXT, rows_of, union_all
+from groundstop.functions.columns import NUMERIC, TEXT, union_all
+from groundstop.operators.correlation import correlations
 from groundstop.operators.frequencies import value_shares
 from groundstop.operators.profile import TableProfile
-from groundstop.operators.summaries import correlations, duplicate_summary
+from groundstop.operators.summaries import duplicate_summary
 from groundstop.runtime import checkpoint, concurrently
 
 # The items that describe a numeric column, and the profile columns that hold them.
@@ -28,9 +29,9 @@ NUMERIC_ITEMS = {
 
 def section(name: str, df: DataFrame, subject: Column, items: Mapping[str, str | Column]) -> DataFrame:
     """Report lines with fixed items: each row of ``df`` gives one line per item, from the named column."""
-    figures = {item: F.col(figure) if isinstance(figure, str) else figure for item, figure in items.items()}
-    lines = rows_of(*({"item": item, "figure": figure.cast("double")} for item, figure in figures.items()))
-    return listing(name, df.select(subject.alias("subject"), lines), F.col("subject"), F.col("item"), F.col("figure"))
+    figures = F.array(*items.values()).cast("array<double>")
+    lines = df.select(subject.alias("subject"), F.explode(F.map_from_arrays(F.lit(list(items)), figures)))
+    return listing(name, lines, F.col("subject"), F.col("key"), F.col("value"))
 
 
 def listing(name: str, df: DataFrame, subject: Column, item: Column, figure: Column) -> DataFrame:
@@ -46,10 +47,11 @@ def listing(name: str, df: DataFrame, subject: Column, item: Column, figure: Col
 class QualityReport:
     """The size, gaps, duplicates, label shares, summaries and correlations of a table.
 
-    It takes a few scans, so pass a stored table rather than a costly plan.
+    It takes three scans, so pass a stored table rather than a costly plan. ``derived`` names columns that follow
+    from the others. They cannot tell two rows apart, so the search for duplicates does not shuffle them.
     """
 
-    def __init__(self, df: DataFrame, table_name: str, label: str | None = None):
+    def __init__(self, df: DataFrame, table_name: str, label: str | None = None, derived: Collection[str] = ()):
         self.df, self.table_name = df, table_name
         self.label = label if label in df.columns else None
 
@@ -58,7 +60,10 @@ class QualityReport:
             return profile, checkpoint(profile.summary)
 
         (self.profile, self.columns), self.duplicates, self.correlations = concurrently(
-            df.sparkSession, profiled, lambda: checkpoint(duplicate_summary(df)), lambda: checkpoint(correlations(df))
+            df.sparkSession,
+            profiled,
+            lambda: checkpoint(duplicate_summary(df.drop(*derived))),
+            lambda: checkpoint(correlations(df)),
         )
 
     def lines(self) -> DataFrame:

@@ -17,28 +17,20 @@ _REGISTER_BITS = 14
 
 def estimate_distinct(df: DataFrame) -> DataFrame:
     """Per column: the exact ``value_count`` and a ``distinct_estimate``."""
-
-    def estimates(name: str) -> dict[str, Column]:
-        # The sketch takes only a few types and skips empty text, so it is given hashes.
-        hashed = F.when(column(name).isNotNull(), F.xxhash64(column(name)))
-        sketch = F.hll_sketch_agg(hashed, _REGISTER_BITS)
-        return {"value_count": F.count(column(name)), "distinct_estimate": F.hll_sketch_estimate(sketch)}
-
-    return per_column(df, df.columns, estimates)
+    # The sketch takes only a few types and skips empty text, so it is given hashes.
+    hashed = "if({} IS NULL, NULL, xxhash64({}))"
+    estimate = f"hll_sketch_estimate(hll_sketch_agg({hashed}, {_REGISTER_BITS}))"
+    return per_column(df, df.columns, value_count="count({})", distinct_estimate=estimate)
 
 
 def estimate_percentiles(
     df: DataFrame, percentiles: Sequence[int] = (25, 50, 75), rank_error: float = 0.00025
 ) -> DataFrame:
     """Per numeric column and percentile: a value whose rank is off by at most ``rank_error`` of the rows."""
-    shares = [percentile / 100 for percentile in percentiles]
-
-    def estimates(name: str) -> dict[str, Column]:
-        values = F.percentile_approx(column(name).cast("double"), shares, round(1 / rank_error))
-        return {"value_count": F.count(column(name)), "estimates": values}
-
+    shares = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
+    estimates = f"percentile_approx(double({{}}), array({shares}), {round(1 / rank_error)})"
     return (
-        per_column(df, columns_of_kind(df, NUMERIC), estimates)
+        per_column(df, columns_of_kind(df, NUMERIC), value_count="count({})", estimates=estimates)
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("index", "percentile_no"))
         .select("column_name", "percentile_no", "value_count", F.get("estimates", "index").alias("estimate"))
     )

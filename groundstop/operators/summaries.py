@@ -1,14 +1,14 @@
-"""One-pass summaries of any table: shape, gaps, duplicates, correlations and example values."""
+"""Summaries of any table that need no frequency table: shape, gaps, duplicates and example values."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampNTZType
 
-from groundstop.functions.columns import NUMERIC, column, columns_of_kind, kind_of, rows_of
+from groundstop.functions.columns import array_of, column, kind_of
 from groundstop.functions.draws import DEFAULT_SEED, random_fraction
 from groundstop.operators.ordering import top_rows, top_rows_per_group
 from groundstop.runtime import small_table
@@ -17,38 +17,34 @@ from groundstop.runtime import small_table
 NO_SAMPLE = "ALL_NULL"
 
 
-def per_column(
-    df: DataFrame, columns: Sequence[str], aggregates: Callable[[str], Mapping[str, Column]]
-) -> DataFrame:
-    """One row per column with ``column_name`` and the given aggregates of it, all from one scan."""
+def per_column(df: DataFrame, columns: Sequence[str], **aggregates: str) -> DataFrame:
+    """One row per column, with ``column_name`` and the given aggregates of it, all from one scan.
+
+    Each aggregate is SQL in which ``{}`` stands for the column, such as ``"count({})"``.
+    """
+    lists = [array_of(columns, template).alias(name) for name, template in aggregates.items()]
+    names = F.lit(list(columns)).cast("array<string>").alias("column_name")
+    return df.agg(names, *lists).select(F.inline(F.arrays_zip("column_name", *aggregates)))
+
+
+def column_types(df: DataFrame) -> DataFrame:
+    """A table's schema as rows of ``column_name, column_no, data_type, kind``."""
     rows = [
-        F.struct(F.lit(name).alias("column_name"), *(value.alias(key) for key, value in aggregates(name).items()))
-        for name in columns
+        (field.name, column_no, _type_name(field.dataType), kind_of(field.dataType))
+        for column_no, field in enumerate(df.schema, start=1)
     ]
-    return df.agg(F.array(*rows).alias("columns")).select(F.inline("columns"))
+    return small_table(df.sparkSession, rows, "column_name string, column_no int, data_type string, kind string")
 
 
 def completeness(df: DataFrame) -> DataFrame:
-    """Per column: its place, type and kind, and how many of the table's rows have or lack a value."""
-
-    def counts(name: str) -> dict[str, Column]:
-        data_type = df.schema[name].dataType
-        return {
-            "column_no": F.lit(df.columns.index(name) + 1),
-            "data_type": F.lit(_type_name(data_type)),
-            "kind": F.lit(kind_of(data_type)),
-            "row_count": F.count("*"),
-            "value_count": F.count(column(name)),
-        }
+    """Per column: ``row_count``, ``value_count``, ``missing_count`` and ``missing_pct``."""
+    return with_missing(per_column(df, df.columns, row_count="count(*)", value_count="count({})"))
 
+
+def with_missing(counts: DataFrame) -> DataFrame:
+    """Add ``missing_count`` and ``missing_pct`` to a table that has ``row_count`` and ``value_count``."""
     missing = F.col("row_count") - F.col("value_count")
-    return per_column(df, df.columns, counts).withColumns(
-        {
-            "column_count": F.lit(len(df.columns)),
-            "missing_count": missing,
-            "missing_pct": F.try_divide(100.0 * missing, F.col("row_count")),
-        }
-    )
+    return counts.withColumns({"missing_count": missing, "missing_pct": F.try_divide(100.0 * missing, "row_count")})
 
 
 def columns_with_gaps(df: DataFrame) -> DataFrame:
@@ -74,67 +70,29 @@ def duplicate_summary(df: DataFrame) -> DataFrame:
     )
 
 
-def correlations(df: DataFrame) -> DataFrame:
-    """Pearson's coefficient for each ordered pair of numeric columns, over the rows that have both.
-
-    It is null if a column is constant on those rows. Each row feeds its pairs of columns to one narrow
-    aggregate within the scan: an aggregate per pair would be too wide for Spark to compile.
-    """
-    names = columns_of_kind(df, NUMERIC)
-    a, b, x, y = map(F.col, "abxy")
-    numbers = F.array(*(column(name).cast("double") for name in names)).cast("array<double>")
-    # Rounding can leave a constant column with a tiny variance, so its extremes are compared instead.
-    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    spread = F.when(both_vary, F.sqrt(F.regr_sxx(y, x)) * F.sqrt(F.regr_syy(y, x)))
-    measured = (
-        df.select(numbers.alias("numbers"))
-        .select("numbers", F.posexplode_outer("numbers").alias("a", "x"))
-        .where(x.isNotNull())
-        .select(a, x, F.posexplode_outer("numbers").alias("b", "y"))
-        .where((a <= b) & y.isNotNull())
-        .groupBy(a, b)
-        .agg(F.count("*").alias("pair_count"), F.try_divide(F.regr_sxy(y, x), spread).alias("r"))
-    )
-    pairs = small_table(
-        df.sparkSession,
-        [(left, right, min(i, j), max(i, j)) for i, left in enumerate(names) for j, right in enumerate(names)],
-        "column_a string, column_b string, a int, b int",
-    )
-    r = F.col("r")
-    return pairs.join(measured, ["a", "b"], "left").select(
-        "column_a",
-        "column_b",
-        F.coalesce("pair_count", F.lit(0)).alias("pair_count"),
-        F.when((a == b) | (F.abs(r) > 1), F.signum(r)).otherwise(r).alias("correlation"),
-    )
-
-
 def sample_values(df: DataFrame, id_column: str, size: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """For every other column, the values of ``size`` random rows among those that have one.
 
-    Each column keeps the rows with its lowest draws. Only draws low enough to stand a chance leave the
+    Each column keeps the cells with its lowest draws. Only draws low enough to stand a chance leave the
     scan: twenty times as many as needed, which falls short less than once in 1e30 runs.
     """
     names = [name for name in df.columns if name != id_column]
-    value_counts = dict(zip(names, df.agg(*(F.count(column(name)) for name in names)).collect()[0]))
-    contenders = 20 * max(size, 5)
-
-    def contender(name: str) -> dict[str, Column | str]:
-        draw = random_fraction(F.col(id_column), f"sample {name}", seed)
-        low_enough = draw < contenders / max(value_counts[name], 1)
-        return {"column_name": name, "draw": draw, "value_text": F.when(low_enough, column(name).cast("string"))}
-
-    drawn = df.select(id_column, rows_of(*map(contender, names))).where(F.col("value_text").isNotNull())
-    placeholders = small_table(
-        df.sparkSession,
-        [(name, 1, NO_SAMPLE) for name in names if not value_counts[name]],
-        "column_name string, sample_no int, value_text string",
+    value_counts = df.agg(array_of(names, "count({})")).first()[0]
+    chances = F.lit([20 * max(size, 5) / max(count, 1) for count in value_counts])
+
+    contenders = (
+        df.select("*", F.posexplode_outer(array_of(names, "{} IS NOT NULL")).alias("_column_no", "_has_value"))
+        .withColumn("_draw", random_fraction(F.xxhash64(id_column, "_column_no"), "sample", seed))
+        .where(F.col("_has_value") & (F.col("_draw") < F.get(chances, "_column_no")))
     )
-    return (
-        top_rows_per_group(drawn, ["column_name"], ["draw", id_column], size, "sample_no")
-        .unionByName(placeholders, allowMissingColumns=True)
-        .select("column_name", "sample_no", id_column, "value_text")
+    drawn = top_rows_per_group(contenders, ["_column_no"], ["_draw", id_column], size, "_sample_no").select(
+        F.get(F.lit(names), "_column_no").alias("column_name"),
+        F.col("_sample_no").alias("sample_no"),
+        id_column,
+        F.get(array_of(names, "string({})"), "_column_no").alias("value_text"),
     )
+    placeholders = [(name, 1, None, NO_SAMPLE) for name, count in zip(names, value_counts) if not count]
+    return drawn.unionByName(small_table(df.sparkSession, placeholders, drawn.schema.toNullable()))
 
 
 def _type_name(data_type: DataType) -> str:

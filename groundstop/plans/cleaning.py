@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from groundstop.catalog import job
 from groundstop.flights.cleaning import distinct_names, read_name_sources
 from groundstop.flights.corrections import CleanedFlightStore
-from groundstop.flights.layout import ENDS
+from groundstop.flights.layout import ROUTE_CODES
 from groundstop.operators.frequencies import value_frequencies
 from groundstop.operators.ordering import running_totals
-from groundstop.plans.inputs import cleaner_and_flights, export_cleaned
+from groundstop.plans.inputs import export_cleaned, flights_and_cleaner
 from groundstop.runtime import spread
 from groundstop.sources.outputs import OutputFolder
 from groundstop.sources.tables import read_table
@@ -23,8 +23,8 @@ def clean_flights(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     The files in ``flights_cleaned`` are what the exploration and preparation jobs read.
     """
-    cleaner, flights = cleaner_and_flights(spark, data_dir, carrier_names=True)
-    export_cleaned(cleaner, flights, OutputFolder(spark, output_dir))
+    flights, cleaner = flights_and_cleaner(spark, data_dir)
+    export_cleaned(flights, cleaner, OutputFolder(spark, output_dir))
     return cleaner.clean(flights)
 
 
@@ -44,8 +44,8 @@ def unify_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def unmatched_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the carrier and airport codes that the lookup tables cannot resolve, with the flights affected."""
-    cleaner, flights = cleaner_and_flights(spark, data_dir, carrier_names=True)
-    codes = value_frequencies(flights, ["airline", *(end.code for end in ENDS)])
+    flights, cleaner = flights_and_cleaner(spark, data_dir)
+    codes = value_frequencies(flights, ["airline", *ROUTE_CODES])
     resolved = cleaner.carriers.attach(cleaner.airports.attach(codes, ["text"]), ["text"], {"iata_code": "carrier"})
 
     is_carrier, is_listed = F.col("column_name") == "airline", F.col("listed_code").isNotNull()
@@ -69,9 +69,9 @@ def upsert_cleaned_flights(spark: SparkSession, data_dir: str, output_dir: str |
 
     The first run loads the flights into ``cleaned_store``. Later runs on that folder only merge.
     """
-    cleaner, flights = cleaner_and_flights(spark, data_dir, carrier_names=True)
+    flights, cleaner = flights_and_cleaner(spark, data_dir)
     store = CleanedFlightStore(spark, OutputFolder(spark, output_dir).path_of("cleaned_store"), cleaner)
     if store.table.version() is None:
-        store.load(spread(flights, "row_id"))
+        store.load(spread(flights, "flight_month"))
     store.merge(read_table(spark, data_dir, "flight_updates"))
     return store.read()

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundstop.catalog import job
 from groundstop.flights.checks import FeatureAudit
-from groundstop.flights.features import FeatureModel, flight_date
-from groundstop.flights.layout import FEATURED, NUMERIC_FEATURES
+from groundstop.flights.features import flight_date
+from groundstop.flights.layout import DERIVED_COLUMNS, FEATURED, NUMERIC_FEATURES
 from groundstop.functions.columns import rows_of, union_all
 from groundstop.operators.leakage import SplitAudit, label_giveaways
-from groundstop.operators.profile import TableProfile
+from groundstop.operators.profile import describe
 from groundstop.operators.reports import QualityReport
-from groundstop.plans.inputs import cleaned_flights, featured_with_saved_clusters, raw_flight_values, saved_clusters
-from groundstop.runtime import concurrently, stage
+from groundstop.plans.inputs import fit_with_saved_clusters, raw_flight_values
+from groundstop.runtime import checkpoint, concurrently, stage
 from groundstop.sources.outputs import OutputFolder
 from groundstop.sources.schemas import LABEL, ROW_ID
 from groundstop.sources.tables import has_table, read_as_stored, read_table
@@ -28,9 +30,9 @@ def feature_checks(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     For a stage that has every feature, their most frequent values go to ``<stage>_top_values``.
     """
-    cleaned = cleaned_flights(spark, data_dir)
-    model = FeatureModel.fit(cleaned, clusters=saved_clusters(spark, data_dir))
-    audits = {"cleaned": FeatureAudit(cleaned), "featured": FeatureAudit(model.transform(cleaned).select(*FEATURED))}
+    history, model = fit_with_saved_clusters(spark, data_dir)
+    cleaned = history.cleaned()
+    audits = {"cleaned": FeatureAudit(cleaned), "featured": FeatureAudit(model.transform(cleaned, history.routes))}
     top_values = {f"{name}_top_values": audit.top_values() for name, audit in audits.items() if audit.is_complete}
     OutputFolder(spark, output_dir).write_tables(**top_values)
     return union_all(audit.verdicts().select(F.lit(name).alias("stage"), "*") for name, audit in audits.items())
@@ -39,15 +41,14 @@ def feature_checks(spark: SparkSession, data_dir: str, output_dir: str | None =
 @job
 def feature_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five most frequent values of each engineered feature, to spot one that a fill dominates."""
-    _, featured = featured_with_saved_clusters(spark, data_dir)
-    return FeatureAudit(featured).top_values()
+    history, model = fit_with_saved_clusters(spark, data_dir)
+    return FeatureAudit(model.transform(history.cleaned(), history.routes)).top_values()
 
 
 @job
 def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every column of the feature table, as a last look at it before training."""
-    _, featured = featured_with_saved_clusters(spark, data_dir)
-    return TableProfile(featured.select(*FEATURED).drop(ROW_ID)).description()
+    return describe(_stored_feature_table(spark, data_dir).drop(ROW_ID))
 
 
 @job
@@ -102,27 +103,33 @@ def full_diagnostic(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The split and leakage checks run if the data folder has ``split_lists``.
     """
-    _, featured = featured_with_saved_clusters(spark, data_dir)
     split_lists = read_table(spark, data_dir, "split_lists") if has_table(spark, data_dir, "split_lists") else None
-    return diagnose(stage(featured.select(*FEATURED)), OutputFolder(spark, output_dir), split_lists)
+    featured = _stored_feature_table(spark, data_dir)
+    return diagnose(featured, OutputFolder(spark, output_dir), split_lists, DERIVED_COLUMNS)
 
 
-def diagnose(featured: DataFrame, output: OutputFolder, split_lists: DataFrame | None = None) -> DataFrame:
+def diagnose(
+    featured: DataFrame, output: OutputFolder, split_lists: DataFrame | None = None, derived: Collection[str] = ()
+) -> DataFrame:
     """The verdicts on a stored feature table, as ``check_name, subject, observed, passed``.
 
     The evidence goes to ``quality_report``, ``histograms``, ``density_curves``, ``top_values`` and, given
-    splits, ``split_histograms``.
+    splits, ``split_histograms``. ``derived`` is passed on to :class:`QualityReport`.
     """
-    checks = [lambda: _table_verdicts(featured.drop(ROW_ID), output)]
+    checks = [lambda: _table_verdicts(featured.drop(ROW_ID), derived, output)]
     if split_lists is not None:
         checks.append(lambda: _split_verdicts(featured, split_lists, output))
     return union_all(concurrently(output.spark, *checks))
 
 
-def _table_verdicts(table: DataFrame, output: OutputFolder) -> DataFrame:
-    quality = QualityReport(table, "flights", LABEL)
+def _table_verdicts(table: DataFrame, derived: Collection[str], output: OutputFolder) -> DataFrame:
+    quality = QualityReport(table, "flights", LABEL, derived)
     features = FeatureAudit(table, quality.profile.frequencies)
-    output.write_tables(quality_report=quality.lines(), top_values=features.top_values(), **quality.charts())
+    concurrently(
+        output.spark,
+        lambda: output.write_tables(quality_report=quality.lines(), top_values=features.top_values()),
+        lambda: output.write_tables(**quality.charts()),
+    )
     return union_all(
         [
             quality.columns.select(rows_of(_verdict("missing_values", F.col("column_name"), F.col("missing_count")))),
@@ -142,7 +149,7 @@ def _split_verdicts(featured: DataFrame, split_lists: DataFrame, output: OutputF
         _verdict("temporal_leak", experiment, F.col("temporal_leak")),
         _verdict("constant_label", experiment, F.array_size("suspect_columns")),
     )
-    return audit.findings(flight_date(featured)).select(verdicts)
+    return checkpoint(audit.findings(flight_date(featured))).select(verdicts)
 
 
 def _verdict(check_name: str, subject: Column, observed: Column) -> dict:
@@ -151,5 +158,10 @@ def _verdict(check_name: str, subject: Column, observed: Column) -> dict:
     return {"check_name": check_name, "subject": subject, "observed": figure, "passed": figure == 0}
 
 
+def _stored_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    history, model = fit_with_saved_clusters(spark, data_dir)
+    return stage(model.transform(history.cleaned(for_writing=True), history.routes).select(*FEATURED))
+
+
 def _audit_splits(spark: SparkSession, data_dir: str, flights: DataFrame) -> SplitAudit:
     return SplitAudit(flights, read_table(spark, data_dir, "split_lists"), ROW_ID, LABEL)

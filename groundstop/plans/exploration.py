@@ -13,8 +13,9 @@ from groundstop.operators.frequencies import ranked_counts, ranked_values, value
 from groundstop.operators.ordering import top_rows
 from groundstop.operators.profile import TableProfile
 from groundstop.operators.reports import NUMERIC_ITEMS, section
-from groundstop.plans.inputs import cleaned_from_csv
-from groundstop.runtime import small_table
+from groundstop.operators.summaries import column_types
+from groundstop.plans.inputs import given_or_exported_csv, scan_cleaned_csv
+from groundstop.runtime import checkpoint, concurrently, stage
 from groundstop.sources.outputs import OutputFolder
 from groundstop.sources.schemas import DELAY_COLUMNS, LABEL, ROW_ID
 from groundstop.sources.tables import read_table
@@ -64,7 +65,7 @@ def delay_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def log_delay_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distribution of each cause of delay as a smooth curve on a log scale."""
-    return log_delay_curves(TableProfile(read_table(spark, data_dir, "flights"), DELAY_COLUMNS).frequencies)
+    return log_delay_curves(TableProfile(read_table(spark, data_dir, "flights").select(*DELAY_COLUMNS)).frequencies)
 
 
 @job
@@ -84,22 +85,30 @@ def eda_report(
     Also writes ``column_types`` and ``log_delay_curves``.
     """
     output = OutputFolder(spark, output_dir)
-    return explore(cleaned_from_csv(data_dir, output, cleaned_csv).drop(ROW_ID), output)
+    return explore(scan_cleaned_csv(spark, given_or_exported_csv(cleaned_csv, data_dir, output)).drop(ROW_ID), output)
 
 
-def explore(flights: DataFrame, output: OutputFolder) -> DataFrame:
-    """The lines of :func:`eda_report`. Those on reasons are skipped if the table has none."""
-    delays = TableProfile(flights.select(*DELAY_COLUMNS))
-    output.write_tables(
-        column_types=small_table(output.spark, flights.dtypes, "column_name string, data_type string"),
-        log_delay_curves=log_delay_curves(delays.frequencies),
+def explore(cleaned: DataFrame, output: OutputFolder) -> DataFrame:
+    """The lines of :func:`eda_report`. Those on reasons are skipped if the table has none.
+
+    The table is read once, for the few columns that the report is about.
+    """
+    explored = (LABEL, REASON, "origin_airport", "flight_month", *DELAY_COLUMNS)
+    flights = stage(cleaned.select([name for name in cleaned.columns if name in explored]))
+    counts, delays, _ = concurrently(
+        output.spark,
+        lambda: checkpoint(_count_lines(flights, len(cleaned.columns))),
+        lambda: _delay_lines(flights, output),
+        lambda: output.write_table("column_types", column_types(cleaned)),
     )
+    return counts.unionByName(delays)
+
 
-    totals = {"rows": F.count("*"), "columns": F.lit(len(flights.columns))}
+def _count_lines(flights: DataFrame, column_count: int) -> DataFrame:
+    totals = {"rows": F.count("*"), "columns": F.lit(column_count)}
     hotspots = worst_origins(cancellations_by_origin(flights))
     sections = [
         section("status", value_shares(flights, LABEL), F.col(LABEL), {"count": "count", "share": "share"}),
-        section("delay", delays.summary, F.col("column_name"), NUMERIC_ITEMS),
         section("hotspot", hotspots, F.col("origin_airport"), {"count": "cancelled", "rank": "sort_rank"}),
         section("month", monthly_rates(flights), F.col("month_name"), {"rate": "cancellation_rate"}),
     ]
@@ -108,3 +117,13 @@ def explore(flights: DataFrame, output: OutputFolder) -> DataFrame:
         sections.append(section("reason", value_shares(flights, REASON), F.col(REASON), {"count": "count"}))
     overview = flights.agg(*(total.alias(item) for item, total in totals.items()))
     return union_all([section("overview", overview, F.lit("flights"), {item: item for item in totals}), *sections])
+
+
+def _delay_lines(flights: DataFrame, output: OutputFolder) -> DataFrame:
+    delays = TableProfile(flights.select(*DELAY_COLUMNS))
+    lines, _ = concurrently(
+        output.spark,
+        lambda: section("delay", delays.summary, F.col("column_name"), NUMERIC_ITEMS),
+        lambda: output.write_table("log_delay_curves", log_delay_curves(delays.frequencies)),
+    )
+    return lines

@@ -8,14 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundstop.catalog import job
-from groundstop.flights.airports import TrafficTiers, routes_flown
 from groundstop.flights.cleaning import FlightCleaner
-from groundstop.flights.features import FeatureModel, fit_encoder, with_airline_history, with_calendar, with_importance
-from groundstop.flights.layout import CATEGORICAL_FEATURES, ENDS
+from groundstop.flights.features import (
+    FeatureModel,
+    fit_categories,
+    with_airline_history,
+    with_calendar,
+    with_importance,
+)
+from groundstop.flights.history import FlightHistory
+from groundstop.flights.layout import CATEGORICAL_FEATURES, ROUTE_CLUSTERS, ROUTE_TIERS
 from groundstop.flights.policies import CONSTANT_FILLS
-from groundstop.operators.encoding import OneHotEncoder
 from groundstop.operators.group_rates import GroupRates, label_rates
-from groundstop.plans.inputs import cleaned_flights, cleaner_and_flights, saved_clusters
+from groundstop.plans.inputs import flight_history, saved_clusters
+from groundstop.plans.preparation import FEATURE_STATE
 from groundstop.runtime import concurrently
 from groundstop.sources.outputs import OutputFolder
 from groundstop.sources.schemas import LABEL, PLAN_ID, ROW_ID
@@ -66,7 +72,7 @@ def group_rate_features(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def one_hot_levels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit and save the ``levels`` of the categorical features, so that every table is encoded alike."""
-    _, encoder = _fit_categories(cleaned_flights(spark, data_dir))
+    _, encoder = fit_categories(flight_history(spark, data_dir))
     levels = OutputFolder(spark, output_dir).write_table("levels", encoder.to_table(spark))
     return levels.withColumnRenamed("row_count", "flight_count")
 
@@ -77,9 +83,9 @@ def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes ``planned_encoded`` with one named column per indicator, and returns the indicators as arrays.
     """
-    cleaner, flights = cleaner_and_flights(spark, data_dir)
-    tiers, encoder = _fit_categories(cleaner.clean(flights))
-    named = CONSTANT_FILLS.fill(cleaner.locate(read_table(spark, data_dir, "planned_flights")))
+    history = flight_history(spark, data_dir)
+    tiers, encoder = fit_categories(history)
+    named = CONSTANT_FILLS.fill(history.cleaner.locate(read_table(spark, data_dir, "planned_flights")))
     plans = with_importance(with_calendar(named), tiers).select(PLAN_ID, *CATEGORICAL_FEATURES)
     OutputFolder(spark, output_dir).write_table("planned_encoded", encoder.transform(plans))
     return plans.select(PLAN_ID, encoder.indicator_values().alias("indicator_values"))
@@ -91,13 +97,14 @@ def planned_flight_features(
 ) -> DataFrame:
     """Give planned flights their features from saved state alone, so that no plan affects another.
 
-    Without a ``model_dir``, the state is first learned from past flights and saved as ``model``.
+    ``model_dir`` is a saved model or feature state. Without it, the state is first learned from past flights
+    and saved as ``feature_state``.
     """
     cleaner = FlightCleaner.from_tables(spark, data_dir, carrier_names=False)
     if model_dir is None:
-        cleaned = cleaner.clean(read_table(spark, data_dir, "flights"))
-        folder = OutputFolder(spark, output_dir).subfolder("model")
-        FeatureModel.fit(cleaned, clusters=saved_clusters(spark, data_dir)).save(folder)
+        history = FlightHistory.from_raw(read_table(spark, data_dir, "flights"), cleaner)
+        folder = OutputFolder(spark, output_dir).subfolder(FEATURE_STATE)
+        FeatureModel.fit(history, clusters=saved_clusters(spark, data_dir)).save(folder)
         model_dir = folder.path
     model = FeatureModel.load(OutputFolder(spark, model_dir))
     return model.transform(cleaner.locate(read_table(spark, data_dir, "planned_flights"))).select(
@@ -109,13 +116,7 @@ def planned_flight_features(
         "distance_km",
         "airline_cancellation_rate",
         "airline_flight_count",
-        *(end.cluster for end in ENDS),
-        *(end.importance for end in ENDS),
+        *ROUTE_CLUSTERS,
+        *ROUTE_TIERS,
         "same_state",
     )
-
-
-def _fit_categories(cleaned: DataFrame) -> tuple[TrafficTiers, OneHotEncoder]:
-    named = CONSTANT_FILLS.fill(cleaned)
-    tiers = TrafficTiers.fit(routes_flown(named))
-    return tiers, fit_encoder(named, tiers)

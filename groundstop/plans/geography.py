@@ -6,44 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundstop.catalog import job
-from groundstop.flights.airports import (
-    TrafficTiers,
-    airport_positions,
-    airport_traffic,
-    busiest_first,
-    routes_flown,
-    tier_of_rank,
-)
+from groundstop.flights.airports import airport_positions, airport_traffic, busiest_first, tier_of_rank
 from groundstop.flights.features import (
     CLUSTERS,
-    fit_fills_and_routes,
+    fit_tiers,
+    route_geometry,
+    route_length_km,
     with_calendar,
-    with_geometry,
     with_importance,
     with_states_compared,
 )
 from groundstop.flights.insights import cancellation_figures
-from groundstop.flights.layout import ENDS
-from groundstop.flights.policies import CONSTANT_FILLS
+from groundstop.flights.layout import ENDS, ROUTE_CLUSTERS, ROUTE_CODES, ROUTE_TIERS
+from groundstop.flights.policies import CONSTANT_FILLS, PRE_DEPARTURE_POLICY
 from groundstop.functions.columns import union_all
-from groundstop.operators.clustering import ClusterModel
-from groundstop.operators.frequencies import stack_by_type
+from groundstop.operators.clustering import COORDINATES, ClusterModel
+from groundstop.operators.frequencies import aggregate_by_value
 from groundstop.operators.lookup import Lookup
 from groundstop.operators.ordering import rank_rows
-from groundstop.plans.inputs import cleaned_flights, saved_clusters
-from groundstop.runtime import checkpoint, concurrently
+from groundstop.plans.inputs import flight_history, history_and_saved_clusters, saved_clusters
+from groundstop.runtime import checkpoint, concurrently, spread
 from groundstop.sources.outputs import OutputFolder
-from groundstop.sources.schemas import LABEL, PLAN_ID, ROW_ID
+from groundstop.sources.schemas import PLAN_ID, ROW_ID
 from groundstop.sources.tables import read_table
 
-_CLUSTER_COLUMNS = [end.cluster for end in ENDS]
-_IMPORTANCE_COLUMNS = [end.importance for end in ENDS]
-
 
 @job
 def airport_traffic_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank airports by departures plus arrivals, and sort them into large, medium and small."""
-    traffic = airport_traffic(CONSTANT_FILLS.fill(routes_flown(cleaned_flights(spark, data_dir))))
+    traffic = airport_traffic(CONSTANT_FILLS.fill(flight_history(spark, data_dir).routes))
     rank = F.col("traffic_rank")
     ranked = rank_rows(traffic, [], busiest_first(), "traffic_rank")
     return ranked.withColumns({"traffic_rank": rank.cast("int"), "tier": tier_of_rank(rank)})
@@ -52,24 +43,24 @@ def airport_traffic_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def airport_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick one position for each airport name in use. These are the points that get clustered."""
-    _, routes = fit_fills_and_routes(cleaned_flights(spark, data_dir))
-    return airport_positions(routes)
+    history = flight_history(spark, data_dir)
+    return airport_positions(history.fit_imputer(PRE_DEPARTURE_POLICY).fill(history.routes))
 
 
 @job
 def airport_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = CLUSTERS
 ) -> DataFrame:
-    """Group the airports in use into geographic clusters, and save the ``cluster_centers``."""
-    points = checkpoint(airport_points(spark, data_dir).select("airport_name", "latitude", "longitude").dropna())
-    model = ClusterModel.fit(points, clusters)
-    OutputFolder(spark, output_dir).write_table("cluster_centers", model.to_table(spark))
-    return points.withColumn("center", model.nearest(F.col("latitude"), F.col("longitude"))).select(
-        *points.columns,
-        F.col("center.center_id").alias("cluster_id"),
-        F.col("center.latitude").alias("center_lat"),
-        F.col("center.longitude").alias("center_lon"),
-    )
+    """Group the airports in use into geographic clusters, and save the ``cluster_centers``.
+
+    The returned assignment comes from the saved centres, so it is the one that later jobs will get.
+    """
+    points = checkpoint(airport_points(spark, data_dir).select("airport_name", *COORDINATES).dropna())
+    fitted = ClusterModel.fit(points, clusters)
+    saved = OutputFolder(spark, output_dir).write_table("cluster_centers", fitted.to_table(spark))
+    assigned = points.withColumn("cluster_id", ClusterModel.from_table(saved).nearest_id(*map(F.col, COORDINATES)))
+    center_columns = {"latitude": "center_lat", "longitude": "center_lon"}
+    return Lookup(saved, ["center_id"]).attach(assigned, ["cluster_id"], center_columns)
 
 
 @job
@@ -86,24 +77,24 @@ def airport_clusters_refit(spark: SparkSession, data_dir: str, output_dir: str |
 @job
 def assign_saved_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag both ends of every planned flight with the nearest of the stored cluster centres."""
-    nearest = saved_clusters(spark, data_dir).nearest(F.col("latitude"), F.col("longitude"))
-    clustered = read_table(spark, data_dir, "airports").select("iata_code", nearest["center_id"].alias("cluster"))
-    airports = Lookup(clustered, ["iata_code"])
+    nearest = saved_clusters(spark, data_dir).nearest_id(*map(F.col, COORDINATES)).alias("cluster")
+    airports = Lookup(read_table(spark, data_dir, "airports").select("iata_code", nearest), ["iata_code"])
     plans = read_table(spark, data_dir, "planned_flights")
     for end in ENDS:
         plans = airports.attach(plans, [end.code], {"cluster": end.cluster})
-    return plans.select(PLAN_ID, *_CLUSTER_COLUMNS)
+    return plans.select(PLAN_ID, *ROUTE_CLUSTERS)
 
 
 @job
 def route_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the geodesic distance of every flight in kilometres. Unknown positions give null."""
-    airports = Lookup(read_table(spark, data_dir, "airports").select("iata_code", "latitude", "longitude"), ["iata_code"])
-    flights = read_table(spark, data_dir, "flights").select(ROW_ID, *(end.code for end in ENDS))
-    located = flights
+    airports = Lookup(read_table(spark, data_dir, "airports").select("iata_code", *COORDINATES), ["iata_code"])
+    flights = read_table(spark, data_dir, "flights").select(ROW_ID, *ROUTE_CODES)
+    routes = flights.select(*ROUTE_CODES).distinct()
     for end in ENDS:
-        located = airports.attach(located, [end.code], {"latitude": end.lat, "longitude": end.lon})
-    return with_geometry(located).select(*flights.columns, "distance_km")
+        routes = airports.attach(routes, [end.code], {"latitude": end.lat, "longitude": end.lon})
+    located = spread(checkpoint(routes.dropna()), *ROUTE_CODES)
+    return Lookup(located.select(*ROUTE_CODES, route_length_km().alias("distance_km")), ROUTE_CODES).attach(flights)
 
 
 @job
@@ -111,28 +102,23 @@ def airport_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every flight the clusters and tiers of its ends, its distance and whether it stays in a state."""
     states = [end.state for end in ENDS]
     return _with_airport_features(spark, data_dir).select(
-        ROW_ID, *_CLUSTER_COLUMNS, *_IMPORTANCE_COLUMNS, "distance_km", *states, "same_state"
+        ROW_ID, *ROUTE_CLUSTERS, *ROUTE_TIERS, "distance_km", *states, "same_state"
     )
 
 
 @job
 def feature_cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the cancellation rate varies with each calendar and airport feature."""
-    features = ["day_of_week", "season", "is_weekend", *_CLUSTER_COLUMNS, *_IMPORTANCE_COLUMNS, "same_state"]
+    numbers = ["day_of_week", "season", "is_weekend", *ROUTE_CLUSTERS, "same_state"]
     flights = with_calendar(_with_airport_features(spark, data_dir))
-    rates = union_all(
-        stacked.groupBy("column_name", "value").agg(*cancellation_figures()).withColumn("value", F.col("value").cast("string"))
-        for _, stacked in stack_by_type(flights, features, keep=[LABEL])
-    )
-    return rates.dropna(subset="value").withColumnsRenamed({"column_name": "feature", "value": "level_text"})
+    flights = flights.withColumns({name: F.col(name).cast("bigint") for name in numbers})
+    by_type = aggregate_by_value(flights, [*numbers, *ROUTE_TIERS], cancellation_figures())
+    rates = union_all(table.withColumn("value", F.col("value").cast("string")) for table in by_type)
+    return rates.withColumnsRenamed({"column_name": "feature", "value": "level_text"})
 
 
 def _with_airport_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    cleaned, clusters = concurrently(
-        spark, lambda: cleaned_flights(spark, data_dir), lambda: saved_clusters(spark, data_dir)
-    )
-    imputer, routes = fit_fills_and_routes(cleaned)
-    placed, tiers = concurrently(
-        spark, lambda: with_geometry(imputer.transform(cleaned), clusters), lambda: TrafficTiers.fit(routes)
-    )
+    history, clusters = history_and_saved_clusters(spark, data_dir)
+    imputer, tiers = concurrently(spark, lambda: history.fit_imputer(PRE_DEPARTURE_POLICY), lambda: fit_tiers(history))
+    placed = route_geometry(imputer.fill(history.routes), clusters).attach(imputer.transform(history.cleaned()))
     return with_states_compared(with_importance(placed, tiers))

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from groundstop.catalog import job
 from groundstop.flights.policies import FULL_POLICY, PRE_DEPARTURE_POLICY
-from groundstop.functions.columns import NUMERIC, column, columns_of_kind, keep_columns, union_all
+from groundstop.functions.columns import NUMERIC, column, columns_of_kind, select_kinds, union_all
 from groundstop.operators.advice import advise_fills, advised_imputer
 from groundstop.operators.imputation import Imputer, Rule
 from groundstop.operators.summaries import completeness
-from groundstop.plans.inputs import cleaned_flights, raw_flight_values
+from groundstop.plans.inputs import flight_history, raw_flight_values
 from groundstop.runtime import spread
 from groundstop.sources.outputs import OutputFolder
 from groundstop.sources.schemas import MANDATORY_FIELDS, ROW_ID
@@ -35,11 +35,11 @@ def impute_pre_departure(spark: SparkSession, data_dir: str, output_dir: str | N
 @job
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each of the two fill policies does to each cleaned column, and how many gaps it meets."""
-    cleaned = cleaned_flights(spark, data_dir, carrier_names=True)
-    full = Imputer.fit(cleaned, FULL_POLICY)
+    history = flight_history(spark, data_dir, carrier_names=True)
+    full = history.fit_imputer(FULL_POLICY)
     imputers = {"impute_full": full, "impute_pre_departure": full.with_policy(PRE_DEPARTURE_POLICY)}
     audit = union_all(imputer.report(spark).withColumn("policy", F.lit(name)) for name, imputer in imputers.items())
-    return audit.join(completeness(cleaned), "column_name").select(
+    return audit.join(completeness(history.cleaned()), "column_name").select(
         "policy", "column_name", "treatment", "missing_count", "fill_number", "fill_text"
     )
 
@@ -47,8 +47,7 @@ def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def fill_numeric_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the numeric columns of the raw flights and fill their gaps with zero."""
-    flights = read_as_stored(spark, data_dir, "flights")
-    numbers = keep_columns(flights, columns_of_kind(flights, NUMERIC))
+    numbers = select_kinds(read_as_stored(spark, data_dir, "flights"), NUMERIC)
     return Imputer.zeros_for(numbers).transform(numbers)
 
 
@@ -76,7 +75,7 @@ def apply_imputation_advice(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def _impute(spark: SparkSession, data_dir: str, output_dir: str | None, policy: Sequence[Rule]) -> DataFrame:
-    cleaned = cleaned_flights(spark, data_dir)
-    imputer = Imputer.fit(cleaned, policy)
+    history = flight_history(spark, data_dir)
+    imputer = history.fit_imputer(policy)
     OutputFolder(spark, output_dir).write_table("fills", imputer.report(spark))
-    return imputer.transform(cleaned)
+    return imputer.transform(history.cleaned())

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from groundstop.flights.cleaning import FlightCleaner
 from groundstop.flights.features import FeatureModel
+from groundstop.flights.history import FlightHistory
 from groundstop.flights.layout import CLEANED
 from groundstop.functions.columns import nan_to_null
 from groundstop.operators.clustering import ClusterModel
@@ -25,43 +26,43 @@ def raw_flight_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_as_stored(spark, data_dir, "flights").drop(ROW_ID)
 
 
-def cleaner_and_flights(spark: SparkSession, data_dir: str, carrier_names: bool = False) -> tuple[FlightCleaner, DataFrame]:
-    """The cleaner for a data folder and the raw flights in it."""
-    cleaner, flights = concurrently(
+def flights_and_cleaner(
+    spark: SparkSession, data_dir: str, carrier_names: bool = True
+) -> tuple[DataFrame, FlightCleaner]:
+    """The raw flights of a data folder, and the cleaner made from its lookup tables."""
+    flights, cleaner = concurrently(
         spark,
-        lambda: FlightCleaner.from_tables(spark, data_dir, carrier_names),
         lambda: read_table(spark, data_dir, "flights"),
+        lambda: FlightCleaner.from_tables(spark, data_dir, carrier_names),
     )
-    return cleaner, flights
+    return flights, cleaner
 
 
-def cleaned_flights(spark: SparkSession, data_dir: str, carrier_names: bool = False) -> DataFrame:
-    """The cleaned flights, straight from the raw tables."""
-    cleaner, flights = cleaner_and_flights(spark, data_dir, carrier_names)
-    return cleaner.clean(flights)
+def flight_history(spark: SparkSession, data_dir: str, carrier_names: bool = False) -> FlightHistory:
+    """The past flights of a data folder. No feature uses the carriers' names, so by default they stay null."""
+    return FlightHistory.from_raw(*flights_and_cleaner(spark, data_dir, carrier_names))
 
 
-def export_cleaned(cleaner: FlightCleaner, flights: DataFrame, output: OutputFolder) -> str:
+def export_cleaned(flights: DataFrame, cleaner: FlightCleaner, output: OutputFolder) -> str:
     """Write the cleaned flights as CSV and return their folder."""
     return output.write_csv(CLEANED_CSV, cleaner.clean(spread(flights, ROW_ID)))
 
 
-def cleaned_from_csv(data_dir: str, output: OutputFolder, cleaned_csv: str | None) -> DataFrame:
-    """The cleaned flights as their CSV files hold them. Without such files, they are exported first.
+def given_or_exported_csv(cleaned_csv: str | None, data_dir: str, output: OutputFolder) -> str:
+    """The folder of the cleaned CSV. If none is given, the raw tables are cleaned and exported first."""
+    return cleaned_csv or export_cleaned(*flights_and_cleaner(output.spark, data_dir), output)
+
 
-    The files may end with a ``flight_year`` column, which is then kept.
-    """
-    spark, columns = output.spark, CLEANED
-    if cleaned_csv is None:
-        cleaned_csv = export_cleaned(*cleaner_and_flights(spark, data_dir, carrier_names=True), output)
-    elif "flight_year" in read_csv_header(spark, cleaned_csv):
-        columns = {**CLEANED, "flight_year": "int"}
-    return staged_csv(spark, cleaned_csv, columns)
+def scan_cleaned_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The cleaned CSV, which may end with a ``flight_year`` column, with its declared schema."""
+    year = {"flight_year": "int"} if "flight_year" in read_csv_header(spark, path) else {}
+    return nan_to_null(read_csv(spark, path, ddl({**CLEANED, **year})))
 
 
-def staged_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """Parse CSV files once into Parquet, so that later passes read only the columns that they need."""
-    return stage(nan_to_null(read_csv(spark, path, ddl(columns))))
+def stage_cleaned_csv(spark: SparkSession, path: str, only: Collection[str] | None = None) -> DataFrame:
+    """Parse the cleaned CSV, or ``only`` some of its columns, once into Parquet for a job with several passes."""
+    cleaned = scan_cleaned_csv(spark, path)
+    return stage(cleaned.select([name for name in cleaned.columns if only is None or name in only]))
 
 
 def saved_clusters(spark: SparkSession, data_dir: str) -> ClusterModel:
@@ -69,10 +70,15 @@ def saved_clusters(spark: SparkSession, data_dir: str) -> ClusterModel:
     return ClusterModel.from_table(read_table(spark, data_dir, "geo_centers"))
 
 
-def featured_with_saved_clusters(spark: SparkSession, data_dir: str) -> tuple[FeatureModel, DataFrame]:
-    """The feature model of all flights under the stored clusters, and the flights with their features."""
-    cleaned, clusters = concurrently(
-        spark, lambda: cleaned_flights(spark, data_dir), lambda: saved_clusters(spark, data_dir)
+def history_and_saved_clusters(spark: SparkSession, data_dir: str) -> tuple[FlightHistory, ClusterModel]:
+    """The past flights and the stored cluster model, read side by side."""
+    history, clusters = concurrently(
+        spark, lambda: flight_history(spark, data_dir), lambda: saved_clusters(spark, data_dir)
     )
-    model = FeatureModel.fit(cleaned, clusters=clusters)
-    return model, model.transform(cleaned)
+    return history, clusters
+
+
+def fit_with_saved_clusters(spark: SparkSession, data_dir: str) -> tuple[FlightHistory, FeatureModel]:
+    """The past flights, and the features learned from all of them under the stored clusters."""
+    history, clusters = history_and_saved_clusters(spark, data_dir)
+    return history, FeatureModel.fit(history, clusters=clusters)

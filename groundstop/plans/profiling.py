@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundstop.catalog import job
-from groundstop.functions.columns import NUMERIC, TEXT, columns_of_kind, union_all
+from groundstop.flights.layout import DERIVED_COLUMNS
+from groundstop.functions.columns import NUMERIC, TEXT, select_kinds, union_all
 from groundstop.operators import sketches, summaries
 from groundstop.operators.advice import profile_with_advice
-from groundstop.operators.profile import TableProfile
+from groundstop.operators.correlation import correlations
+from groundstop.operators.profile import TableProfile, describe
 from groundstop.operators.reports import QualityReport
-from groundstop.plans.inputs import cleaned_from_csv, raw_flight_values
-from groundstop.runtime import concurrently, spread
+from groundstop.plans.inputs import flights_and_cleaner, given_or_exported_csv, raw_flight_values, stage_cleaned_csv
+from groundstop.runtime import checkpoint, concurrently, spread
 from groundstop.sources.outputs import OutputFolder
 from groundstop.sources.schemas import CODE_SHEETS, LABEL, ROW_ID
 from groundstop.sources.tables import read_as_stored, read_table
@@ -23,11 +25,21 @@ RAW_INPUTS = ("flights", "airlines", "airports", *CODE_SHEETS)
 @job
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the shape of the five raw inputs: their rows, columns, types and filled values."""
-    shapes = union_all(
-        summaries.completeness(read_as_stored(spark, data_dir, name)).withColumn("table_name", F.lit(name))
-        for name in RAW_INPUTS
-    )
-    return shapes.select("table_name", "column_name", "column_no", "data_type", "row_count", "column_count", "value_count")
+
+    def shape_of(name: str) -> DataFrame:
+        table = read_as_stored(spark, data_dir, name)
+        columns = summaries.column_types(table).join(summaries.completeness(table), "column_name")
+        return columns.select(
+            F.lit(name).alias("table_name"),
+            "column_name",
+            "column_no",
+            "data_type",
+            "row_count",
+            F.lit(len(table.columns)).alias("column_count"),
+            "value_count",
+        )
+
+    return union_all(map(shape_of, RAW_INPUTS))
 
 
 @job
@@ -45,32 +57,32 @@ def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def describe_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe every raw flight column: moments and quartiles of numbers, distinct and top values of text."""
-    return TableProfile(*_flights_and_columns(spark, data_dir, NUMERIC, TEXT)).description()
+    return describe(raw_flight_values(spark, data_dir))
 
 
 @job
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate every pair of numeric flight columns over the rows that have both values."""
-    return summaries.correlations(spread(read_as_stored(spark, data_dir, "flights"), ROW_ID).drop(ROW_ID))
+    return correlations(spread(read_as_stored(spark, data_dir, "flights"), ROW_ID).drop(ROW_ID))
 
 
 @job
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build an equal-width histogram of every numeric flight column, with a bin count that suits it."""
-    histograms = TableProfile(*_flights_and_columns(spark, data_dir, NUMERIC)).numbers.histogram()
+    histograms = _profile_of_kind(spark, data_dir, NUMERIC).numbers.histogram()
     return histograms.withColumnRenamed("frequency", "value_count")
 
 
 @job
 def numeric_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate a smooth density curve for every numeric flight column whose values vary."""
-    return TableProfile(*_flights_and_columns(spark, data_dir, NUMERIC)).numbers.density()
+    return _profile_of_kind(spark, data_dir, NUMERIC).numbers.density()
 
 
 @job
 def categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each text column's number of values, and the shares of all of them or of the top five."""
-    return TableProfile(*_flights_and_columns(spark, data_dir, TEXT)).text_shares()
+    return _profile_of_kind(spark, data_dir, TEXT).text_shares()
 
 
 @job
@@ -90,7 +102,7 @@ def missing_value_analysis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cleaned_csv: str | None = None
 ) -> DataFrame:
     """Profile every column of the cleaned CSV, with examples and fill advice, the most gaps first."""
-    cleaned = cleaned_from_csv(data_dir, OutputFolder(spark, output_dir), cleaned_csv)
+    cleaned = stage_cleaned_csv(spark, given_or_exported_csv(cleaned_csv, data_dir, OutputFolder(spark, output_dir)))
     profile, samples = concurrently(
         spark, lambda: profile_with_advice(cleaned.drop(ROW_ID)), lambda: summaries.sample_values(cleaned, ROW_ID)
     )
@@ -105,14 +117,20 @@ def missing_value_analysis(
 def quality_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, cleaned_csv: str | None = None
 ) -> DataFrame:
-    """Report the quality of the cleaned CSV: size, gaps, duplicates, label shares, summaries, correlations.
+    """Report the quality of the cleaned flights: size, gaps, duplicates, label shares, summaries, correlations.
 
-    Also writes ``histograms`` and ``density_curves`` of the numeric columns.
+    They come from ``cleaned_csv`` if it is given, and otherwise straight from the raw tables. Also writes
+    ``histograms`` and ``density_curves`` of the numeric columns.
     """
+    if cleaned_csv:
+        cleaned, derived = stage_cleaned_csv(spark, cleaned_csv), ()
+    else:
+        flights, cleaner = flights_and_cleaner(spark, data_dir)
+        cleaned, derived = cleaner.clean(flights), DERIVED_COLUMNS
+    report = QualityReport(cleaned.drop(ROW_ID), "flights", LABEL, derived)
     output = OutputFolder(spark, output_dir)
-    report = QualityReport(cleaned_from_csv(data_dir, output, cleaned_csv).drop(ROW_ID), "flights", LABEL)
-    output.write_tables(**report.charts())
-    return report.lines()
+    lines, _ = concurrently(spark, lambda: checkpoint(report.lines()), lambda: output.write_tables(**report.charts()))
+    return lines
 
 
 @job
@@ -130,9 +148,9 @@ def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the values that fill at least 1% of a text column, without counting the rare ones."""
-    return sketches.frequent_values(raw_flight_values(spark, data_dir)).toDF("column_name", "value_text", "count_estimate")
+    frequent = sketches.frequent_values(raw_flight_values(spark, data_dir))
+    return frequent.withColumnsRenamed({"text": "value_text", "frequency": "count_estimate"})
 
 
-def _flights_and_columns(spark: SparkSession, data_dir: str, *kinds: str) -> tuple[DataFrame, list[str]]:
-    flights = raw_flight_values(spark, data_dir)
-    return flights, columns_of_kind(flights, *kinds)
+def _profile_of_kind(spark: SparkSession, data_dir: str, kind: str) -> TableProfile:
+    return TableProfile(select_kinds(raw_flight_values(spark, data_dir), kind))

@@ -13,8 +13,8 @@ from groundstop.operators import rebalancing
 from groundstop.operators.imputation import Action, Imputer, rules_for
 from groundstop.operators.neighbours import as_point, nearest_neighbours
 from groundstop.operators.splitting import train_test_split
-from groundstop.plans.inputs import featured_with_saved_clusters
-from groundstop.runtime import spread, stage
+from groundstop.plans.inputs import fit_with_saved_clusters
+from groundstop.runtime import spread
 from groundstop.sources.outputs import OutputFolder
 from groundstop.sources.schemas import LABEL, MANDATORY_FIELDS, ROW_ID
 from groundstop.sources.tables import read_as_stored, read_table
@@ -54,13 +54,14 @@ def smote_oversample(spark: SparkSession, data_dir: str, output_dir: str | None
     Writes all rows to ``flights_balanced`` and the ``class_counts``, and returns the synthetic rows.
     """
     encoded, features = _encoded_flights(spark, data_dir)
-    synthetic = stage(rebalancing.synthetic_rows(encoded, ROW_ID, LABEL, features))
+    synthetic = rebalancing.synthetic_rows(encoded, ROW_ID, LABEL, features)
     output = OutputFolder(spark, output_dir)
     balanced = output.write_table("flights_balanced", rebalancing.with_synthetic_rows(encoded, synthetic))
-    output.write_table("class_counts", rebalancing.class_counts(LABEL, before=encoded, after=balanced))
-    return synthetic.select(
-        "synthetic_no", "base_id", "neighbour_id", "gap", as_point(features).alias("features"), LABEL
-    ).withColumnsRenamed(_FLIGHT_IDS)
+    is_original = F.isnull("synthetic_no")
+    counts = rebalancing.class_counts(LABEL, before=balanced.where(is_original), after=balanced)
+    output.write_table("class_counts", counts)
+    added = balanced.where(~is_original).select(*rebalancing.PROVENANCE, as_point(features).alias("features"), LABEL)
+    return added.withColumnsRenamed(_FLIGHT_IDS)
 
 
 @job
@@ -74,7 +75,8 @@ def minority_neighbours(
     flights = read_as_stored(spark, data_dir, "flights").select(ROW_ID, LABEL, *features)
     optional = [name for name in features if name not in MANDATORY_FIELDS]
     filled = Imputer.fit(flights, rules_for(optional, Action.MEDIAN, "median")).fill(flights).fillna(0)
-    return nearest_neighbours(filled.where(F.col(LABEL) == 1), ROW_ID, features, neighbours).withColumnsRenamed(_FLIGHT_IDS)
+    cancelled = filled.where(F.col(LABEL) == 1)
+    return nearest_neighbours(cancelled, ROW_ID, features, neighbours).withColumnsRenamed(_FLIGHT_IDS)
 
 
 @job
@@ -89,6 +91,7 @@ def approx_minority_neighbours(spark: SparkSession, data_dir: str, slack: float
 
 
 def _encoded_flights(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    model, featured = featured_with_saved_clusters(spark, data_dir)
+    history, model = fit_with_saved_clusters(spark, data_dir)
+    featured = model.transform(history.cleaned(), history.routes)
     encoded = model.encode(featured, [ROW_ID, LABEL], NUMERIC_FEATURES_WITH_MILES)
     return encoded, encoded.drop(ROW_ID, LABEL).columns

@@ -1,7 +1,8 @@
-"""How jobs use the cluster: durable intermediate results, concurrent actions and guarded collects."""
+"""How jobs use the cluster: durable intermediate tables, task sizing, concurrent actions and guarded collects."""
 
 from __future__ import annotations
 
+import math
 import tempfile
 import threading
 import uuid
@@ -49,7 +50,10 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a table once and cut its lineage. The copy survives the loss of any executor."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    # Adaptive execution leaves a small result in one partition, but the planner forgets that at a checkpoint.
+    # Restating it moves no row, and spares every later aggregate or window over the table a shuffle.
+    return stored.coalesce(1) if partition_count(stored) == 1 else stored
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -59,10 +63,24 @@ def stage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def spread(scan: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
+def partition_count(stored: DataFrame) -> int:
+    """The number of tasks that read a file scan or a checkpoint. Asking runs no job."""
+    return stored.rdd.getNumPartitions()
+
+
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a file scan. A scan with enough splits is left unshuffled."""
-    tasks = max(scan.sparkSession.sparkContext.defaultParallelism, at_least)
-    return scan if scan.rdd.getNumPartitions() >= tasks else scan.repartition(tasks, *keys)
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if partition_count(scan) >= cores else scan.repartition(cores, *keys)
+
+
+def task_count(spark: SparkSession, rows: int, rows_per_task: tuple[int, int]) -> int:
+    """One task per core, unless that would give each fewer or more rows than the range ``rows_per_task``.
+
+    It is for steps that cost much more per row than Spark, which sizes tasks by their input bytes, can see.
+    """
+    fewest, most = rows_per_task
+    return max(min(spark.sparkContext.defaultParallelism, rows // fewest), math.ceil(rows / most), 1)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -84,4 +102,4 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Stru
     """A table of a few known rows, held in the plan so that reading it starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)

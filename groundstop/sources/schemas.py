@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from groundstop.functions.columns import quoted
+
 ROW_ID = "row_id"
 PLAN_ID = "plan_id"
 LABEL = "flight_status"
@@ -78,4 +80,4 @@ TABLES = {
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Declared columns as a schema string for Spark's readers."""
-    return ", ".join(f"`{name.replace('`', '``')}` {type_name}" for name, type_name in columns.items())
+    return ", ".join(f"{quoted(name)} {type_name}" for name, type_name in columns.items())

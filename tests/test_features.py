@@ -47,7 +47,7 @@ def test_an_imputer_survives_its_report_and_leaves_an_empty_column_null(spark):
 
 def test_a_policy_names_a_column_that_it_cannot_drop(spark, awkward_dir):
     with pytest.raises(ValueError, match="weather_delay"):
-        Imputer.fit(inputs.cleaned_flights(spark, awkward_dir).drop("weather_delay"), PRE_DEPARTURE_POLICY)
+        Imputer.fit(inputs.flight_history(spark, awkward_dir).cleaned().drop("weather_delay"), PRE_DEPARTURE_POLICY)
 
 
 def test_advised_fills_are_written_without_empty_columns(spark, awkward_dir, tmp_path):
@@ -96,7 +96,7 @@ def test_clusters_are_settled_and_do_not_depend_on_the_layout(spark, clusters):
     table = small_table(spark, [*points, (None, 2.0)], "latitude double, longitude double")
     model = ClusterModel.fit(table, clusters)
     assert [center.center_id for center in model.centers] == list(range(min(clusters, 41)))
-    assert_settled(points, [center[1:3] for center in model.centers])
+    assert_settled(points, [center.position for center in model.centers])
     assert ClusterModel.fit(table.repartition(7), clusters) == model
 
 
@@ -105,7 +105,7 @@ def test_centres_that_end_up_empty_are_seeded_anew(spark, monkeypatch):
     monkeypatch.setattr(clustering, "_library_kmeans", lambda *_: [(0.0, 0.0), (0.0, 0.0), (80.0, 80.0), (9.0, 1.0)])
     model = ClusterModel.fit(small_table(spark, points, "latitude double, longitude double"), 4)
     assert len(model.centers) == 4
-    assert_settled(points, [center[1:3] for center in model.centers])
+    assert_settled(points, [center.position for center in model.centers])
 
 
 def test_airport_clusters_are_settled_and_saved(spark, small_dir, tmp_path):
@@ -113,7 +113,7 @@ def test_airport_clusters_are_settled_and_saved(spark, small_dir, tmp_path):
     assert {row["airport_name"] for row in rows} == {row["airport_name"] for row in stated_rows(small_dir, "airport_points")}
     points = [(row["latitude"], row["longitude"]) for row in rows]
     saved = ClusterModel.from_table(OutputFolder(spark, tmp_path).read_table("cluster_centers"))
-    centers = [center[1:3] for center in saved.centers]
+    centers = [center.position for center in saved.centers]
     assert len(centers) == 100
     assert_settled(points, centers)
     assert [row["cluster_id"] for row in rows] == list(nearest_index(points, centers))
@@ -143,7 +143,7 @@ def test_the_feature_table_is_built_from_a_given_csv_and_written_with_its_sides(
     assert_same_rows(rows, stated_rows(small_dir, "featured_flights"), ignoring=CLUSTER_COLUMNS)
     assert_same_rows(preparation.read_features_csv(spark, output.path_of("flight_features")), rows)
 
-    centers = [center[1:3] for center in ClusterModel.from_table(output.read_table("model/cluster_centers")).centers]
+    centers = [center.position for center in ClusterModel.from_table(output.read_table("feature_state/cluster_centers")).centers]
     for end in ENDS:
         assert [row[end.cluster] for row in rows] == list(nearest_index([(row[end.lat], row[end.lon]) for row in rows], centers))
     train, test = output.read_table("train_encoded"), output.read_table("test_encoded")

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from groundstop.flights.layout import CATEGORICAL_FEATURES, NUMERIC_FEATURES_WITH_MILES
 from groundstop.operators import neighbours, rebalancing, splitting
 from groundstop.plans import sampling
-from groundstop.runtime import small_table
+from groundstop.runtime import checkpoint, small_table
 from groundstop.sources.outputs import OutputFolder
-from tests.support import by_key, rows_of, stated_rows
+from tests.support import by_key, plan_of, rows_of, stated_rows
 
 
 def labelled(spark, negatives, positives):
@@ -157,6 +157,13 @@ def test_synthetic_flights_lie_between_near_neighbours(spark, data_dir, tmp_path
     assert counts == {("before", 0): sizes[0], ("before", 1): sizes[1], ("after", 0): sizes[0], ("after", 1): sizes[0]}
 
 
+def test_complete_rows_are_found_with_one_condition_per_feature(spark):
+    features = {f"x{number}": F.nullif(F.col("id"), F.lit(number)) for number in range(40)}
+    complete = rebalancing.complete_rows_of(labelled(spark, 10, 45).withColumns(features), "y", 1, list(features))
+    assert "atleastnnonnulls" not in plan_of(complete)
+    assert {row.id for row in checkpoint(complete).collect()} == set(range(40, 45))
+
+
 def test_five_rare_rows_are_too_few_to_synthesize_from(spark):
     table = labelled(spark, 20, 5).withColumn("x", F.col("id") * 2)
     assert rebalancing.synthetic_rows(table, "id", "y", ["x"]).isEmpty()

@@ -69,7 +69,8 @@ def test_results_do_not_depend_on_broadcasts(spark, as_if_large, awkward_dir, na
 
 
 def test_cleaning_and_features_neither_shuffle_the_flights_nor_leave_the_jvm(spark, small_dir):
-    for table in (inputs.cleaned_flights(spark, small_dir, carrier_names=True), geography.airport_features(spark, small_dir)):
+    cleaned = inputs.flight_history(spark, small_dir, carrier_names=True).cleaned()
+    for table in (cleaned, geography.airport_features(spark, small_dir)):
         plan = plan_of(table)
         assert "BroadcastHashJoin" in plan
         assert not any(node in plan for node in ("Exchange hash", "Exchange range", "Python", "NestedLoop", "Cartesian"))
