@@ -8,10 +8,14 @@ import logging
 from collections.abc import Sequence
 
 from groundstop.catalog import Job, all_jobs
+from groundstop.plans.preparation import encode_csv, featurize_csv
 from groundstop.session import build_session
 from groundstop.sources.outputs import OutputFolder
 from groundstop.sources.raw_files import import_table
 
+# The commands that start from files instead of a data folder.
+FILE_COMMANDS = (import_table, featurize_csv, encode_csv)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. Its result is shown, and saved under the job's name if there is an output folder."""
@@ -23,7 +27,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(arguments["master"])
     result = function(spark, **{parameter.name: arguments[parameter.name] for parameter in _parameters(function)})
     if arguments["output_dir"]:
-        result = OutputFolder(spark, arguments["output_dir"]).subfolder("results").write_table(function.__name__, result)
+        results = OutputFolder(spark, arguments["output_dir"]).subfolder("results")
+        result = results.write_table(function.__name__, result)
     result.show(arguments["show"], truncate=40)
 
 
@@ -31,7 +36,7 @@ def build_parser() -> argparse.ArgumentParser:
     """One command per job, whose options are the job's parameters."""
     parser = argparse.ArgumentParser(prog="groundstop", description="Analyse and predict flight cancellations.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for function in (import_table, *all_jobs().values()):
+    for function in (*FILE_COMMANDS, *all_jobs().values()):
         description = inspect.getdoc(function)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(function.__name__, help=summary, description=description)

@@ -23,7 +23,8 @@ def newest_versions(records: DataFrame) -> DataFrame:
 
 def as_originals(flights: DataFrame) -> DataFrame:
     """Mark records as older than any update."""
-    return flights.withColumns({"reported_at": F.lit(None).cast("timestamp_ntz"), "update_id": F.lit(None).cast("bigint")})
+    no_version = {"reported_at": F.lit(None).cast("timestamp_ntz"), "update_id": F.lit(None).cast("bigint")}
+    return flights.withColumns(no_version)
 
 
 class CleanedFlightStore:

@@ -16,7 +16,11 @@ MONTHS = 12
 
 def cancellation_figures() -> list[Column]:
     """The aggregates ``flight_count``, ``cancelled`` and ``cancellation_rate``."""
-    return [F.count("*").alias("flight_count"), F.sum(LABEL).alias("cancelled"), F.avg(LABEL).alias("cancellation_rate")]
+    return [
+        F.count("*").alias("flight_count"),
+        F.sum(LABEL).alias("cancelled"),
+        F.avg(LABEL).alias("cancellation_rate"),
+    ]
 
 
 def cancellations_by_origin(flights: DataFrame) -> DataFrame:

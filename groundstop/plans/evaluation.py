@@ -37,7 +37,9 @@ def confusion_matrix(spark: SparkSession, data_dir: str, threshold: float = metr
 
 
 @job
-def classification_report(spark: SparkSession, data_dir: str, threshold: float = metrics.DECISION_THRESHOLD) -> DataFrame:
+def classification_report(
+    spark: SparkSession, data_dir: str, threshold: float = metrics.DECISION_THRESHOLD
+) -> DataFrame:
     """Report each model's precision, recall, F1 and support per class, with accuracy and averages."""
     return metrics.class_report(metrics.confusion_counts(_outcomes(spark, data_dir), _MODEL, threshold), _MODEL)
 
@@ -65,7 +67,8 @@ def approx_ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each model's scores with the cancellation rates observed, in ten score bins."""
-    return metrics.calibration(_outcomes(spark, data_dir), _MODEL).withColumnRenamed("positive_rate", "cancellation_rate")
+    bins = metrics.calibration(_outcomes(spark, data_dir), _MODEL)
+    return bins.withColumnRenamed("positive_rate", "cancellation_rate")
 
 
 @job

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from groundstop.runtime import concurrently, scratch_path
 from groundstop.sources import files
 from groundstop.sources.csv_files import write_csv
 
+logger = logging.getLogger(__name__)
+
 
 class OutputFolder:
     """Named outputs below one folder, or below a new one in the shared folder if none is given.
@@ -33,6 +36,7 @@ class OutputFolder:
     def write_table(self, name: str, df: DataFrame) -> DataFrame:
         """Write a Parquet table and return the stored rows."""
         df.write.mode("overwrite").parquet(self.path_of(name))
+        logger.info("Wrote %s", self.path_of(name))
         return self.spark.read.schema(df.schema).parquet(self.path_of(name))
 
     def write_tables(self, **tables: DataFrame) -> list[DataFrame]:
@@ -42,6 +46,7 @@ class OutputFolder:
     def write_csv(self, name: str, df: DataFrame) -> str:
         """Write a table as CSV files and return their folder."""
         write_csv(df, self.path_of(name), mode="overwrite")
+        logger.info("Wrote %s", self.path_of(name))
         return self.path_of(name)
 
     def read_table(self, name: str) -> DataFrame:

@@ -64,7 +64,8 @@ def _net_effect(known: DataFrame, arrived: DataFrame) -> DataFrame:
     """Take each flight's previous record out and put its current one in. They cancel if nothing changed."""
     versions = known.withColumn("known", F.lit(True)).unionByName(arrived.withColumn("known", F.lit(False)))
     record = F.struct(*VERSION, "airline", LABEL)
-    flights = versions.groupBy(ROW_ID).agg(F.max(F.when(F.col("known"), record)).alias("was"), F.max(record).alias("now"))
+    previous, current = F.max(F.when(F.col("known"), record)), F.max(record)
+    flights = versions.groupBy(ROW_ID).agg(previous.alias("was"), current.alias("now"))
     entries = (
         {"airline": F.col(side)["airline"], "airline_flight_count": sign, "cancelled": sign * F.col(side)[LABEL]}
         for side, sign in (("was", -1), ("now", 1))

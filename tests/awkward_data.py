@@ -86,7 +86,13 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         "n_codes": [(1, "70000", "second"), (2, "70001", " Île  Haute\n"), (3, "70002", None)],
         "geo_centers": [(7, 10.0, 10.0), (3, 10.0, 10.0), (-1, -40.0, 170.0), (2**40, 45.0, -100.0), (9, 89.0, 0.0)],
         "events": [
-            (2**60 + rng.randrange(40), _moment(rng), rng.choice(["a", "A", "", None]), rng.choice([-1.5, 2.0, NAN]), None)
+            (
+                2**60 + rng.randrange(40),
+                _moment(rng),
+                rng.choice(["a", "A", "", None]),
+                rng.choice([-1.5, 2.0, NAN]),
+                None,
+            )
             for _ in range(60)
         ],
     }
@@ -99,7 +105,8 @@ def record(rng: random.Random) -> dict:
         return "P00" if rng.random() < 1 / 3 else rng.choice(CODES + STRAY_CODES)
 
     late = rng.random() < 0.3
-    delays = {name: rng.choice([0.0, -0.0, -1.0, -0.5, 7.0, 12.25, 900.0, NAN]) if late else None for name in DELAY_COLUMNS}
+    minutes = [0.0, -0.0, -1.0, -0.5, 7.0, 12.25, 900.0, NAN]
+    delays = {name: rng.choice(minutes) if late else None for name in DELAY_COLUMNS}
     return {
         "flight_month": rng.choice([*range(1, 13), 0, 13, -3]),
         "flight_day": rng.choice([*range(1, 32), 0, 31, 99]),

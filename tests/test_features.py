@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from groundstop.flights.airports import TrafficTiers
 from groundstop.flights.features import with_calendar
+from groundstop.flights.history import FlightHistory
 from groundstop.flights.layout import CATEGORICAL_FEATURES, ENDS, FEATURED, ROUTE_COORDINATES
 from groundstop.flights.policies import PRE_DEPARTURE_POLICY
 from groundstop.operators import clustering
@@ -50,6 +51,13 @@ def test_a_policy_names_a_column_that_it_cannot_drop(spark, awkward_dir):
         Imputer.fit(inputs.flight_history(spark, awkward_dir).cleaned().drop("weather_delay"), PRE_DEPARTURE_POLICY)
 
 
+def test_fills_learned_from_routes_equal_those_learned_from_every_flight(spark, awkward_dir):
+    history = inputs.flight_history(spark, awkward_dir)
+    expected = Imputer.fit(history.cleaned(), PRE_DEPARTURE_POLICY)
+    assert history.fit_imputer(PRE_DEPARTURE_POLICY) == expected
+    assert FlightHistory.from_cleaned(history.cleaned()).fit_imputer(PRE_DEPARTURE_POLICY) == expected
+
+
 def test_advised_fills_are_written_without_empty_columns(spark, awkward_dir, tmp_path):
     filled = imputation.apply_imputation_advice(spark, awkward_dir, tmp_path)
     output = OutputFolder(spark, tmp_path)
@@ -62,7 +70,8 @@ def test_an_unseen_group_gets_the_mean_of_the_group_rates(spark):
     asked = small_table(spark, [("A",), ("Z",), (None,)], "key string")
     answered = GroupRates.fit(history, ["key"], "y").attach(asked, "r", "n")
     assert set(map(tuple, answered.collect())) == {("A", 0.25, 4), ("Z", 0.625, 1), (None, 0.625, 1)}
-    assert {row[1:] for row in GroupRates.fit(history.limit(0), ["key"], "y").attach(asked, "r", "n").collect()} == {(None, 1)}
+    without_history = GroupRates.fit(history.limit(0), ["key"], "y").attach(asked, "r", "n")
+    assert {row[1:] for row in without_history.collect()} == {(None, 1)}
 
 
 def test_a_tie_never_widens_a_tier(spark):
@@ -110,7 +119,8 @@ def test_centres_that_end_up_empty_are_seeded_anew(spark, monkeypatch):
 
 def test_airport_clusters_are_settled_and_saved(spark, small_dir, tmp_path):
     rows = rows_of(geography.airport_clusters(spark, small_dir, tmp_path))
-    assert {row["airport_name"] for row in rows} == {row["airport_name"] for row in stated_rows(small_dir, "airport_points")}
+    names_in_use = {row["airport_name"] for row in stated_rows(small_dir, "airport_points")}
+    assert {row["airport_name"] for row in rows} == names_in_use
     points = [(row["latitude"], row["longitude"]) for row in rows]
     saved = ClusterModel.from_table(OutputFolder(spark, tmp_path).read_table("cluster_centers"))
     centers = [center.position for center in saved.centers]
@@ -129,7 +139,7 @@ def test_refitting_follows_plain_lloyd_rounds(spark, data_dir):
         for index in set(assigned):
             centers[index] = points[assigned == index].mean(axis=0)
     expected = [
-        {**row, "latitude": float(latitude), "longitude": float(longitude), "airport_count": int((assigned == index).sum())}
+        dict(row, latitude=float(latitude), longitude=float(longitude), airport_count=int((assigned == index).sum()))
         for index, (row, (latitude, longitude)) in enumerate(zip(saved, centers))
     ]
     assert_same_rows(geography.airport_clusters_refit(spark, data_dir), expected)
@@ -143,9 +153,11 @@ def test_the_feature_table_is_built_from_a_given_csv_and_written_with_its_sides(
     assert_same_rows(rows, stated_rows(small_dir, "featured_flights"), ignoring=CLUSTER_COLUMNS)
     assert_same_rows(preparation.read_features_csv(spark, output.path_of("flight_features")), rows)
 
-    centers = [center.position for center in ClusterModel.from_table(output.read_table("feature_state/cluster_centers")).centers]
+    saved = ClusterModel.from_table(output.read_table("feature_state/cluster_centers"))
+    centers = [center.position for center in saved.centers]
     for end in ENDS:
-        assert [row[end.cluster] for row in rows] == list(nearest_index([(row[end.lat], row[end.lon]) for row in rows], centers))
+        positions = [(row[end.lat], row[end.lon]) for row in rows]
+        assert [row[end.cluster] for row in rows] == list(nearest_index(positions, centers))
     train, test = output.read_table("train_encoded"), output.read_table("test_encoded")
     assert train.dtypes == test.dtypes
     assert (train.count(), test.count()) == (4000, 1000)
@@ -153,13 +165,15 @@ def test_the_feature_table_is_built_from_a_given_csv_and_written_with_its_sides(
 
 def test_the_encoded_table_is_all_numeric_with_the_label_last(spark, awkward_dir, tmp_path):
     rows = by_key(preparation.prepare_encoded(spark, awkward_dir, tmp_path), "row_id")
-    levels = sorted((row["indicator_no"], row["indicator_name"]) for row in stated_rows(awkward_dir, "one_hot_levels") if row["indicator_no"])
+    encoded_levels = [row for row in stated_rows(awkward_dir, "one_hot_levels") if row["indicator_no"]]
+    levels = sorted((row["indicator_no"], row["indicator_name"]) for row in encoded_levels)
     indicators = [name for _, name in levels]
 
     expected, clusters_at = [], defaultdict(set)
     for flight in stated_rows(awkward_dir, "featured_flights"):
         row, own = rows[flight["row_id"]], [f"{name}_{flight[name]}" for name in CATEGORICAL_FEATURES]
-        expected.append({name: flight.get(name) for name in row} | {"indicators": [name for name in own if name in indicators]})
+        active = [name for name in own if name in indicators]
+        expected.append({name: flight.get(name) for name in row} | {"indicators": active})
         for end in ENDS:
             clusters_at[flight[end.lat], flight[end.lon]].add(row[end.cluster])
     assert_same_rows(list(rows.values()), expected, ignoring=CLUSTER_COLUMNS)
@@ -170,6 +184,7 @@ def test_the_encoded_table_is_all_numeric_with_the_label_last(spark, awkward_dir
         header, *lines = csv.reader(path.read_text(encoding="utf-8").splitlines())
         assert [name.rstrip("_") for name in header[12:]] == [*indicators, "flight_status"]
         for line in lines:
-            assert [name for name, flag in zip(indicators, line[12:]) if flag == "1"] == rows[int(line[0])]["indicators"]
+            flagged = [name for name, flag in zip(indicators, line[12:]) if flag == "1"]
+            assert flagged == rows[int(line[0])]["indicators"]
         written += len(lines)
     assert written == len(rows)

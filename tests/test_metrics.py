@@ -30,7 +30,11 @@ def test_estimates_keep_their_bound_even_if_all_scores_fall_in_one_bin(spark):
     rng = random.Random(4)
     labels = [int(rng.random() < 0.1) for _ in range(1500)]
     signal = [(rng.random() + 0.4 * label) / 1.4 for label in labels]
-    scores = {"spread": signal, "packed": [0.7 + 1e-9 * value for value in signal], "sure": [float(round(value)) for value in signal]}
+    scores = {
+        "spread": signal,
+        "packed": [0.7 + 1e-9 * value for value in signal],
+        "sure": [float(round(value)) for value in signal],
+    }
     scored = outcomes(spark, [(name, *row) for name, values in scores.items() for row in zip(labels, values)])
     estimates = by_key(metrics.estimate_ranking(scored, ["model"]), "model")
     for name, values in scores.items():
@@ -43,6 +47,7 @@ def test_estimates_on_the_forecast_log(spark, data_dir):
     exact = by_key(stated_rows(data_dir, "evaluate_classifier"), "model_name")
     assert estimates.keys() == exact.keys()
     for name, row in exact.items():
-        assert (estimates[name]["positives"], estimates[name]["negatives"]) == (row["fn"] + row["tp"], row["tn"] + row["fp"])
+        assert estimates[name]["positives"] == row["fn"] + row["tp"]
+        assert estimates[name]["negatives"] == row["tn"] + row["fp"]
         assert estimates[name]["roc_auc_estimate"] == pytest.approx(row["roc_auc"], abs=0.002)
         assert estimates[name]["average_precision_estimate"] == pytest.approx(row["average_precision"], abs=0.01)

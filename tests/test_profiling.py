@@ -22,7 +22,8 @@ def present_values(spark, data_dir):
 
 
 def test_quartiles_are_interpolated_and_the_smallest_value_wins_the_mode(spark):
-    table = small_table(spark, [(4, 7.0, None), (1, None, None), (3, None, None), (2, None, None)], "a int, b double, c int")
+    rows = [(4, 7.0, None), (1, None, None), (3, None, None), (2, None, None)]
+    table = small_table(spark, rows, "a int, b double, c int")
     summary = by_key(TableProfile(table).summary, "column_name")
     assert [summary["a"][name] for name in ("p25", "p50", "p75", "mode_number")] == [1.75, 2.5, 3.25, 1.0]
     assert (summary["b"]["p50"], summary["b"]["std_value"]) == (7.0, None)
@@ -146,4 +147,5 @@ def test_the_diagnosis_runs_split_checks_only_when_given_splits(spark, small_dir
     verdicts = diagnostics.diagnose(read_table(spark, small_dir, "flights"), OutputFolder(spark, tmp_path)).collect()
     assert {row.check_name for row in verdicts} == {"missing_values", "duplicates", "feature_present"}
     assert not any(row.passed for row in verdicts if row.check_name == "feature_present")
-    assert {path.name for path in tmp_path.iterdir()} == {"quality_report", "histograms", "density_curves", "top_values"}
+    delivered = {path.name for path in tmp_path.iterdir()}
+    assert delivered == {"quality_report", "histograms", "density_curves", "top_values"}

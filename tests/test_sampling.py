@@ -38,9 +38,13 @@ def brute_force(points, count=5):
 
 
 def candidate_vectors(data_dir):
-    levels = sorted((row["indicator_no"], row["feature"], row["level_text"]) for row in stated_rows(data_dir, "one_hot_levels") if row["indicator_no"])
+    indicators = [row for row in stated_rows(data_dir, "one_hot_levels") if row["indicator_no"]]
+    levels = sorted((row["indicator_no"], row["feature"], row["level_text"]) for row in indicators)
     vectors = {
-        flight["row_id"]: [flight[name] for name in NUMERIC_FEATURES_WITH_MILES] + [str(flight[name]) == level for _, name, level in levels]
+        flight["row_id"]: [
+            *(flight[name] for name in NUMERIC_FEATURES_WITH_MILES),
+            *(str(flight[name]) == level for _, name, level in levels),
+        ]
         for flight in stated_rows(data_dir, "featured_flights")
         if flight["flight_status"] == 1
     }
@@ -65,7 +69,8 @@ def test_quotas_follow_the_largest_remainder(sizes, quotas):
 def test_a_hold_out_is_exact_in_any_layout(spark, monkeypatch, negatives, positives, bits):
     monkeypatch.setattr(splitting, "_BITS_PER_PASS", bits)
     table = labelled(spark, negatives, positives)
-    held, again = (set(rows.where(splitting.hold_out(rows, "id", "y")).collect()) for rows in (table, table.repartition(3)))
+    layouts = table, table.repartition(3)
+    held, again = (set(rows.where(splitting.hold_out(rows, "id", "y")).collect()) for rows in layouts)
     sizes = {label: size for label, size in enumerate((negatives, positives)) if size}
     assert Counter(row.y for row in held) == splitting.class_quotas(sizes, Fraction(1, 5))
     assert held == again
@@ -89,7 +94,8 @@ def test_class_weights(spark):
 
 @pytest.mark.parametrize(("negatives", "positives"), [(20, 6), (3, 11), (5, 5), (9, 0), (9000, 1)])
 def test_oversampling_evens_the_classes_and_keeps_every_row(spark, negatives, positives):
-    repeated = rebalancing.repeat_rows(rebalancing.with_copies(labelled(spark, negatives, positives), "id", "y")).collect()
+    counted = rebalancing.with_copies(labelled(spark, negatives, positives), "id", "y")
+    repeated = rebalancing.repeat_rows(counted).collect()
     assert {row.id for row in repeated} == set(range(negatives + positives))
     assert set(Counter(row.y for row in repeated).values()) == {max(negatives, positives)}
 
@@ -99,7 +105,8 @@ def test_copies_vary_like_draws_with_replacement(spark, medium_dir, tmp_path):
     copies = np.array([row["copies"] for row in rows if row["flight_status"] == 1])
     assert copies.var() == pytest.approx(copies.mean() - 1, rel=0.35)
     written = OutputFolder(spark, tmp_path).read_table("flights_oversampled")
-    assert Counter(row.row_id for row in written.select("row_id").collect()) == {row["row_id"]: row["copies"] for row in rows}
+    occurrences = Counter(row.row_id for row in written.select("row_id").collect())
+    assert occurrences == {row["row_id"]: row["copies"] for row in rows}
 
 
 def test_neighbours_are_exact_across_many_cells_with_ties_copies_and_outliers(spark, monkeypatch):
@@ -135,7 +142,8 @@ def test_approximate_neighbours_of_cancelled_flights(spark, small_dir):
     rows = rows_of(sampling.approx_minority_neighbours(spark, small_dir))
     assert len({(row["row_id"], row["neighbour_row_id"]) for row in rows}) == len(rows) == 5 * len(vectors)
     for row in rows:
-        assert row["separation"] == pytest.approx(np.linalg.norm(vectors[row["row_id"]] - vectors[row["neighbour_row_id"]]))
+        apart = vectors[row["row_id"]] - vectors[row["neighbour_row_id"]]
+        assert row["separation"] == pytest.approx(np.linalg.norm(apart))
     assert np.mean([row["separation"] <= limits[row["row_id"]] + 1e-6 for row in rows]) >= 0.9
 
 
@@ -153,7 +161,8 @@ def test_synthetic_flights_lie_between_near_neighbours(spark, data_dir, tmp_path
         assert np.allclose(row["features"], base + row["gap"] * (neighbour - base))
     quarters = np.histogram([row["gap"] for row in rows.values()], bins=4, range=(0, 1))[0] / len(rows)
     assert all(0.17 < share < 0.33 for share in quarters)
-    counts = {(row.stage, row.flight_status): row["count"] for row in OutputFolder(spark, tmp_path).read_table("class_counts").collect()}
+    reported = OutputFolder(spark, tmp_path).read_table("class_counts").collect()
+    counts = {(row.stage, row.flight_status): row["count"] for row in reported}
     assert counts == {("before", 0): sizes[0], ("before", 1): sizes[1], ("after", 0): sizes[0], ("after", 1): sizes[0]}
 
 

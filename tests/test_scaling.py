@@ -20,7 +20,8 @@ from tests.support import assert_same_rows, plan_of, stated_rows
 def test_running_totals_match_a_plain_sum(spark, as_if_large, monkeypatch, block_bits):
     monkeypatch.setattr(ordering, "BLOCK_BITS", block_bits)
     rng = random.Random(3)
-    rows = [(rng.choice(["hot", "hot", "cold", None]), key, rng.randrange(-5, 9)) for key in rng.sample(range(999), 500)]
+    keys = rng.sample(range(999), 500)
+    rows = [(rng.choice(["hot", "hot", "cold", None]), key, rng.randrange(-5, 9)) for key in keys]
     table = small_table(spark, rows, "series string, key int, amount int")
 
     expected = set()
@@ -42,7 +43,8 @@ def test_ranking_spreads_one_group_over_many_tasks(spark, as_if_large, monkeypat
 def test_a_lookup_too_large_to_broadcast_spreads_hot_and_null_keys(spark, as_if_large):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id")).cast("int")
     facts = spark.range(30_000).withColumn("key", key)
-    joined = Lookup(spark.range(20_000).select(F.col("id").alias("key"), (-F.col("id")).alias("found")), ["key"]).attach(facts)
+    entries = spark.range(20_000).select(F.col("id").alias("key"), (-F.col("id")).alias("found"))
+    joined = Lookup(entries, ["key"]).attach(facts)
 
     assert "Broadcast" not in plan_of(joined)
     rows = joined.withColumn("task", F.spark_partition_id()).toPandas()
@@ -73,7 +75,8 @@ def test_cleaning_and_features_neither_shuffle_the_flights_nor_leave_the_jvm(spa
     for table in (cleaned, geography.airport_features(spark, small_dir)):
         plan = plan_of(table)
         assert "BroadcastHashJoin" in plan
-        assert not any(node in plan for node in ("Exchange hash", "Exchange range", "Python", "NestedLoop", "Cartesian"))
+        for node in ("Exchange hash", "Exchange range", "Python", "NestedLoop", "Cartesian"):
+            assert node not in plan
 
 
 def test_filters_and_projections_reach_the_scan(spark, small_dir):

@@ -26,10 +26,12 @@ FLIGHT_HEADER = (
 
 def test_csv_keeps_any_text_number_and_moment(spark, tmp_path):
     rng = random.Random(9)
+    # Garbled text, made up for the test from the characters that CSV handles worst.
     pieces = ['"', ",", "\\", "\n", "\r", "\t", " ", "a", "#", "\0", "﻿", "é", "NA", "null", " ", "😀"]
     texts = [None, "", *("".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(3000))]
+    moment = datetime(2020, 3, 8, 2, 30)
     rows = [
-        (text, number, rng.uniform(-1, 1) * 10.0 ** rng.randint(-300, 300), datetime(2020, 3, 8, 2, 30, 0, number), text)
+        (text, number, rng.uniform(-1, 1) * 10.0 ** rng.randint(-300, 300), moment.replace(microsecond=number), text)
         for number, text in enumerate(texts)
     ]
     table = small_table(spark, rows, "first string, id int, x double, at timestamp_ntz, last string")
@@ -54,7 +56,8 @@ def test_cleaning_replaces_half_written_output_and_nothing_else(spark, awkward_d
 
 
 def test_an_absent_flight_column_is_named(spark, awkward_dir, tmp_path):
-    OutputFolder(spark, tmp_path).write_table("flights.parquet", tables.read_table(spark, awkward_dir, "flights").drop("tail_number"))
+    incomplete = tables.read_table(spark, awkward_dir, "flights").drop("tail_number")
+    OutputFolder(spark, tmp_path).write_table("flights.parquet", incomplete)
     with pytest.raises(ValueError, match="tail_number"):
         tables.read_table(spark, tmp_path, "flights")
 
@@ -62,7 +65,8 @@ def test_an_absent_flight_column_is_named(spark, awkward_dir, tmp_path):
 def test_code_sheets_are_read_by_position_and_must_have_two_columns(spark, tmp_path):
     sheet = small_table(spark, [(1, 10397, "Port", "x")], "line_no int, Code int, `Descr.` string, extra string")
     OutputFolder(spark, tmp_path).write_tables(**{"wide.parquet": sheet, "fine.parquet": sheet.drop("extra")})
-    assert rows_of(tables.read_code_sheet(spark, tmp_path, "fine")) == [{"line_no": 1, "iata_code": "10397", "airport": "Port"}]
+    codes = rows_of(tables.read_code_sheet(spark, tmp_path, "fine"))
+    assert codes == [{"line_no": 1, "iata_code": "10397", "airport": "Port"}]
     with pytest.raises(ValueError, match="two columns"):
         tables.read_code_sheet(spark, tmp_path, "wide")
 
@@ -70,7 +74,8 @@ def test_code_sheets_are_read_by_position_and_must_have_two_columns(spark, tmp_p
 def test_ingest_parts_sound_lines_from_broken_ones_and_can_be_rerun(spark, awkward_dir, tmp_path):
     for _ in range(2):
         verdicts = by_key(ingest.flights_csv_ingest(spark, awkward_dir, tmp_path), "line_id")
-    accepted, rejected = (by_key(OutputFolder(spark, tmp_path).read_table(name), "line_id") for name in ("accepted_flights", "quarantine"))
+    output = OutputFolder(spark, tmp_path)
+    accepted, rejected = (by_key(output.read_table(name), "line_id") for name in ("accepted_flights", "quarantine"))
     assert set(accepted) == {line_id for line_id, row in verdicts.items() if row["verdict"] == "ok"}
     assert set(rejected) == set(verdicts) - set(accepted)
     assert {row["verdict"] for row in rejected.values()} == {"bad_shape", "bad_number", "missing_value", "bad_label"}
@@ -78,7 +83,8 @@ def test_ingest_parts_sound_lines_from_broken_ones_and_can_be_rerun(spark, awkwa
 
 
 def test_impossible_dates_are_reported(spark, awkward_dir, tmp_path):
-    undated = {row.row_id for row in features.date_features(spark, awkward_dir, tmp_path).collect() if not row.flight_date}
+    dated = features.date_features(spark, awkward_dir, tmp_path).collect()
+    undated = {row.row_id for row in dated if not row.flight_date}
     assert undated and set(by_key(OutputFolder(spark, tmp_path).read_table("impossible_dates"), "row_id")) == undated
 
 
@@ -96,7 +102,8 @@ def test_an_export_is_typed_and_numbered_in_source_order_across_splits(spark, tm
 
     assert len(flights) == 1000
     assert all(row.row_id == row.flight_number == row.taxi_out - 0.5 for row in flights)
-    assert {(row.flight_month, row.tail_number, row.origin_airport, row.scheduled_time) for row in flights} == {(1, None, "007", 60.0)}
+    typed = {(row.flight_month, row.tail_number, row.origin_airport, row.scheduled_time) for row in flights}
+    assert typed == {(1, None, "007", 60.0)}
     assert [row.line_no for row in sorted(lines)] == [*range(1, 302), *range(1, 702)]
     assert all((row.line_no == 1) == row.line_text.startswith("MONTH") for row in lines)
 
@@ -110,7 +117,8 @@ def test_an_export_with_a_bad_value_is_refused(spark, tmp_path):
 def test_the_command_line_runs_a_job_and_saves_its_result(spark, small_dir, tmp_path, capsys):
     cli.main(["class_balance", small_dir, "--output-dir", str(tmp_path)])
     assert "flight_share" in capsys.readouterr().out
-    assert_same_rows(OutputFolder(spark, tmp_path).read_table("results/class_balance"), stated_rows(small_dir, "class_balance"))
+    saved = OutputFolder(spark, tmp_path).read_table("results/class_balance")
+    assert_same_rows(saved, stated_rows(small_dir, "class_balance"))
 
 
 def test_the_command_line_offers_every_job_with_its_parameters():

@@ -102,6 +102,16 @@ def test_a_stream_resumes_without_losing_or_repeating_a_row(spark, awkward_dir,
     assert_same_rows(run(), stated_rows(awkward_dir, name))
 
 
+def test_a_backfill_streams_a_table_of_many_files_where_it_lies(spark, awkward_dir, tmp_path):
+    rows = awkward_tables()["flights"]
+    for part in range(4):
+        deliver(tmp_path / "flights.parquet", "flights", rows[part::4])
+    hotspots = all_jobs()["stream_hotspots"](spark, str(tmp_path), tmp_path / "output")
+    assert_same_rows(hotspots, stated_rows(awkward_dir, "stream_hotspots"))
+    assert VersionedTable(spark, tmp_path / "output" / "hotspots" / "table").version() == 2
+    assert not (tmp_path / "output" / "hotspots" / "backfill").exists()
+
+
 def test_a_stream_without_deliveries_has_an_empty_table(spark, awkward_dir, tmp_path):
     for name in ("stream_hotspots", "stream_clean_flights"):
         assert all_jobs()[name](spark, awkward_dir, inbox=str(tmp_path)).isEmpty()
