@@ -61,6 +61,8 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(parameter.name)
     elif default is None:
         command.add_argument(option)
+    elif isinstance(default, bool):
+        command.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
     elif isinstance(default, tuple):
         command.add_argument(option, nargs="+", default=default, help="default: %(default)s")
     else:

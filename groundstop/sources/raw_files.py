@@ -17,23 +17,31 @@ from groundstop.sources.schemas import CODE_SHEETS, PLAN_ID, ROW_ID, TABLES
 RENAMED_HEADINGS = {"month": "flight_month", "day": "flight_day", "state": "state_code"}
 # The column that records a row's place in the export, for tables whose exports have no id.
 POSITION_COLUMNS = {"flights": ROW_ID, "planned_flights": PLAN_ID, **dict.fromkeys(CODE_SHEETS, "line_no")}
+LOOKUP_TABLES = ("airlines", "airports", *CODE_SHEETS)
 
 _SPLIT = ["_file", "_split_start"]
 
 
-def import_table(spark: SparkSession, table: str, source: str, data_dir: str) -> DataFrame:
-    """Store CSV files as one of the input tables, replacing an earlier import, and return it."""
-    rows = read_lines(spark, source) if table == "flight_csv_lines" else read_export(spark, source, table)
+def import_table(spark: SparkSession, table: str, source: str, data_dir: str, multi_line: bool = False) -> DataFrame:
+    """Store CSV files as one of the input tables, replacing an earlier import, and return it.
+
+    ``multi_line`` allows line breaks within quoted fields, at the price that each file is read by one task.
+    The lookup tables are small, so they always allow them.
+    """
+    if table == "flight_csv_lines":
+        rows = read_lines(spark, source)
+    else:
+        rows = read_export(spark, source, table, multi_line or table in LOOKUP_TABLES)
     return OutputFolder(spark, data_dir).write_table(f"{table}.parquet", rows)
 
 
-def read_export(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read CSV files with a header and one record per line as the named table.
+def read_export(spark: SparkSession, path: str, table: str, multi_line: bool = False) -> DataFrame:
+    """Read CSV files with a header as the named table.
 
     Declared columns get their types, and a value that does not fit is an error. Codes stay text. The
     types of further columns are inferred. Rows are numbered in source order if the export has no ids.
     """
-    reader = spark.read.options(header=True, escape='"', mode="FAILFAST", enforceSchema=False)
+    reader = spark.read.options(header=True, escape='"', mode="FAILFAST", enforceSchema=False, multiLine=multi_line)
     texts = reader.csv(str(path))
     names = {heading: RENAMED_HEADINGS.get(heading.lower(), heading.lower()) for heading in texts.columns}
     declared = dict.fromkeys(names.values(), "string") if table in CODE_SHEETS else TABLES.get(table, {})
