@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from groundstop.catalog import Job, all_jobs
 from groundstop.plans.preparation import encode_csv, featurize_csv
+from groundstop.runtime import releasing_staged
 from groundstop.session import build_session
 from groundstop.sources.outputs import OutputFolder
 from groundstop.sources.raw_files import import_table
@@ -18,25 +19,36 @@ FILE_COMMANDS = (import_table, featurize_csv, encode_csv)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one of the flight jobs."""
+    run(build_parser(), argv)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The commands for flights."""
+    return parser_for((*FILE_COMMANDS, *all_jobs().values()), "groundstop", "Analyse and predict flight cancellations.")
+
+
+def run(parser: argparse.ArgumentParser, argv: Sequence[str] | None = None) -> None:
     """Run one job. Its result is shown, and saved under the job's name if there is an output folder."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(parser.parse_args(argv))
     function = arguments["function"]
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("groundstop").setLevel(logging.INFO)
 
     spark = build_session(arguments["master"])
-    result = function(spark, **{parameter.name: arguments[parameter.name] for parameter in _parameters(function)})
-    if arguments["output_dir"]:
-        results = OutputFolder(spark, arguments["output_dir"]).subfolder("results")
-        result = results.write_table(function.__name__, result)
-    result.show(arguments["show"], truncate=40)
+    with releasing_staged(spark):
+        result = function(spark, **{parameter.name: arguments[parameter.name] for parameter in _parameters(function)})
+        if arguments["output_dir"]:
+            results = OutputFolder(spark, arguments["output_dir"]).subfolder("results")
+            result = results.write_table(function.__name__, result)
+        result.show(arguments["show"], truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def parser_for(jobs: Sequence[Job], program: str, purpose: str) -> argparse.ArgumentParser:
     """One command per job, whose options are the job's parameters."""
-    parser = argparse.ArgumentParser(prog="groundstop", description="Analyse and predict flight cancellations.")
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for function in (*FILE_COMMANDS, *all_jobs().values()):
+    for function in jobs:
         description = inspect.getdoc(function)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(function.__name__, help=summary, description=description)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -20,36 +21,44 @@ from groundstop.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_shared_folder_lock = threading.Lock()
+_scratch_lock = threading.Lock()
+# The folders that this process has staged tables in. Nothing else is ever removed.
+_staged_paths: set[str] = set()
+_path_of_staged: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder below ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a session that runs on a single machine may fall back to a temporary folder.
-    """
-    context = spark.sparkContext
-    with _shared_folder_lock:
-        named = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        current = context.getCheckpointDir()
-        if named:
-            if not (current and current.startswith(files.qualified(spark, named))):
-                context.setCheckpointDir(named)
-        elif not current:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="groundstop-"))
+    """The folder that every executor can reach: ``spark.checkpoint.dir``, or else one in the warehouse."""
+    if named := spark.conf.get(SHARED_FOLDER_SETTING, None):
+        return files.qualified(spark, named)
+    warehouse = files.qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if warehouse.startswith("file:") and spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return files.join(warehouse, "groundstop")
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """This application's folder for checkpoints and staged tables, below ``scratch`` in the shared folder."""
+    context, parent = spark.sparkContext, files.join(shared_folder(spark), "scratch")
+    with _scratch_lock:
+        if not (context.getCheckpointDir() or "").startswith(parent):
+            context.setCheckpointDir(parent)
         return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return files.join(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    """An unused path in the scratch folder."""
+    return files.join(scratch_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def default_output_path(spark: SparkSession) -> str:
+    """An unused path below ``outputs`` in the shared folder, out of reach of a retention rule for ``scratch``."""
+    return files.join(shared_folder(spark), "outputs", uuid.uuid4().hex)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a table once and cut its lineage. The copy survives the loss of any executor."""
-    shared_folder(df.sparkSession)
+    scratch_folder(df.sparkSession)
     stored = df.checkpoint()
     # Adaptive execution leaves a small result in one partition, but the planner forgets that at a checkpoint.
     # Restating it moves no row, and spares every later aggregate or window over the table a shuffle.
@@ -59,8 +68,36 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def stage(df: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: for wide tables whose readers each need few columns."""
     path = scratch_path(df.sparkSession, "stage")
+    _staged_paths.add(path)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _path_of_staged[stored] = path
+    return stored
+
+
+def release(*staged: DataFrame) -> None:
+    """Remove the files of tables that :func:`stage` returned. Nothing may read them afterwards."""
+    for table in staged:
+        if table not in _path_of_staged:
+            raise ValueError("Only a table that stage() returned can be released, and only once")
+        _remove_staged(table.sparkSession, _path_of_staged.pop(table))
+
+
+@contextmanager
+def releasing_staged(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, every table that any thread has staged since its start."""
+    earlier = set(_staged_paths)
+    try:
+        yield
+    finally:
+        for path in _staged_paths - earlier:
+            _remove_staged(spark, path)
+
+
+def _remove_staged(spark: SparkSession, path: str) -> None:
+    _staged_paths.discard(path)
+    file_system, location = files.locate(spark, path)
+    file_system.delete(location, True)
 
 
 def partition_count(stored: DataFrame) -> int:

@@ -16,13 +16,13 @@ def join(folder: str, *names: str) -> str:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, or none if it does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -30,7 +30,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one small JSON document."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -40,8 +40,8 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def publish_json(spark: SparkSession, folder: str, name: str, document: Any) -> None:
     """Create a JSON file that readers see whole or not at all. An existing file is never replaced."""
-    file_system, target = _locate(spark, join(folder, name))
-    _, draft = _locate(spark, join(folder, f"_draft-{uuid.uuid4().hex}"))
+    file_system, target = locate(spark, join(folder, name))
+    _, draft = locate(spark, join(folder, f"_draft-{uuid.uuid4().hex}"))
     stream = file_system.create(draft, False)
     try:
         stream.write(json.dumps(document).encode())
@@ -51,6 +51,7 @@ def publish_json(spark: SparkSession, folder: str, name: str, document: Any) ->
         raise FileExistsError(f"{join(folder, name)} has already been published")
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as Hadoop takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

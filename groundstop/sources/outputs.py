@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from groundstop.runtime import concurrently, scratch_path
+from groundstop.runtime import concurrently, default_output_path
 from groundstop.sources import files
 from groundstop.sources.csv_files import write_csv
 
@@ -23,7 +23,7 @@ class OutputFolder:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self.path = str(path) if path else scratch_path(spark, "output")
+        self.path = str(path) if path else default_output_path(spark)
 
     def path_of(self, name: str) -> str:
         """Where the output of this name lies."""
