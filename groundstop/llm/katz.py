@@ -63,10 +63,14 @@ class Unigrams(NamedTuple):
 
 
 class Level(NamedTuple):
-    """One order above single words: its table ``shard, occurrences, grams, contexts`` and how to read it."""
+    """One order above single words: its table ``shard, occurrences, grams, contexts`` and how to read it.
+
+    A spread context may be asked for in a shard that holds none of its words, so its weight is kept here as well.
+    """
 
     router: Router
     discounts: Discounts
+    spread_weights: np.ndarray
     table: DataFrame
 
 
@@ -100,7 +104,8 @@ class KatzModel:
         levels = []
         while True:
             estimator = _estimator(counted, router, order, levels[-1].discounts if levels else unigrams)
-            levels.append(Level(router, estimator.discounts, _table(counted, estimator)))
+            _, spread_weights = normalise(*estimator.spread_sums)
+            levels.append(Level(router, estimator.discounts, spread_weights, _table(counted, estimator)))
             if router.order == order:
                 release(counted)
                 return cls(vocabulary, unigrams, tuple(levels), shard_tokens)
@@ -293,10 +298,10 @@ def _answered(waiting: DataFrame, level: Level, below: Router | Unigrams, shard_
 
     A shard with a very frequent n-gram gets far more tokens than others, so it is copied into lanes that share them.
     """
-    order, discounts = level.router.order, level.discounts
+    router, discounts, spread_weights, _ = level
 
     def answer(shard_no: int, lane: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-        table = Table.empty(order, discounts)
+        table = Table.empty(router.order, discounts)
         for contexts, members in groupby(rows, lambda row: row[1]):
             if contexts is not None:
                 table = Table(parcels.unpack([next(members)[0]]), parcels.unpack([contexts]), discounts)
@@ -304,11 +309,14 @@ def _answered(waiting: DataFrame, level: Level, below: Router | Unigrams, shard_
             for batch in _in_batches((parcel for parcel, _ in members), max(shard_tokens // 2, 1)):
                 *grams, doc_no, times = parcels.unpack(batch)
                 seen, factors = table.look_up(grams)
+                unseen = np.flatnonzero(~seen)
+                grams = [values[unseen] for values in grams]
+                is_spread, places = find(router.spread_contexts, mixed(grams[1:]).view(np.int64))
+                factors[unseen[is_spread]] = spread_weights[places]
                 if isinstance(below, Unigrams):
-                    factors[~seen] *= below.probability(grams[0][~seen])
+                    factors[unseen] *= below.probability(grams[0])
                 else:
-                    shorter = [values[~seen] for values in (*grams[:-1], doc_no)]
-                    yield from ((True, *row) for row in below.deal(shorter, times[~seen]))
+                    yield from ((True, *row) for row in below.deal([*grams[:-1], doc_no[unseen]], times[unseen]))
                 first, sums = parcels.tally([doc_no], times * np.log10(factors))
                 ranges = doc_no[first] >> _DOCUMENTS_PER_SUM_BITS
                 yield from ((False, *row) for row in parcels.deal(ranges, [doc_no[first], sums]))
