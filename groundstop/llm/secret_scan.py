@@ -61,12 +61,12 @@ BASE_RULES = (
 # Credentials that are known by their published formats.
 FORMAT_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}KEY-----(?<=PRIVATE KEY-----)[A-Za-z0-9+/=\r\n]*(?:-+END [A-Z ]+-+)?"),
-    Rule("repository_token", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
-    Rule("chat_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("payment_key", r"\b[sr]k_live_[A-Za-z0-9]{16,}"),
-    Rule("cloud_api_key", r"\bAIza[A-Za-z0-9_-]{35}"),
+    Rule("repository_token", r"(?<!\w)gh[pousr]_[A-Za-z0-9]{36,}"),
+    Rule("chat_token", r"(?<!\w)xox[abprs]-[A-Za-z0-9-]{10,}"),
+    Rule("payment_key", r"(?<!\w)[sr]k_live_[A-Za-z0-9]{16,}"),
+    Rule("cloud_api_key", r"(?<!\w)AIza[A-Za-z0-9_-]{35}"),
     Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("bearer", r"\bBearer [A-Za-z0-9._~+/=-]{24,}"),
+    Rule("bearer", r"(?<!\w)Bearer [A-Za-z0-9._~+/=-]{24,}"),
     Rule("url_login", r"://[^\s/:@]{1,64}:[^\s/@]{3,128}@"),
 )
 RULES = (*BASE_RULES, *FORMAT_RULES)
