@@ -19,8 +19,7 @@ _BUFFER_BYTES = 1 << 20
 def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """``path, size`` of the files in a folder whose names match. No content is read."""
     listed = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(str(folder))
-    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    return listed.select(path.alias("path"), F.col("length").alias("size"))
+    return listed.select("path", F.col("length").alias("size"))
 
 
 def open_file(path: str) -> pa.NativeFile:
