@@ -17,16 +17,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from groundstop.llm import batches
+from groundstop.llm.steps import stage_step
 from groundstop.llm.tokenizing import Encoder, read_tokenizer
 from groundstop.operators.lookup import Lookup
 from groundstop.operators.ordering import rank_rows
-from groundstop.runtime import collect_at_most, small_table, stage
+from groundstop.runtime import collect_at_most, small_table
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 
 _ID_TYPE = np.dtype("<u4")
-_TEXT_BYTES_AT_ONCE = 3 << 20
+_TEXT_BYTES_AT_ONCE = 4 << 20
 
 
 class Placement(NamedTuple):
@@ -119,7 +120,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     result does not depend on partitioning. Other columns are carried along but not sorted. No rows give no rows.
     """
     whole = F.struct(*(pieces[f"`{name}`"] for name in pieces.drop("sequence_id", "offset").columns)).alias("whole")
-    stored = stage(pieces.select(F.monotonically_increasing_id().alias("row"), "doc_id", "piece", "length", whole))
+    stored = stage_step(pieces.select(F.monotonically_increasing_id().alias("row"), "doc_id", "piece", "length", whole))
     counts = dict(collect_at_most(stored.groupBy("length").count(), capacity, "lengths of pieces"))
     if not all(length is not None and 0 < length <= capacity for length in counts):
         raise ValueError(f"Pieces must have from 1 to {capacity} tokens")

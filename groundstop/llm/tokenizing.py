@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +16,17 @@ from groundstop.llm.batches import joined, offsets_of, pieces
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_REMEMBERED_WORDS = 500_000
+_MARKS = ".,;:!?"
+_OTHER, _SPACE, _LINE_FEED, _VISIBLE, _LETTER, _MARK = range(6)
+_KIND_OF = {
+    **dict.fromkeys(string.digits + string.punctuation, _VISIBLE),
+    **dict.fromkeys(string.ascii_letters, _LETTER),
+    **dict.fromkeys(_MARKS, _MARK),
+    " ": _SPACE,
+    "\n": _LINE_FEED,
+}
+_KINDS = bytes(_KIND_OF.get(chr(byte), _OTHER) for byte in range(256))
+_REMEMBERED_WORDS = 600_000
 _WORDS_PER_SEQUENCE = 256
 _WORDS_PER_CALL = 64 * _WORDS_PER_SEQUENCE
 
@@ -31,12 +42,14 @@ def read_tokenizer(path: str | None = None) -> str:
 class Encoder:
     """Encodes texts as the tokenizer does without added special tokens.
 
-    Byte-level BPE never merges across a space that has a visible character beside it. Texts are cut there, and the
-    ids of the parts are remembered. Any other kind of tokenizer is given whole texts. With ``literal_specials``, the
-    spelling of a special token inside a text is ordinary text.
+    Byte-level BPE never merges across words. Texts are cut between them, and the ids of the parts are remembered. Any
+    other kind of tokenizer is given whole texts. With ``literal_specials``, the spelling of a special token inside a
+    text is ordinary text.
     """
 
     def __init__(self, definition: str, literal_specials: bool = False):
+        # A task has one core, so a pool of threads would only take memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -57,12 +70,7 @@ class Encoder:
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = joined(texts, b"")
-        octets = np.frombuffer(data, np.uint8)
-        visible = (octets > 32) & (octets < 127)
-        is_cut = np.zeros(len(octets) + 1, bool)
-        is_cut[1:-2] = (octets[1:-1] == 32) & (visible[:-2] | visible[2:])
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _safe_cuts(data, bounds)
 
         # Remembered words come first, so they keep their numbers and the new ones follow.
         remembered = len(self.words)
@@ -88,6 +96,19 @@ class Encoder:
         return pa.LargeListArray.from_arrays(ends, ids)
 
 
+def _safe_cuts(data: bytes, bounds: np.ndarray) -> np.ndarray:
+    """The bounds of the texts, and places where byte-level splitting is sure to cut whatever surrounds them."""
+    kind = np.frombuffer(data.translate(_KINDS), np.uint8)
+    visible, is_cut = kind >= _VISIBLE, np.zeros(len(data) + 1, bool)
+    before, here, after = slice(None, -2), slice(1, -1), slice(2, None)
+    is_break = (kind[here] == _LINE_FEED) & visible[before]
+    is_cut[1:-2] = is_break | (kind[here] == _SPACE) & (visible[before] | visible[after])
+    is_cut[1:-2] |= (kind[here] == _MARK) & (kind[before] == _LETTER)
+    is_cut[2:-1] |= is_break & visible[after]
+    is_cut[bounds] = True
+    return np.flatnonzero(is_cut)
+
+
 def _bytes_per_token(definition: dict) -> np.ndarray | None:
     """How many bytes each id stands for, or ``None`` unless the tokenizer is plain byte-level BPE."""
     model, splitter, added = definition["model"], definition["pre_tokenizer"] or {}, definition["added_tokens"]
@@ -96,7 +117,8 @@ def _bytes_per_token(definition: dict) -> np.ndarray | None:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        and not any(token["lstrip"] or token["rstrip"] for token in added)
+        and not any(char in token["content"] for token in added for char in _MARKS + " \n")
         and sum(len(token) == 1 for token in model["vocab"]) == 256
     )
     if not is_plain:
