@@ -6,8 +6,11 @@ in which a row stands for one scored case or for several with the same score.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ DECISION_THRESHOLD = 0.5
 CALIBRATION_BINS = 10
 CONFUSION_CELLS = ("tn", "fp", "fn", "tp")
 RANKING_METRICS = ("roc_auc", "average_precision")
+# Up to so many scores of positive rows are sent to every task. Beyond that, all scores are sorted instead.
+MOST_SCORES_TO_SHARE = 2_000_000
 
 # Estimates use bins of equal width in log odds: about 20,000 per group, finest near 0 and 1.
 _BINS_PER_LOGIT = 512
@@ -131,6 +136,21 @@ def evaluate(outcomes: DataFrame, groups: Sequence[str], threshold: float = DECI
     return _by_falling_score(outcomes, groups).groupBy(*groups).agg(*outcome_totals(threshold), *_ranking_metrics())
 
 
+def ranking_of_each(scored: DataFrame, count: int) -> list[tuple[float | None, float | None]]:
+    """Both exact ranking metrics for each of ``count`` ways of scoring rows with a ``label`` and an array ``scores``."""
+    if not count:
+        return []
+    limit = MOST_SCORES_TO_SHARE // count
+    positives = scored.where("label = 1").select("scores").limit(limit + 1).toArrow()
+    if len(positives) <= limit:
+        outcomes = _between_positives(scored, pc.list_flatten(positives["scores"]).to_numpy().reshape(-1, count).T)
+    else:
+        classes = F.col("label").alias("positives"), (1 - F.col("label")).alias("negatives")
+        outcomes = scored.select(F.posexplode("scores").alias("index", "score"), *classes)
+    measured = {row[0]: row[1:] for row in evaluate(outcomes, ["index"]).select("index", *RANKING_METRICS).collect()}
+    return [measured.get(index, (None, None)) for index in range(count)]
+
+
 def estimate_ranking(
     outcomes: DataFrame, groups: Sequence[str], roc_auc_error: float = 0.002, precision_error: float = 0.01
 ) -> DataFrame:
@@ -150,6 +170,27 @@ def estimate_ranking(
     return accepted.unionByName(exact.select(*columns))
 
 
+def _between_positives(scored: DataFrame, positive_scores: np.ndarray) -> DataFrame:
+    """Outcomes that rank the classes as the rows do, but in which the negatives between two positives are pooled.
+
+    Neither metric depends on the order among those, and with a rare class this leaves little to sort.
+    """
+    edges = [np.unique(scores) for scores in positive_scores]
+
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = [np.zeros((2, 2 * len(each) + 1), np.int64) for each in edges]
+        for batch in batches:
+            labels, matrix = batch["label"].to_numpy(), batch["scores"].flatten().to_numpy().reshape(-1, len(edges))
+            for counted, each, scores in zip(counts, edges, matrix.T):
+                np.add.at(counted, (labels, each.searchsorted(scores) + each.searchsorted(scores, "right")), 1)
+        for index, counted in enumerate(counts):
+            places = np.flatnonzero(counted.any(axis=0))
+            yield pa.record_batch([np.full(len(places), index), places, *counted[:, places]], names)
+
+    names = ["index", "score", "negatives", "positives"]
+    return scored.select("label", "scores").mapInArrow(pool, ", ".join(f"{name} bigint" for name in names))
+
+
 def _by_falling_score(outcomes: DataFrame, groups: Sequence[str], **more_amounts: Column) -> DataFrame:
     amounts = {"positives": F.sum("positives"), "negatives": F.sum("negatives"), **more_amounts}
     tallies = outcomes.groupBy(*groups, "score").agg(*(value.alias(name) for name, value in amounts.items()))
