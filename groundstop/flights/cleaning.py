@@ -14,7 +14,7 @@ from groundstop.functions.text import normalize_name
 from groundstop.operators.lookup import Lookup
 from groundstop.operators.ordering import last_per_key
 from groundstop.runtime import concurrently
-from groundstop.sources.schemas import CODE_SHEETS, TABLES
+from groundstop.sources.schemas import CODE_SHEETS, TABLES, YEAR
 from groundstop.sources.tables import read_code_sheet, read_table
 
 
@@ -87,7 +87,8 @@ class FlightCleaner:
         return flights.withColumns({end.code_copy: F.col(end.code) for end in ENDS})
 
     def clean(self, flights: DataFrame, also_keep: Sequence[str] = ()) -> DataFrame:
-        """One cleaned row per flight, with NaN as null."""
+        """One cleaned row per flight, with NaN as null. If the flights have a year, it follows the usual columns."""
+        also_keep = [YEAR, *also_keep] if YEAR in flights.columns else also_keep
         kept = [*TABLES["flights"], *also_keep]
         require_columns(flights, kept, "The flights table")
         located = self.locate(nan_to_null(flights.select(*kept)))

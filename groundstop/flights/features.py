@@ -15,6 +15,7 @@ from groundstop.flights.layout import (
     CATEGORICAL_FEATURES,
     DESTINATION,
     ENDS,
+    FEATURED,
     NUMERIC_FEATURES,
     ORIGIN,
     ROUTE_COORDINATES,
@@ -23,6 +24,7 @@ from groundstop.flights.layout import (
 from groundstop.flights.policies import CONSTANT_FILLS, PRE_DEPARTURE_POLICY
 from groundstop.functions import dates
 from groundstop.functions.columns import with_default
+from groundstop.functions.draws import DEFAULT_SEED
 from groundstop.functions.geodesy import geodesic_km
 from groundstop.operators.clustering import ClusterModel
 from groundstop.operators.encoding import OneHotEncoder, level_frequencies
@@ -31,22 +33,22 @@ from groundstop.operators.imputation import Imputer, Rule
 from groundstop.operators.lookup import Lookup
 from groundstop.runtime import checkpoint, concurrently, spread
 from groundstop.sources.outputs import OutputFolder
-from groundstop.sources.schemas import LABEL
+from groundstop.sources.schemas import LABEL, YEAR
 
-# Flight records carry no year. A leap year makes every month and day that can occur a valid date.
+# For records without a year. A leap year makes every month and day that can occur a valid date.
 DEFAULT_YEAR = 2020
 CLUSTERS = 100
 
 
 def flight_date(flights: DataFrame) -> Column:
     """The day of departure, in ``flight_year`` if the table has one. An impossible date is null."""
-    year = F.col("flight_year") if "flight_year" in flights.columns else F.lit(DEFAULT_YEAR)
+    year = F.col(YEAR) if YEAR in flights.columns else F.lit(DEFAULT_YEAR)
     return dates.date_from_parts(year, F.col("flight_month"), F.col("flight_day"))
 
 
 def with_calendar(flights: DataFrame) -> DataFrame:
     """Add the year if it is absent, and the date, weekday, season and weekend flag."""
-    dated = with_default(flights, "flight_year", DEFAULT_YEAR).withColumn("flight_date", flight_date(flights))
+    dated = with_default(flights, YEAR, DEFAULT_YEAR).withColumn("flight_date", flight_date(flights))
     return dated.withColumns(
         {
             "day_of_week": dates.day_of_week(F.col("flight_date")),
@@ -97,7 +99,7 @@ def fit_categories(history: FlightHistory) -> tuple[TrafficTiers, OneHotEncoder]
     of_routes = level_frequencies(with_importance(CONSTANT_FILLS.fill(history.routes), tiers), ROUTE_TIERS, "flights")
     own_features = [name for name in CATEGORICAL_FEATURES if name not in ROUTE_TIERS]
     of_flights = level_frequencies(with_calendar(history.flights), own_features)
-    return tiers, OneHotEncoder.from_frequencies(of_routes.unionByName(of_flights), CATEGORICAL_FEATURES)
+    return tiers, OneHotEncoder.from_frequencies(of_routes.unionByName(of_flights), CATEGORICAL_FEATURES, FEATURED)
 
 
 @dataclass(frozen=True)
@@ -112,13 +114,19 @@ class FeatureModel:
 
     @classmethod
     def fit(
-        cls, history: FlightHistory, policy: Sequence[Rule] = PRE_DEPARTURE_POLICY, clusters: ClusterModel | None = None
+        cls,
+        history: FlightHistory,
+        policy: Sequence[Rule] = PRE_DEPARTURE_POLICY,
+        clusters: ClusterModel | int = CLUSTERS,
+        seed: int = DEFAULT_SEED,
     ) -> FeatureModel:
-        """Learn from past flights. Saved ``clusters`` are used as they are, to keep their ids."""
+        """Learn from past flights. ``clusters`` is how many to fit, or saved ones to use as they are."""
 
         def fills_and_clusters() -> tuple[Imputer, ClusterModel]:
             fitted = history.fit_imputer(policy)
-            return fitted, clusters or ClusterModel.fit(airport_positions(fitted.fill(history.routes)), CLUSTERS)
+            if isinstance(clusters, ClusterModel):
+                return fitted, clusters
+            return fitted, ClusterModel.fit(airport_positions(fitted.fill(history.routes)), clusters, seed)
 
         (imputer, centers), (tiers, encoder), rates = concurrently(
             history.flights.sparkSession,
@@ -131,6 +139,7 @@ class FeatureModel:
     @classmethod
     def load(cls, folder: OutputFolder) -> FeatureModel:
         """Read what :meth:`save` wrote."""
+        folder = folder.published()
         parts = concurrently(
             folder.spark,
             lambda: Imputer.from_report(folder.read_table("fills")),
@@ -142,6 +151,11 @@ class FeatureModel:
         return cls(*parts)
 
     def save(self, folder: OutputFolder) -> None:
+        """Publish the state as the folder's new version. Until it is whole, the earlier one stays in force."""
+        with folder.publishing() as version:
+            self.write_tables(version)
+
+    def write_tables(self, folder: OutputFolder) -> None:
         """Write the state as five Parquet tables, which double as reports of what was learned."""
         folder.write_tables(
             fills=self.imputer.report(folder.spark),

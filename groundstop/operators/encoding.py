@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from groundstop.functions.columns import column
 from groundstop.operators.frequencies import value_frequencies
 from groundstop.runtime import collect_at_most, small_table
+from groundstop.sources.exact_names import distinct_names, named
 
 # Every level becomes a column, so a feature with more levels needs another encoding.
 MOST_LEVELS = 10_000
 
-LEVELS_SCHEMA = "feature string, level_text string, row_count bigint, indicator_name string, indicator_no int"
+LEVELS_SCHEMA = (
+    "feature string, level_text string, row_count bigint, indicator_name string, indicator_no int, column_name string"
+)
 
 
 def level_frequencies(df: DataFrame, features: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -25,13 +28,17 @@ def level_frequencies(df: DataFrame, features: Sequence[str], weight: str | None
 
 
 class Level(NamedTuple):
-    """One value of a feature. A feature's first level has no indicator: all zeros stand for it."""
+    """One value of a feature. A feature's first level has no indicator: all zeros stand for it.
+
+    ``column_name`` heads the indicator in files. It is the indicator's name, unless another column has exactly that.
+    """
 
     feature: str
     level_text: str
     row_count: int
     indicator_name: str | None = None
     indicator_no: int | None = None
+    column_name: str | None = None
 
     def applies(self) -> Column:
         """Whether a row has this level."""
@@ -48,24 +55,32 @@ class OneHotEncoder:
     @classmethod
     def fit(cls, df: DataFrame, features: Sequence[str]) -> OneHotEncoder:
         """Take each feature's distinct values as text, in code point order."""
-        return cls.from_frequencies(level_frequencies(df, features), features)
+        return cls.from_frequencies(level_frequencies(df, features), features, df.columns)
 
     @classmethod
-    def from_frequencies(cls, frequencies: DataFrame, features: Sequence[str]) -> OneHotEncoder:
-        """Like :meth:`fit`, given the :func:`level_frequencies` of the features."""
+    def from_frequencies(
+        cls, frequencies: DataFrame, features: Sequence[str], other_columns: Collection[str] = ()
+    ) -> OneHotEncoder:
+        """Like :meth:`fit`, given the :func:`level_frequencies` of the features and the names that are taken."""
         seen = collect_at_most(frequencies, MOST_LEVELS, "levels to one-hot encode")
-        levels, indicator_no = [], 0
+        levels, indicator_no, taken = [], 0, set(other_columns)
         for row in sorted(seen, key=lambda row: (features.index(row.column_name), row.text)):
             level = Level(row.column_name, row.text, row.frequency)
             if levels and levels[-1].feature == level.feature:
                 indicator_no += 1
-                level = level._replace(indicator_name=f"{level.feature}_{row.text}", indicator_no=indicator_no)
+                name = heading = f"{level.feature}_{row.text}"
+                while heading in taken:
+                    heading += "_"
+                taken.add(heading)
+                level = level._replace(indicator_name=name, indicator_no=indicator_no, column_name=heading)
             levels.append(level)
         return cls(tuple(features), tuple(levels))
 
     @classmethod
     def from_table(cls, table: DataFrame, features: Sequence[str]) -> OneHotEncoder:
         """Restore an encoder from its stored :meth:`to_table`."""
+        if "column_name" not in table.columns:
+            table = table.withColumn("column_name", F.col("indicator_name"))
         rows = collect_at_most(table.select(*Level._fields), MOST_LEVELS, "levels to one-hot encode")
         return cls(tuple(features), tuple(Level(*row) for row in rows))
 
@@ -79,20 +94,10 @@ class OneHotEncoder:
         return sorted((level for level in self.levels if level.indicator_no), key=lambda level: level.indicator_no)
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Replace the features with their indicator columns.
-
-        Spark ignores case in column names but levels do not, so an indicator whose name is already
-        taken gets underscores appended until it is free.
-        """
-        kept = [name for name in df.columns if name not in self.features]
-        taken = {name.lower() for name in kept}
-        encoded = []
-        for level in self.indicators:
-            name = level.indicator_name
-            while name.lower() in taken:
-                name += "_"
-            taken.add(name.lower())
-            encoded.append(level.applies().cast("int").alias(name))
+        """Replace the features with their indicator columns. Those that differ only in case get working names."""
+        kept, indicators = [name for name in df.columns if name not in self.features], self.indicators
+        names = distinct_names([*kept, *(level.column_name for level in indicators)])[len(kept) :]
+        encoded = (named(level.applies().cast("int"), name, level.column_name) for level, name in zip(indicators, names))
         return df.select(*map(column, kept), *encoded)
 
     def indicator_values(self) -> Column:

@@ -74,7 +74,7 @@ def one_hot_levels(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Fit and save the ``levels`` of the categorical features, so that every table is encoded alike."""
     _, encoder = fit_categories(flight_history(spark, data_dir))
     levels = OutputFolder(spark, output_dir).write_table("levels", encoder.to_table(spark))
-    return levels.withColumnRenamed("row_count", "flight_count")
+    return levels.withColumnRenamed("row_count", "flight_count").drop("column_name")
 
 
 @job

@@ -10,6 +10,8 @@ import uuid
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
+from groundstop.sources.exact_names import distinct_names, read_with_working_names
+
 # A field may hold line breaks, so one task has to read a whole file. This keeps that task short.
 ROWS_PER_FILE = 1_000_000
 
@@ -33,12 +35,17 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what :func:`write_csv` wrote. A header or value that does not fit the schema is an error."""
-    return _reader(spark).schema(schema).options(mode="FAILFAST", enforceSchema=False).csv(path)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def read(session: SparkSession) -> DataFrame:
+        return _reader(session).schema(struct).options(mode="FAILFAST", enforceSchema=False).csv(path)
+
+    return read(spark) if distinct_names(struct.names) == struct.names else read_with_working_names(spark, read)
 
 
 def read_csv_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of CSV files whose columns depend on the data."""
-    return _reader(spark).csv(path).columns
+    """The exact column names of CSV files whose columns depend on the data."""
+    return list(_reader(spark).option("header", False).csv(path).first())
 
 
 def _reader(spark: SparkSession) -> DataFrameReader:

@@ -51,6 +51,17 @@ def publish_json(spark: SparkSession, folder: str, name: str, document: Any) ->
         raise FileExistsError(f"{join(folder, name)} has already been published")
 
 
+def numbered_name(number: int) -> str:
+    """The name of one JSON file in a series."""
+    return f"{number:010d}.json"
+
+
+def latest_number(spark: SparkSession, folder: str) -> int | None:
+    """The highest number in a folder with a series of JSON files, or ``None`` if it has none."""
+    names = list_names(spark, folder)
+    return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=None)
+
+
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system for a path, and the path as Hadoop takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import logging
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from groundstop.runtime import concurrently, default_output_path
-from groundstop.sources import files
+from groundstop.sources import exact_names, files
 from groundstop.sources.csv_files import write_csv
 
 logger = logging.getLogger(__name__)
 
+_PUBLISHED = "published"
+
 
 class OutputFolder:
     """Named outputs below one folder, or below a new one in the shared folder if none is given.
@@ -35,9 +41,16 @@ class OutputFolder:
 
     def write_table(self, name: str, df: DataFrame) -> DataFrame:
         """Write a Parquet table and return the stored rows."""
-        df.write.mode("overwrite").parquet(self.path_of(name))
+        written = exact_names.for_writing(df)
+        written.write.mode("overwrite").parquet(self.path_of(name))
+        logger.info("Wrote %s", self.path_of(name))
+        return self.spark.read.schema(df.schema).parquet(self.path_of(name)) if written is df else self.read_table(name)
+
+    def write_parts(self, name: str, df: DataFrame, by: str) -> None:
+        """Write a Parquet table in one pass, with a folder for each value of a column."""
+        writer = exact_names.for_writing(df).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(by).parquet(self.path_of(name))
         logger.info("Wrote %s", self.path_of(name))
-        return self.spark.read.schema(df.schema).parquet(self.path_of(name))
 
     def write_tables(self, **tables: DataFrame) -> list[DataFrame]:
         """Write several independent Parquet tables at once."""
@@ -45,10 +58,34 @@ class OutputFolder:
 
     def write_csv(self, name: str, df: DataFrame) -> str:
         """Write a table as CSV files and return their folder."""
-        write_csv(df, self.path_of(name), mode="overwrite")
+        write_csv(exact_names.for_writing(df), self.path_of(name), mode="overwrite")
         logger.info("Wrote %s", self.path_of(name))
         return self.path_of(name)
 
+    def has(self, name: str) -> bool:
+        """Whether there is an output of this name."""
+        return name in files.list_names(self.spark, self.path)
+
     def read_table(self, name: str) -> DataFrame:
         """Read a Parquet table written earlier."""
-        return self.spark.read.parquet(self.path_of(name))
+        try:
+            return self.spark.read.parquet(self.path_of(name))
+        except AnalysisException as error:
+            if error.getCondition() != "COLUMN_ALREADY_EXISTS":
+                raise
+            return exact_names.read_with_working_names(self.spark, lambda spark: spark.read.parquet(self.path_of(name)))
+
+    @contextmanager
+    def publishing(self) -> Iterator[OutputFolder]:
+        """A new version of outputs that only make sense together. It takes effect at the end of the block, or never."""
+        version, notes = f"versions/{uuid.uuid4().hex}", self.path_of(_PUBLISHED)
+        yield self.subfolder(version)
+        latest = files.latest_number(self.spark, notes)
+        files.publish_json(self.spark, notes, files.numbered_name(0 if latest is None else latest + 1), version)
+
+    def published(self) -> OutputFolder:
+        """The latest whole version. A folder without versions, such as a version itself, stands for itself."""
+        notes = self.path_of(_PUBLISHED)
+        if (latest := files.latest_number(self.spark, notes)) is None:
+            return self
+        return self.subfolder(files.read_json(self.spark, files.join(notes, files.numbered_name(latest))))

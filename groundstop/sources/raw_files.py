@@ -11,10 +11,10 @@ from groundstop.operators.lookup import Lookup
 from groundstop.operators.ordering import running_totals
 from groundstop.runtime import stage
 from groundstop.sources.outputs import OutputFolder
-from groundstop.sources.schemas import CODE_SHEETS, PLAN_ID, ROW_ID, TABLES
+from groundstop.sources.schemas import CODE_SHEETS, PLAN_ID, ROW_ID, YEAR, declared_columns
 
 # Export headings that differ from the table's column in more than case.
-RENAMED_HEADINGS = {"month": "flight_month", "day": "flight_day", "state": "state_code"}
+RENAMED_HEADINGS = {"year": YEAR, "month": "flight_month", "day": "flight_day", "state": "state_code"}
 # The column that records a row's place in the export, for tables whose exports have no id.
 POSITION_COLUMNS = {"flights": ROW_ID, "planned_flights": PLAN_ID, **dict.fromkeys(CODE_SHEETS, "line_no")}
 LOOKUP_TABLES = ("airlines", "airports", *CODE_SHEETS)
@@ -44,7 +44,8 @@ def read_export(spark: SparkSession, path: str, table: str, multi_line: bool = F
     reader = spark.read.options(header=True, escape='"', mode="FAILFAST", enforceSchema=False, multiLine=multi_line)
     texts = reader.csv(str(path))
     names = {heading: RENAMED_HEADINGS.get(heading.lower(), heading.lower()) for heading in texts.columns}
-    declared = dict.fromkeys(names.values(), "string") if table in CODE_SHEETS else TABLES.get(table, {})
+    as_text = dict.fromkeys(names.values(), "string")
+    declared = as_text if table in CODE_SHEETS else declared_columns(table, names.values())
     inferred = {}
     if not set(names.values()) <= set(declared):
         inferred = dict(reader.options(inferSchema=True, nullValue="NA").csv(str(path)).dtypes)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from groundstop.functions.columns import quoted
 
 ROW_ID = "row_id"
 PLAN_ID = "plan_id"
 LABEL = "flight_status"
+YEAR = "flight_year"
 
 DELAY_COLUMNS = (
     "air_system_delay",
@@ -77,6 +78,16 @@ TABLES = {
     "geo_centers": {"center_id": "bigint", "latitude": "double", "longitude": "double"},
 }
 
+# Columns that a table may have, and that are then carried through.
+OPTIONAL_COLUMNS = {table: {YEAR: "int"} for table in ("flights", "flight_updates", "planned_flights")}
+
+
+def declared_columns(table: str, present: Iterable[str]) -> dict[str, str]:
+    """The columns that a table must have, and those of its optional ones that are ``present``."""
+    found = set(map(str.lower, present))
+    optional = {name: type_name for name, type_name in OPTIONAL_COLUMNS.get(table, {}).items() if name in found}
+    return TABLES.get(table, {}) | optional
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Declared columns as a schema string for Spark's readers."""

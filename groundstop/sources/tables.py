@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundstop.functions.columns import column, nan_to_null, require_columns
 from groundstop.sources import files
-from groundstop.sources.schemas import TABLES, ddl
+from groundstop.sources.schemas import declared_columns, ddl
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,16 +23,23 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, extra_columns: Mapping[str, str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    extra_columns: Mapping[str, str] | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
     """Read a table with its declared schema, NaN becoming null.
 
-    Spark would fill a declared column that the files lack with nulls, so that is checked first.
+    Spark would fill a declared column that the files lack with nulls, so that is checked first. A condition on
+    doubles reaches the files only as ``where``, which sees them before NaN is replaced.
     """
     path = table_path(data_dir, name)
-    declared = {**TABLES[name], **(extra_columns or {})}
-    require_columns(spark.read.parquet(path), declared, f"The {name} table")
-    return nan_to_null(spark.read.schema(ddl(declared)).parquet(path))
+    stored = spark.read.parquet(path)
+    declared = {**declared_columns(name, stored.columns), **(extra_columns or {})}
+    require_columns(stored, declared, f"The {name} table")
+    rows = spark.read.schema(ddl(declared)).parquet(path)
+    return nan_to_null(rows if where is None else rows.where(where))
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
