@@ -9,8 +9,8 @@ from groundstop.flights.cleaning import FlightCleaner
 from groundstop.operators.lookup import Lookup
 from groundstop.operators.ordering import last_per_key
 from groundstop.runtime import checkpoint
-from groundstop.sources.schemas import ROW_ID
-from groundstop.sources.versioned import VersionedTable
+from groundstop.sources.amended import AmendedTable
+from groundstop.sources.schemas import ROW_ID, YEAR
 
 # Versions of a record rank by these columns, null being earliest. An original has neither.
 VERSION = ("reported_at", "update_id")
@@ -28,37 +28,40 @@ def as_originals(flights: DataFrame) -> DataFrame:
 
 
 class CleanedFlightStore:
-    """The cleaned flights, stored by month so that a merge rewrites only the months that it changes.
+    """The cleaned flights, stored by month. A merge adds only the rows that it changes, and rewrites none.
 
     Each row remembers its version, so an update that comes again or out of order changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, cleaner: FlightCleaner):
         month = F.col("flight_month")
-        self.table = VersionedTable(spark, path, F.when(month.between(1, 12), month).otherwise(0))
-        self.cleaner = cleaner
+        self.flights = AmendedTable(spark, path, ROW_ID, VERSION, F.when(month.between(1, 12), month).otherwise(0))
+        self.table, self.cleaner = self.flights.table, cleaner
 
     def read(self) -> DataFrame:
         """The current rows. ``change_kind`` says whether each was ``kept``, ``updated`` or ``inserted``."""
-        return self.table.read().drop(*VERSION)
+        return self.flights.read().drop(*VERSION)
 
     def load(self, flights: DataFrame) -> None:
         """Replace the content with these raw flights, cleaned."""
         self.table.commit(as_originals(self.cleaner.clean(flights).withColumn("change_kind", F.lit("kept"))))
 
     def merge(self, updates: DataFrame) -> None:
-        """Apply the updates that are newer than what is stored."""
-        arrived = Lookup(newest_versions(updates), [ROW_ID])
-        stored = self.table.read().select(ROW_ID, F.struct("flight_month", "change_kind", _version()).alias("stored"))
+        """Apply the updates that are newer than what is stored. Those without a year leave the stored one."""
+        arrived, columns = Lookup(newest_versions(updates), [ROW_ID]), self.table.read().columns
+        inherited = [YEAR] if YEAR in columns and YEAR not in updates.columns else []
+        stored = self.flights.current(arrived, ["change_kind", *inherited])
+        stored = stored.select(ROW_ID, *inherited, F.struct("change_kind", _version()).alias("stored"))
         is_new = F.col("stored").isNull()
         was_inserted = is_new | (F.col("stored.change_kind") == "inserted")
         effective = checkpoint(
-            arrived.table.join(arrived.matching(stored), ROW_ID, "left")
+            arrived.table.join(stored, ROW_ID, "left")
             .where(is_new | (_version() > F.col("stored.version")))
             .withColumn("change_kind", F.when(was_inserted, "inserted").otherwise("updated"))
         )
-        changes = self.cleaner.clean(effective, also_keep=["change_kind", *VERSION])
-        self.table.upsert(changes, [ROW_ID], moved_from=effective.where(~is_new).select("stored.flight_month"))
+        if not effective.isEmpty():
+            changes = self.cleaner.clean(effective, also_keep=["change_kind", *VERSION])
+            self.flights.amend(changes.select(*columns), self.table.version())
 
 
 def _version() -> Column:

@@ -9,12 +9,18 @@ from groundstop.catalog import job
 from groundstop.flights.corrections import VERSION, as_originals, newest_versions
 from groundstop.functions.columns import rows_of
 from groundstop.operators.lookup import Lookup
+from groundstop.runtime import collect_at_most
+from groundstop.sources import files
+from groundstop.sources.amended import AmendedTable
 from groundstop.sources.schemas import LABEL, ROW_ID
 from groundstop.sources.tables import read_table
-from groundstop.sources.versioned import VersionedTable
+from groundstop.sources.versioned import MOST_PARTITIONS_PER_COMMIT, VersionedTable
 from groundstop.streaming.feeds import Feed
 
+BUCKET_ROWS = 250_000
+
 _RECORD = (ROW_ID, "airline", LABEL)
+_LAYOUT = "layout.json"
 
 
 @job
@@ -23,7 +29,7 @@ def stream_airline_stats(
 ) -> DataFrame:
     """Keep each carrier's flight count and cancellation rate current as corrections and late flights arrive."""
     feed = Feed(spark, output_dir, "airline_stats")
-    book = CarrierBook(read_table(spark, data_dir, "flights"), feed.table_path, feed.folder.path_of("updates_seen"))
+    book = CarrierBook(read_table(spark, data_dir, "flights"), feed.table_path, feed.folder.path_of("records"))
     feed.for_each(feed.read(data_dir, "flight_updates", inbox), book.apply)
     return book.totals.read()
 
@@ -31,33 +37,38 @@ def stream_airline_stats(
 class CarrierBook:
     """Totals per carrier, adjusted by each delivery's net effect instead of being counted anew.
 
-    The original flights are only read. The updates seen so far are kept beside the totals, to tell which
-    record a new one replaces. Version 0 of the totals counts the originals, and delivery n makes version
-    n + 1, which is how a repeated delivery is recognised.
+    To tell which record a new one replaces, each flight's carrier and outcome are kept in buckets by ``row_id``. A
+    delivery reads only the buckets that it hits and adds its own records as a delta. Version 0 of the totals counts
+    the original flights, and delivery n makes version n + 1, which is how a repeated delivery is recognised.
     """
 
-    def __init__(self, flights: DataFrame, totals_path: str, updates_path: str):
-        self.originals = as_originals(flights.select(*_RECORD))
-        self.updates = VersionedTable(flights.sparkSession, updates_path)
-        self.updates.create_if_absent(self.originals.schema)
-        self.totals = VersionedTable(flights.sparkSession, totals_path)
+    def __init__(self, flights: DataFrame, totals_path: str, records_path: str):
+        spark = flights.sparkSession
+        if _LAYOUT not in files.list_names(spark, records_path):
+            buckets = min(flights.count() // BUCKET_ROWS + 1, MOST_PARTITIONS_PER_COMMIT)
+            files.publish_json(spark, records_path, _LAYOUT, {"buckets": buckets})
+        self.buckets = files.read_json(spark, files.join(records_path, _LAYOUT))["buckets"]
+        self.bucket = F.pmod(F.hash(ROW_ID), F.lit(self.buckets))
+        self.records = AmendedTable(spark, records_path, ROW_ID, VERSION, self.bucket)
+        self.totals = VersionedTable(spark, totals_path)
         if self.totals.version() is None:
-            entries = flights.select("airline", F.lit(1).alias("airline_flight_count"), F.col(LABEL).alias("cancelled"))
-            self.totals.commit(_summed(entries))
+            self.records.table.commit(as_originals(flights.select(*_RECORD).repartition(self.buckets, ROW_ID)))
+            counted = F.lit(1).alias("airline_flight_count"), F.col(LABEL).alias("cancelled")
+            self.totals.commit(_summed(self.records.read().select("airline", *counted)))
 
     def apply(self, delivery: DataFrame, delivery_no: int) -> None:
         """Take one delivery of updates into account, unless that has been done."""
         if self.totals.version() > delivery_no:
             return
         arrived = Lookup(newest_versions(delivery.select(*_RECORD, *VERSION)), [ROW_ID])
-        self.updates.append(arrived.table, delivery_no)
-
-        # The range lets Parquet skip the files of flights that this delivery does not touch.
-        lowest, highest = arrived.table.agg(F.min(ROW_ID), F.max(ROW_ID)).collect()[0]
-        history = self.originals.unionByName(self.updates.read(range(delivery_no)))
-        known = arrived.matching(history.where(F.col(ROW_ID).between(lowest, highest)))
-        totals = self.totals.read().drop("airline_cancellation_rate")
-        self.totals.commit(_summed(totals.unionByName(_net_effect(known, arrived.table))))
+        self.records.amend(arrived.table, delivery_no)
+        effect = _net_effect(self.known_records(arrived, delivery_no), arrived.table)
+        self.totals.commit(_summed(self.totals.read().drop("airline_cancellation_rate").unionByName(effect)))
+
+    def known_records(self, flights: Lookup, delivery_no: int) -> DataFrame:
+        """The records that these flights had before a delivery."""
+        hit = collect_at_most(flights.table.select(self.bucket).distinct(), self.buckets, "buckets")
+        return self.records.current(flights, _RECORD[1:], [bucket for (bucket,) in hit], delivery_no)
 
 
 def _net_effect(known: DataFrame, arrived: DataFrame) -> DataFrame:

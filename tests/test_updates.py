@@ -1,6 +1,8 @@
 """Stored tables under merges and streams that are interrupted, repeated and reordered."""
 
+import os
 import random
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,11 +11,12 @@ from pyspark.sql import functions as F
 from groundstop.catalog import all_jobs
 from groundstop.flights.cleaning import FlightCleaner
 from groundstop.flights.corrections import CleanedFlightStore
+from groundstop.operators.lookup import Lookup
 from groundstop.runtime import small_table
-from groundstop.sources import files
+from groundstop.sources import amended, files
 from groundstop.sources.tables import read_table
 from groundstop.sources.versioned import VersionedTable
-from groundstop.streaming import arrivals
+from groundstop.streaming import arrivals, carriers
 from tests.awkward_data import awkward_tables, write_table
 from tests.support import assert_same_rows, by_key, stated_rows
 
@@ -45,9 +48,11 @@ def fail_on_publish(monkeypatch, *, after: bool):
     monkeypatch.setattr(files, "publish_json", failing)
 
 
-def deliver(inbox, table, rows):
+def deliver(inbox, table, rows, days_old=0):
     inbox.mkdir(exist_ok=True)
-    write_table(inbox, table, rows, file_name=f"delivery-{len(list(inbox.iterdir()))}")
+    name, moment = f"delivery-{len(list(inbox.iterdir()))}", time.time() - days_old * 24 * 3600
+    write_table(inbox, table, rows, file_name=name)
+    os.utime(inbox / f"{name}.parquet", (moment, moment))
 
 
 def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
@@ -82,8 +87,44 @@ def test_merges_may_stop_midway_repeat_and_come_in_any_order(spark, awkward_dir,
     assert_same_rows(store.read(), stated_rows(awkward_dir, "upsert_cleaned_flights"))
 
 
+def test_scattered_updates_rewrite_no_base_file(spark, awkward_dir, tmp_path):
+    store = CleanedFlightStore(spark, tmp_path, FlightCleaner.from_tables(spark, awkward_dir))
+    store.load(read_table(spark, awkward_dir, "flights"))
+    base, updates = set(store.table.read().inputFiles()), read_table(spark, awkward_dir, "flight_updates")
+    store.merge(updates)
+    added = set(store.table.read().inputFiles()) - base
+    assert not store.table.unused_folders()
+    assert spark.read.parquet(*added).count() == updates.select("row_id").distinct().count()
+
+
+@pytest.mark.parametrize(("fold_at_share", "deltas_left"), [(0, 1), (1, 2)])
+def test_compaction_merges_or_folds_deltas(spark, awkward_dir, tmp_path, monkeypatch, fold_at_share, deltas_left):
+    monkeypatch.setattr(amended, "MOST_DELTAS", 2)
+    monkeypatch.setattr(amended, "FOLD_AT_SHARE", fold_at_share)
+    flights, updates = (read_table(spark, awkward_dir, name) for name in ("flights", "flight_updates"))
+    book = carriers.CarrierBook(flights, tmp_path / "totals", tmp_path / "records")
+    store = CleanedFlightStore(spark, tmp_path / "cleaned", FlightCleaner.from_tables(spark, awkward_dir))
+    store.load(flights)
+    for part in range(3):
+        store.merge(delivery := updates.where(f"pmod(update_id, 3) = {part}"))
+        book.apply(delivery, part)
+    assert sum(partition < 0 for partition in store.table.partitions()) == deltas_left
+    assert_same_rows(store.read(), stated_rows(awkward_dir, "upsert_cleaned_flights"))
+    assert_same_rows(book.totals.read(), stated_rows(awkward_dir, "stream_airline_stats"))
+
+
+def test_a_delivery_reads_only_the_buckets_that_it_hits(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(carriers, "BUCKET_ROWS", 20)
+    flights = read_table(spark, awkward_dir, "flights")
+    book = carriers.CarrierBook(flights, tmp_path / "totals", tmp_path / "records")
+    far_apart = flights.select(F.explode(F.array(F.min("row_id"), F.max("row_id"))).alias("row_id"))
+    known = book.known_records(Lookup(far_apart, ["row_id"]), 0)
+    assert len(known.inputFiles()) <= known.count() == 2
+    assert len(book.records.read().inputFiles()) == 21
+
+
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_a_stream_resumes_without_losing_or_repeating_a_row(spark, awkward_dir, tmp_path, monkeypatch, name):
+def test_a_stream_resumes_with_a_late_file_and_takes_each_row_once(spark, awkward_dir, tmp_path, monkeypatch, name):
     rows = awkward_tables()[STREAMED_TABLES[name]]
     first, rest = rows[:1], random.Random(1).sample(rows[1:], len(rows) - 1)
     inbox = tmp_path / "inbox"
@@ -93,7 +134,7 @@ def test_a_stream_resumes_without_losing_or_repeating_a_row(spark, awkward_dir,
 
     deliver(inbox, STREAMED_TABLES[name], first + rest[::2])
     run()
-    deliver(inbox, STREAMED_TABLES[name], rest[1::2])
+    deliver(inbox, STREAMED_TABLES[name], rest[1::2], days_old=60)
     if name != "stream_clean_flights":
         for after in (False, True):
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -121,7 +162,7 @@ def test_streamed_scoring_keeps_its_model_across_runs(spark, awkward_dir, tmp_pa
     plans, inbox = awkward_tables()["planned_flights"], tmp_path / "inbox"
     deliver(inbox, "planned_flights", plans)
     arrivals.stream_score_planned(spark, awkward_dir, tmp_path / "output", str(inbox), round_limit=1)
-    deliver(inbox, "planned_flights", [{**plan, "plan_id": plan["plan_id"] + 1000} for plan in plans])
+    deliver(inbox, "planned_flights", [{**plan, "plan_id": plan["plan_id"] + 1000} for plan in plans], days_old=60)
     scores = by_key(arrivals.stream_score_planned(spark, awkward_dir, tmp_path / "output", str(inbox)), "plan_id")
     assert len(scores) == 2 * len(plans)
     assert all(scores[plan["plan_id"]]["score"] == scores[plan["plan_id"] + 1000]["score"] for plan in plans)
