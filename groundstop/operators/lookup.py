@@ -19,6 +19,8 @@ HOT_KEY_SHARE = 0.001
 
 # Salts are hashed to tasks, so it takes several per task to load them evenly.
 _SALTS_PER_TASK = 8
+# A stream's hot keys cannot be known beforehand, so all of its keys are spread over this many tasks.
+_STREAM_SALTS = 16
 _WORD_BYTES = 8
 
 
@@ -52,8 +54,6 @@ class Lookup:
         entries = self._entries(columns)
         if self.is_small:
             joined = facts.join(F.broadcast(entries), self._matches(on), "left")
-        elif facts.isStreaming:
-            joined = facts.join(entries, self._matches(on), "left")
         else:
             joined = self._salted_join(facts, entries, on)
         return joined.drop(*self._key_aliases)
@@ -83,15 +83,19 @@ class Lookup:
         return facts.join(F.broadcast(keys) if self.is_small else keys, self._matches(self.keys), how)
 
     def _salted_join(self, facts: DataFrame, entries: DataFrame, on: Sequence[str]) -> DataFrame:
-        key_types = [self.table.schema[key].dataType for key in self.keys]
-        fact_key = F.xxhash64(*(column(name).cast(key_type) for name, key_type in zip(on, key_types)))
-        hot_keys = facts.select(fact_key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-        salts = _SALTS_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if facts.isStreaming:
+            salts, fact_is_hot, entry_is_hot = _STREAM_SALTS, F.lit(True), F.lit(True)
+        else:
+            key_types = [self.table.schema[key].dataType for key in self.keys]
+            fact_key = F.xxhash64(*(column(name).cast(key_type) for name, key_type in zip(on, key_types)))
+            hot_keys = facts.select(fact_key.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
+            salts = _SALTS_PER_TASK * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            fact_is_hot, entry_is_hot = fact_key.isin(hot_keys), F.xxhash64(*self._key_aliases).isin(hot_keys)
 
         identity = next((name for name in facts.columns if name not in on), on[0])
         row_salt = F.pmod(F.hash(column(identity)), F.lit(salts))
-        salted = facts.withColumn("_salt", F.when(fact_key.isin(hot_keys), row_salt).otherwise(0))
-        last_salt = F.when(F.xxhash64(*self._key_aliases).isin(hot_keys), salts - 1).otherwise(0)
+        salted = facts.withColumn("_salt", F.when(fact_is_hot, row_salt).otherwise(0))
+        last_salt = F.when(entry_is_hot, salts - 1).otherwise(0)
         copies = entries.withColumn("_entry_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         matches = [*self._matches(on), F.col("_salt") == F.col("_entry_salt")]
         return salted.join(copies.hint("merge"), matches, "left").drop("_salt", "_entry_salt")
