@@ -21,6 +21,7 @@ class End(NamedTuple):
     lon: str
     cluster: str
     importance: str
+    match: str
 
     @classmethod
     def named(cls, role: str, short: str) -> End:
@@ -37,6 +38,7 @@ class End(NamedTuple):
             lon=f"{short}_lon",
             cluster=f"{short}_cluster",
             importance=f"{short}_importance",
+            match=f"{short}_match",
         )
 
     @property

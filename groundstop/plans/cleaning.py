@@ -9,11 +9,13 @@ from groundstop.catalog import job
 from groundstop.flights.cleaning import distinct_names, read_name_sources
 from groundstop.flights.corrections import CleanedFlightStore
 from groundstop.flights.layout import ROUTE_CODES
+from groundstop.flights.recovery import with_recovered_geography
 from groundstop.operators.frequencies import value_frequencies
 from groundstop.operators.ordering import running_totals
 from groundstop.plans.inputs import export_cleaned, flights_and_cleaner
 from groundstop.runtime import spread
 from groundstop.sources.outputs import OutputFolder
+from groundstop.sources.schemas import ROW_ID
 from groundstop.sources.tables import read_table
 
 
@@ -75,3 +77,10 @@ def upsert_cleaned_flights(spark: SparkSession, data_dir: str, output_dir: str |
         store.load(spread(flights, "flight_month"))
     store.merge(read_table(spark, data_dir, "flight_updates"))
     return store.read()
+
+
+@job
+def recover_airport_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give both ends of every flight their geography, also where only a shared name leads from code to airport."""
+    flights = read_table(spark, data_dir, "flights").select(ROW_ID, *ROUTE_CODES)
+    return with_recovered_geography(flights, read_name_sources(spark, data_dir)).drop(*ROUTE_CODES)
