@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundstop.catalog import job
+from groundstop.functions.columns import rows_of
 from groundstop.operators import metrics
+from groundstop.operators.isotonic import calibrate, fit_isotonic
 from groundstop.operators.metrics import CONFUSION_CELLS, RANKING_METRICS
+from groundstop.sources.outputs import OutputFolder
 from groundstop.sources.schemas import LABEL
 from groundstop.sources.tables import read_table
 
@@ -86,6 +89,31 @@ def metrics_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluated.select(*groups, "row_count", rate, "mean_score", *RANKING_METRICS)
 
 
+@job
+def recalibrate_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, map_dir: str | None = None
+) -> DataFrame:
+    """Turn each model's scores into probabilities that match the outcomes, keeping their order.
+
+    Forecasts whose outcome is still unknown are converted too. Saves the ``calibration_map``, unless a saved one is
+    given as ``map_dir``, and writes the ten-bin ``calibration`` before and after.
+    """
+    output, forecasts = OutputFolder(spark, output_dir), _forecasts(spark, data_dir)
+    if map_dir:
+        knots = spark.read.parquet(str(map_dir))
+    else:
+        knots = output.write_table("calibration_map", fit_isotonic(metrics.as_outcomes(forecasts, LABEL), *_MODEL))
+    calibrated = calibrate(forecasts, knots, *_MODEL)
+    stages = rows_of({"stage": "before", "score": F.col("score")}, {"stage": "after", "score": F.col("calibrated_score")})
+    outcomes = metrics.as_outcomes(calibrated.select(*_MODEL, LABEL, stages), LABEL)
+    output.write_table("calibration", metrics.calibration(outcomes, [*_MODEL, "stage"]))
+    return calibrated.select("forecast_id", *_MODEL, "score", "calibrated_score")
+
+
+def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    is_usable = F.col("model_name").isNotNull() & F.col("score").between(0, 1)
+    return read_table(spark, data_dir, "forecast_log", where=is_usable)
+
+
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    log = read_table(spark, data_dir, "forecast_log")
-    return metrics.as_outcomes(log.where(F.col("model_name").isNotNull()), LABEL)
+    return metrics.as_outcomes(_forecasts(spark, data_dir), LABEL)

@@ -2,12 +2,14 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from groundstop.operators import metrics
 from groundstop.plans import evaluation
 from groundstop.runtime import small_table
-from tests.support import by_key, pairwise_auc, stated_rows, stepwise_precision
+from tests.awkward_data import awkward_tables
+from tests.support import assert_same_rows, by_key, pairwise_auc, rows_of, stated_rows, stepwise_precision
 
 
 def outcomes(spark, rows):
@@ -51,3 +53,21 @@ def test_estimates_on_the_forecast_log(spark, data_dir):
         assert estimates[name]["negatives"] == row["tn"] + row["fp"]
         assert estimates[name]["roc_auc_estimate"] == pytest.approx(row["roc_auc"], abs=0.002)
         assert estimates[name]["average_precision_estimate"] == pytest.approx(row["average_precision"], abs=0.01)
+
+
+def test_recalibration_matches_the_min_max_formula_and_can_be_reloaded(spark, awkward_dir, tmp_path, as_if_large):
+    rows = rows_of(evaluation.recalibrate_scores(spark, awkward_dir, tmp_path))
+    labels = {row[0]: row[4] for row in awkward_tables()["forecast_log"] if row[4] in (0, 1)}
+    for model in {row["model_name"] for row in rows}:
+        own = [row for row in rows if row["model_name"] == model]
+        known = [(row["score"], labels[row["forecast_id"]]) for row in own if row["forecast_id"] in labels]
+        scores, place = np.unique([score for score, _ in known], return_inverse=True)
+        sums, sizes = (np.cumsum([0, *np.bincount(place, each)]) for each in ([label for _, label in known], None))
+        fitted = [
+            max(((sums[at + 1 :] - sums[start]) / (sizes[at + 1 :] - sizes[start])).min() for start in range(at + 1))
+            for at in range(len(scores))
+        ]
+        expected = np.interp([row["score"] for row in own], scores, fitted)
+        assert [row["calibrated_score"] for row in own] == pytest.approx(expected)
+    assert_same_rows(evaluation.recalibrate_scores(spark, awkward_dir, map_dir=tmp_path / "calibration_map"), rows)
+    assert {row.stage for row in spark.read.parquet(str(tmp_path / "calibration")).collect()} == {"before", "after"}

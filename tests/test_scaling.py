@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,6 +14,7 @@ from groundstop.operators import ordering
 from groundstop.operators.lookup import Lookup
 from groundstop.plans import exploration, geography, inputs
 from groundstop.runtime import small_table
+from groundstop.sources.outputs import OutputFolder
 from tests.support import assert_same_rows, plan_of, stated_rows
 
 
@@ -83,6 +85,8 @@ def test_filters_and_projections_reach_the_scan(spark, small_dir):
     plan = plan_of(exploration.cancellation_hotspots(spark, small_dir))
     assert "EqualTo(flight_status,1)" in plan
     assert "ReadSchema: struct<origin_airport:string,flight_status:int>" in plan
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    assert "LessThanOrEqual(score,1.0)" in plan_of(all_jobs()["confusion_matrix"](spark, small_dir))
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
@@ -91,6 +95,21 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_
     assert all(usual in path for path in runtime.stage(spark.range(3)).inputFiles())
 
 
+def test_staged_tables_are_released_and_nothing_else_is(spark):
+    def is_there(table):
+        return Path(table.inputFiles()[0].removeprefix("file:")).exists()
+
+    earlier, single = runtime.stage(spark.range(3)), runtime.stage(spark.range(3))
+    runtime.release(single)
+    with runtime.releasing_staged(spark):
+        within = runtime.stage(earlier)
+        output = OutputFolder(spark).write_table("kept", within)
+    assert list(map(is_there, (earlier, output, single, within))) == [True, True, False, False]
+    assert "/scratch/" in earlier.inputFiles()[0] and "/scratch/" not in output.inputFiles()[0]
+    with pytest.raises(ValueError, match="stage"):
+        runtime.release(output)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     session = SimpleNamespace(sparkContext=context, conf={})
