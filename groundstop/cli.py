@@ -5,7 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, is_dataclass, replace
+from typing import Any
 
 from groundstop.catalog import Job, all_jobs
 from groundstop.plans.preparation import encode_csv, featurize_csv
@@ -37,7 +39,7 @@ def run(parser: argparse.ArgumentParser, argv: Sequence[str] | None = None) -> N
 
     spark = build_session(arguments["master"])
     with releasing_staged(spark):
-        result = function(spark, **{parameter.name: arguments[parameter.name] for parameter in _parameters(function)})
+        result = function(spark, **{each.name: _value(each, arguments) for each in _parameters(function)})
         if arguments["output_dir"]:
             results = OutputFolder(spark, arguments["output_dir"]).subfolder("results")
             result = results.write_table(function.__name__, result)
@@ -58,7 +60,7 @@ def parser_for(jobs: Sequence[Job], program: str, purpose: str) -> argparse.Argu
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
         for parameter in _parameters(function):
             if parameter.name != "output_dir":
-                _add_argument(command, parameter)
+                _add_argument(command, parameter.name, parameter.default)
     return parser
 
 
@@ -67,10 +69,20 @@ def _parameters(function: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(function).parameters.values())[1:]
 
 
-def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    option, default = "--" + parameter.name.replace("_", "-"), parameter.default
+def _value(parameter: inspect.Parameter, arguments: Mapping[str, Any]) -> Any:
+    if is_dataclass(parameter.default):
+        return replace(parameter.default, **{name: arguments[name] for name in asdict(parameter.default)})
+    return arguments[parameter.name]
+
+
+def _add_argument(command: argparse.ArgumentParser, name: str, default: Any) -> None:
+    """Offer a parameter. One that bundles several settings gives an option for each."""
+    option = "--" + name.replace("_", "-")
     if default is inspect.Parameter.empty:
-        command.add_argument(parameter.name)
+        command.add_argument(name)
+    elif is_dataclass(default):
+        for setting in asdict(default).items():
+            _add_argument(command, *setting)
     elif default is None:
         command.add_argument(option)
     elif isinstance(default, bool):

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from groundstop.flights.cleaning import FlightCleaner
+from groundstop.flights.features import CLUSTERS, FeatureModel
+from groundstop.flights.history import FlightHistory
+from groundstop.flights.policies import FULL_POLICY
+from groundstop.functions.draws import DEFAULT_SEED
 from groundstop.operators import rebalancing
 from groundstop.operators.boosting import BoostingSettings, Training, train_classifier
-from groundstop.operators.splitting import train_test_split
+from groundstop.operators.imputation import Rule
+from groundstop.operators.splitting import TEST_SHARE, train_test_split
 from groundstop.runtime import stage
 from groundstop.sources.schemas import LABEL, ROW_ID
 
@@ -20,17 +27,44 @@ STRATEGIES = ("none", "balanced", "combined", "random", "smote")
 _WEIGHT = "weight"
 
 
+@dataclass(frozen=True)
+class Setup:
+    """The share of flights that is held out, the seed of every random choice, and the number of airport clusters."""
+
+    test_share: float = float(TEST_SHARE)
+    seed: int = DEFAULT_SEED
+    clusters: int = CLUSTERS
+
+    def split(self, flights: DataFrame) -> Column:
+        """``train`` or ``test`` for each of these flights."""
+        return train_test_split(flights, ROW_ID, LABEL, self.test_share, self.seed)
+
+    def fit_features(self, history: FlightHistory, policy: Sequence[Rule] = FULL_POLICY) -> FeatureModel:
+        """Learn the features from past flights."""
+        return FeatureModel.fit(history, policy, self.clusters, self.seed)
+
+
+USUAL_SETUP = Setup()
+
+
 @dataclass(frozen=True)
 class Experiment:
     """A stored table of ``row_id``, the label, ``split_name`` and numeric features."""
 
     rows: DataFrame
+    seed: int = DEFAULT_SEED
 
     @classmethod
-    def of(cls, encoded: DataFrame, split: Column | None = None) -> Experiment:
+    def of(cls, encoded: DataFrame, split: Column | None = None, setup: Setup = USUAL_SETUP) -> Experiment:
         """Store encoded flights with the given split, or with a new one into train and test."""
         stored = stage(encoded)
-        return cls(stored.withColumn(SPLIT, train_test_split(stored, ROW_ID, LABEL) if split is None else split))
+        return cls(stored.withColumn(SPLIT, setup.split(stored) if split is None else split), setup.seed)
+
+    @classmethod
+    def of_history(cls, history: FlightHistory, features: FeatureModel, split: Column, setup: Setup) -> Experiment:
+        """Encode past flights and store them with the given split."""
+        featured = features.transform(history.cleaned(for_writing=True), history.routes)
+        return cls.of(features.encode(featured, [ROW_ID, LABEL]), split, setup)
 
     @property
     def features(self) -> list[str]:
@@ -49,14 +83,23 @@ class Experiment:
         if strategy in ("balanced", "combined"):
             return rebalancing.with_class_weights(train, LABEL).withColumnRenamed(f"{strategy}_weight", _WEIGHT)
         if strategy == "random":
-            return rebalancing.repeat_rows(rebalancing.with_copies(train, ROW_ID, LABEL))
+            return rebalancing.repeat_rows(rebalancing.with_copies(train, ROW_ID, LABEL, self.seed))
         if strategy == "smote":
-            synthetic = rebalancing.synthetic_rows(train, ROW_ID, LABEL, self.features)
+            synthetic = rebalancing.synthetic_rows(train, ROW_ID, LABEL, self.features, seed=self.seed)
             return rebalancing.with_synthetic_rows(train, stage(synthetic))
         raise ValueError(f"Unknown strategy {strategy!r}: choose from {', '.join(STRATEGIES)}")
 
     def train(self, rows: DataFrame, round_limit: int, stop_on: str = "test", full_curve: bool = False) -> Training:
         """Train on :meth:`rebalanced` rows until the metrics of one side stall."""
-        settings = BoostingSettings(round_limit=round_limit)
+        settings = BoostingSettings(round_limit=round_limit, seed=self.seed)
         weight = _WEIGHT if _WEIGHT in rows.columns else None
         return train_classifier(rows, self.features, LABEL, settings, self.side(stop_on), weight, full_curve)
+
+
+def train_on_train_rows(
+    flights: DataFrame, cleaner: FlightCleaner, split: Column, round_limit: int, setup: Setup
+) -> tuple[FeatureModel, Experiment, Training]:
+    """Learn features and trees from the ``train`` side alone, with balanced weights, and stop on the ``valid`` side."""
+    features = setup.fit_features(FlightHistory.from_raw(flights.where(split == "train"), cleaner))
+    experiment = Experiment.of_history(FlightHistory.from_raw(flights, cleaner), features, split, setup)
+    return features, experiment, experiment.train(experiment.rebalanced("balanced"), round_limit, stop_on="valid")

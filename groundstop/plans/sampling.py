@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundstop.catalog import job
+from groundstop.flights.experiment import SPLIT
 from groundstop.flights.layout import NUMERIC_FEATURES_WITH_MILES
+from groundstop.functions.draws import DEFAULT_SEED
 from groundstop.operators import rebalancing
 from groundstop.operators.imputation import Action, Imputer, rules_for
 from groundstop.operators.neighbours import as_point, nearest_neighbours
-from groundstop.operators.splitting import train_test_split
+from groundstop.operators.splitting import TEST_SHARE, train_test_split
 from groundstop.plans.inputs import fit_with_saved_clusters
 from groundstop.runtime import spread
 from groundstop.sources.outputs import OutputFolder
@@ -24,13 +26,18 @@ _FLIGHT_IDS = {"id": ROW_ID, "base_id": "base_row_id", "neighbour_id": "neighbou
 
 
 @job
-def stratified_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Split the flights at random into 80% ``train`` and 20% ``test`` with exact class shares."""
+def stratified_split(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    test_share: float = float(TEST_SHARE),
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Split the flights at random into ``train`` and ``test`` with exact class shares, a folder each in ``sides``."""
     flights = read_as_stored(spark, data_dir, "flights")
-    side = train_test_split(flights, ROW_ID, LABEL)
-    rows = spread(flights, ROW_ID)
-    OutputFolder(spark, output_dir).write_tables(train=rows.where(side == "train"), test=rows.where(side == "test"))
-    return flights.select(ROW_ID, LABEL, side.alias("split_name"))
+    side = train_test_split(flights, ROW_ID, LABEL, test_share, seed)
+    OutputFolder(spark, output_dir).write_parts("sides", spread(flights, ROW_ID).withColumn(SPLIT, side), SPLIT)
+    return flights.select(ROW_ID, LABEL, side.alias(SPLIT))
 
 
 @job

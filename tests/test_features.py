@@ -6,9 +6,11 @@ from collections import defaultdict
 from datetime import date
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from groundstop.catalog import all_jobs
 from groundstop.flights.airports import TrafficTiers
 from groundstop.flights.features import with_calendar
 from groundstop.flights.history import FlightHistory
@@ -153,12 +155,12 @@ def test_the_feature_table_is_built_from_a_given_csv_and_written_with_its_sides(
     assert_same_rows(rows, stated_rows(small_dir, "featured_flights"), ignoring=CLUSTER_COLUMNS)
     assert_same_rows(preparation.read_features_csv(spark, output.path_of("flight_features")), rows)
 
-    saved = ClusterModel.from_table(output.read_table("feature_state/cluster_centers"))
+    saved = ClusterModel.from_table(output.subfolder("feature_state").published().read_table("cluster_centers"))
     centers = [center.position for center in saved.centers]
     for end in ENDS:
         positions = [(row[end.lat], row[end.lon]) for row in rows]
         assert [row[end.cluster] for row in rows] == list(nearest_index(positions, centers))
-    train, test = output.read_table("train_encoded"), output.read_table("test_encoded")
+    train, test = (output.read_table(f"encoded_sides/split_name={side}") for side in ("train", "test"))
     assert train.dtypes == test.dtypes
     assert (train.count(), test.count()) == (4000, 1000)
 
@@ -179,12 +181,25 @@ def test_the_encoded_table_is_all_numeric_with_the_label_last(spark, awkward_dir
     assert_same_rows(list(rows.values()), expected, ignoring=CLUSTER_COLUMNS)
     assert all(len(ids) == 1 for ids in clusters_at.values())
 
+    # One carrier's indicator is named like a numeric feature, which no session can tell apart.
+    headings = [f"{name}_" if name == "airline_flight_count" else name for name in indicators]
+    saved = OutputFolder(spark, tmp_path / "feature_state").published().read_table("levels").where("indicator_no > 0")
+    assert [row.column_name for row in saved.orderBy("indicator_no").collect()] == headings
+    assert {"airline_AA", "airline_aa"} < set(headings)
+
     written = 0
     for path in (tmp_path / "flights_encoded").glob("*.csv"):
         header, *lines = csv.reader(path.read_text(encoding="utf-8").splitlines())
-        assert [name.rstrip("_") for name in header[12:]] == [*indicators, "flight_status"]
+        assert header[12:] == [*headings, "flight_status"]
         for line in lines:
             flagged = [name for name, flag in zip(indicators, line[12:]) if flag == "1"]
             assert flagged == rows[int(line[0])]["indicators"]
         written += len(lines)
     assert written == len(rows)
+
+
+def test_encoded_plans_are_written_with_the_exact_names_of_their_indicators(spark, awkward_dir, tmp_path):
+    values = by_key(all_jobs()["one_hot_encode"](spark, awkward_dir, tmp_path), "plan_id")
+    written = pq.read_table(tmp_path / "planned_encoded")
+    assert written.column_names[:5] == ["plan_id", "airline_AA", "airline_B.B", "airline_C `C", "airline_aa"]
+    assert all(list(row.values())[1:] == values[row["plan_id"]]["indicator_values"] for row in written.to_pylist())
