@@ -38,15 +38,15 @@ def _upper_triangle(numbers: DataFrame) -> DataFrame:
     Each row feeds its pairs of values to one narrow aggregate within the scan. An aggregate per pair would be
     too wide for Spark to compile.
     """
-    a, b, x, y = map(F.col, "abxy")
+    a, x, y = map(F.col, "axy")
     # Rounding can leave a constant column with a tiny variance, so its extremes are compared instead.
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     spread = F.when(both_vary, F.sqrt(F.regr_sxx(y, x)) * F.sqrt(F.regr_syy(y, x)))
     return (
         numbers.select("numbers", F.posexplode_outer("numbers").alias("a", "x"))
         .where(x.isNotNull())
-        .select(a, x, F.posexplode_outer("numbers").alias("b", "y"))
-        .where((a <= b) & y.isNotNull())
-        .groupBy(a, b)
+        .select(a, x, F.posexplode_outer(F.slice("numbers", a + 1, F.size("numbers"))).alias("further", "y"))
+        .where(y.isNotNull())
+        .groupBy(a, (a + F.col("further")).alias("b"))
         .agg(F.count("*").alias("pair_count"), F.try_divide(F.regr_sxy(y, x), spread).alias("r"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from groundstop.functions.columns import NUMERIC, array_of, column, columns_of_kind, quoted, rows_of, union_all
 from groundstop.operators.distributions import Distribution
 from groundstop.operators.frequencies import aggregate_by_value
-from groundstop.runtime import checkpoint
+from groundstop.runtime import checkpoint, stage
 
 SIDES = ("train", "test")
 LARGEST_RATE_GAP = 0.01
@@ -17,19 +17,23 @@ LARGEST_RATE_GAP = 0.01
 class SplitAudit:
     """Checks of every experiment in a list of ``<id>, experiment, split_name`` against a labelled table.
 
-    Repeated list rows count once, ids that the table lacks are ignored, and a row may be on both sides.
+    Repeated list rows count once, ids that the table lacks are ignored, and a row may be on both sides. If the
+    audit is ``shared`` by several results, its join is stored instead of being run for each.
     """
 
-    def __init__(self, df: DataFrame, split_lists: DataFrame, id_column: str, label: str):
+    def __init__(self, df: DataFrame, split_lists: DataFrame, id_column: str, label: str, shared: bool = False):
         self.id_column, self.label = id_column, label
         self.numeric_features = sorted(set(columns_of_kind(df, NUMERIC)) - {id_column, label})
-        listed = split_lists.groupBy("experiment", id_column).agg(
-            *(F.bool_or(F.col("split_name") == side).alias(f"_in_{side}") for side in SIDES)
-        )
+        # Gathered by id alone, the lists are already partitioned for the join.
+        side = F.when(F.col("split_name").isin(*SIDES), F.col("split_name")).otherwise("").alias("side")
+        listed = split_lists.groupBy(id_column).agg(F.collect_set(F.struct("experiment", side)).alias("_entries"))
         # The outer join keeps an experiment whose ids are all unknown.
-        self.rows = listed.join(df.withColumn("_found", F.lit(True)), id_column, "left").withColumns(
-            {f"_in_{side}": _on(side) & F.col("_found").isNotNull() for side in SIDES}
-        )
+        joined = listed.join(df.withColumn("_found", F.lit(True)), id_column, "left")
+        rows = joined.withColumn("experiment", F.explode(F.array_distinct("_entries.experiment")))
+        for name in SIDES:
+            is_listed = F.array_contains("_entries", F.struct("experiment", F.lit(name).alias("side")))
+            rows = rows.withColumn(f"_in_{name}", is_listed & F.col("_found").isNotNull())
+        self.rows = stage(rows.drop("_entries")) if shared else rows
 
     def findings(self, date: Column | None = None) -> DataFrame:
         """One row per experiment: the balance of its sides, their overlap, date order and suspect columns.

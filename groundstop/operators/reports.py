@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from groundstop.functions.columns import NUMERIC, TEXT, union_all
 from groundstop.operators.correlation import correlations
-from groundstop.operators.frequencies import value_shares
 from groundstop.operators.profile import TableProfile
 from groundstop.operators.summaries import duplicate_summary
 from groundstop.runtime import checkpoint, concurrently
@@ -47,8 +46,9 @@ def listing(name: str, df: DataFrame, subject: Column, item: Column, figure: Col
 class QualityReport:
     """The size, gaps, duplicates, label shares, summaries and correlations of a table.
 
-    It takes three scans, so pass a stored table rather than a costly plan. ``derived`` names columns that follow
-    from the others. They cannot tell two rows apart, so the search for duplicates does not shuffle them.
+    It reads each column up to three times, so pass a stored table rather than a costly plan. The label is a number or
+    text. ``derived`` names columns that follow from the others. They cannot tell two rows apart, so the search for
+    duplicates does not shuffle them.
     """
 
     def __init__(self, df: DataFrame, table_name: str, label: str | None = None, derived: Collection[str] = ()):
@@ -81,10 +81,15 @@ class QualityReport:
             listing("correlation", self.correlations, F.col("column_a"), F.col("column_b"), F.col("correlation")),
         ]
         if self.label:
-            classes = value_shares(self.df, self.label)
-            sections.append(listing("target", classes, F.lit(self.label), F.col(self.label), F.col("share")))
+            sections.append(self._label_shares())
         return union_all(sections)
 
     def charts(self) -> dict[str, DataFrame]:
         """The data behind a histogram and a density curve of each numeric column."""
         return {"histograms": self.profile.numbers.histogram(), "density_curves": self.profile.numbers.density()}
+
+    def _label_shares(self) -> DataFrame:
+        is_label = F.col("column_name") == self.label
+        value = F.coalesce("text", F.col("number").cast(self.df.schema[self.label].dataType).cast("string"))
+        share = F.col("frequency") / self.columns.where(is_label).agg(F.max("value_count")).scalar()
+        return listing("target", self.profile.frequencies.where(is_label), F.lit(self.label), value, share)

@@ -8,21 +8,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from groundstop.catalog import job
-from groundstop.flights.checks import FeatureAudit
+from groundstop.flights.airports import TIERS
+from groundstop.flights.checks import ENGINEERED_FEATURES, FeatureAudit
+from groundstop.flights.experiment import SPLIT, USUAL_SETUP, Setup
 from groundstop.flights.features import flight_date
-from groundstop.flights.layout import DERIVED_COLUMNS, FEATURED, NUMERIC_FEATURES
-from groundstop.functions.columns import rows_of, union_all
-from groundstop.operators.leakage import SplitAudit, label_giveaways
+from groundstop.flights.layout import DERIVED_COLUMNS, FEATURED, NUMERIC_FEATURES, ROUTE_CLUSTERS, ROUTE_TIERS
+from groundstop.functions.columns import NUMERIC, column, columns_of_kind, nan_to_null, rows_of, union_all
+from groundstop.operators.leakage import SIDES, SplitAudit, label_giveaways
 from groundstop.operators.profile import describe
 from groundstop.operators.reports import QualityReport
+from groundstop.plans import preparation
 from groundstop.plans.inputs import fit_with_saved_clusters, raw_flight_values
-from groundstop.runtime import checkpoint, concurrently, stage
+from groundstop.runtime import checkpoint, concurrently, release, small_table, stage
+from groundstop.sources.csv_files import read_csv, read_csv_header
 from groundstop.sources.outputs import OutputFolder
-from groundstop.sources.schemas import LABEL, ROW_ID
+from groundstop.sources.schemas import LABEL, ROW_ID, ddl
 from groundstop.sources.tables import has_table, read_as_stored, read_table
 
 FIRST_FEATURE = NUMERIC_FEATURES[0]
 
+_PREPARED_FIGURES = {
+    **dict.fromkeys(("row_count", "duplicate_count", "missing_cells"), "bigint"),
+    "features_present": "int",
+    **dict.fromkeys(("origin_clusters", "dest_clusters", "origin_tiers", "dest_tiers"), "bigint"),
+    **dict.fromkeys(("train_rows", "train_cancelled", "test_rows", "test_cancelled"), "bigint"),
+    "rate_gap": "double",
+    "overlap_count": "bigint",
+    "temporal_leak": "boolean",
+    "suspect_columns": "array<string>",
+    "warnings": "array<string>",
+}
+
 
 @job
 def feature_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -98,14 +114,58 @@ def label_leakage_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def full_diagnostic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def full_diagnostic(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, prepared_dir: str | None = None
+) -> DataFrame:
     """Run the quality, feature, split and leakage checks on the feature table, and list the verdicts.
 
-    The split and leakage checks run if the data folder has ``split_lists``.
+    Given the output of ``prepare_features`` as ``prepared_dir``, it checks that table and that split. Otherwise it
+    builds the features, and checks the ``split_lists`` of the data folder if there are any.
     """
+    output = OutputFolder(spark, output_dir)
+    if prepared_dir:
+        featured, sides = _read_prepared(OutputFolder(spark, prepared_dir))
+        return diagnose(featured, output, sides and _as_split_list(sides))
     split_lists = read_table(spark, data_dir, "split_lists") if has_table(spark, data_dir, "split_lists") else None
-    featured = _stored_feature_table(spark, data_dir)
-    return diagnose(featured, OutputFolder(spark, output_dir), split_lists, DERIVED_COLUMNS)
+    return diagnose(_stored_feature_table(spark, data_dir), output, split_lists, DERIVED_COLUMNS)
+
+
+@job
+def diagnose_prepared(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    prepared_dir: str | None = None,
+    setup: Setup = USUAL_SETUP,
+) -> DataFrame:
+    """Audit in one row the feature table and the encoded sides that ``prepare_features`` saved, with ``warnings``.
+
+    Nothing is fitted or split, unless there is no ``prepared_dir`` to read. The split and leakage figures are null if
+    the sides are not there. The evidence is written as by ``full_diagnostic``.
+    """
+    output = OutputFolder(spark, output_dir)
+    if not prepared_dir:
+        release(preparation.prepare_features(spark, data_dir, output.path, setup=setup))
+    featured, sides = _read_prepared(OutputFolder(spark, prepared_dir or output.path))
+    of_table, of_split = concurrently(
+        spark,
+        lambda: _table_figures(featured.drop(ROW_ID), output),
+        lambda: _split_figures(featured, sides, output) if sides else {},
+    )
+    release(featured)
+
+    found = dict.fromkeys(_PREPARED_FIGURES) | of_table | of_split
+    warnings = {
+        "features": found["features_present"] < len(ENGINEERED_FEATURES),
+        "clusters": {found["origin_clusters"], found["dest_clusters"]} != {setup.clusters},
+        "tiers": {found["origin_tiers"], found["dest_tiers"]} != {len(TIERS)},
+        "balance": of_split and not of_split["balanced"],
+        "overlap": found["overlap_count"],
+        "temporal": found["temporal_leak"],
+        "constant": found["suspect_columns"],
+    }
+    found["warnings"] = [name for name, applies in warnings.items() if applies]
+    return small_table(spark, [[found[name] for name in _PREPARED_FIGURES]], ddl(_PREPARED_FIGURES))
 
 
 def diagnose(
@@ -122,7 +182,7 @@ def diagnose(
     return union_all(concurrently(output.spark, *checks))
 
 
-def _table_verdicts(table: DataFrame, derived: Collection[str], output: OutputFolder) -> DataFrame:
+def _examined(table: DataFrame, derived: Collection[str], output: OutputFolder) -> tuple[QualityReport, FeatureAudit]:
     quality = QualityReport(table, "flights", LABEL, derived)
     features = FeatureAudit(table, quality.profile.frequencies)
     concurrently(
@@ -130,6 +190,60 @@ def _table_verdicts(table: DataFrame, derived: Collection[str], output: OutputFo
         lambda: output.write_tables(quality_report=quality.lines(), top_values=features.top_values()),
         lambda: output.write_tables(**quality.charts()),
     )
+    return quality, features
+
+
+def _read_prepared(prepared: OutputFolder) -> tuple[DataFrame, DataFrame | None]:
+    """The saved feature table, staged with whatever columns it has, and the encoded sides if they are there."""
+    spark, path = prepared.spark, prepared.path_of(preparation.FEATURES_CSV)
+    columns = {name: FEATURED.get(name, "string") for name in read_csv_header(spark, path)}
+    saved = prepared.subfolder(preparation.ENCODED_SIDES)
+    has_sides = any(saved.has(f"{SPLIT}={side}") for side in SIDES)
+    sides = prepared.read_table(preparation.ENCODED_SIDES) if has_sides else None
+    return stage(nan_to_null(read_csv(spark, path, ddl(columns)))), sides
+
+
+def _as_split_list(sides: DataFrame) -> DataFrame:
+    return sides.select(ROW_ID, F.lit("prepared").alias("experiment"), SPLIT)
+
+
+def _table_figures(table: DataFrame, output: OutputFolder) -> dict:
+    quality, _ = _examined(table, (), output)
+    columns = quality.columns.select("column_name", "unique_count", "missing_count").collect()
+    distinct = {row.column_name: row.unique_count for row in columns}
+    counts = [distinct.get(name, 0) for name in (*ROUTE_CLUSTERS, *ROUTE_TIERS)]
+    return {
+        **quality.duplicates.first().asDict(),
+        "missing_cells": sum(row.missing_count for row in columns),
+        "features_present": sum(name in distinct for name in ENGINEERED_FEATURES),
+        **dict(zip(("origin_clusters", "dest_clusters", "origin_tiers", "dest_tiers"), counts)),
+    }
+
+
+def _split_figures(featured: DataFrame, sides: DataFrame, output: OutputFolder) -> dict:
+    """The findings on the encoded sides. Only the feature table knows the year of a flight."""
+    train, test = (sides.where(F.col(SPLIT) == side).drop(SPLIT) for side in SIDES)
+    dates = featured.select(ROW_ID, flight_date(featured).alias("date"))
+    flights = train.unionByName(test.join(train.select(ROW_ID), ROW_ID, "left_anti")).join(dates, ROW_ID, "left")
+    findings = _split_findings(flights, _as_split_list(sides), F.col("date"), output)
+    return findings.withColumnsRenamed({f"{side}_positives": f"{side}_cancelled" for side in SIDES}).first().asDict()
+
+
+def _split_findings(flights: DataFrame, split_lists: DataFrame, date: Column, output: OutputFolder) -> DataFrame:
+    """Write ``split_histograms`` and give the stored findings, both from one join."""
+    examined = flights.select(*map(column, columns_of_kind(flights, NUMERIC)), date.alias("date"))
+    audit = SplitAudit(examined, split_lists, ROW_ID, LABEL, shared=True)
+    findings, _ = concurrently(
+        output.spark,
+        lambda: checkpoint(audit.findings(F.col("date"))),
+        lambda: output.write_table("split_histograms", audit.compare(FIRST_FEATURE).histograms()),
+    )
+    release(audit.rows)
+    return findings
+
+
+def _table_verdicts(table: DataFrame, derived: Collection[str], output: OutputFolder) -> DataFrame:
+    quality, features = _examined(table, derived, output)
     return union_all(
         [
             quality.columns.select(rows_of(_verdict("missing_values", F.col("column_name"), F.col("missing_count")))),
@@ -140,8 +254,6 @@ def _table_verdicts(table: DataFrame, derived: Collection[str], output: OutputFo
 
 
 def _split_verdicts(featured: DataFrame, split_lists: DataFrame, output: OutputFolder) -> DataFrame:
-    audit = SplitAudit(featured, split_lists, ROW_ID, LABEL)
-    output.write_table("split_histograms", audit.compare(FIRST_FEATURE).histograms())
     experiment = F.col("experiment")
     verdicts = rows_of(
         {**_verdict("split_gap", experiment, F.col("rate_gap")), "passed": F.col("balanced")},
@@ -149,7 +261,7 @@ def _split_verdicts(featured: DataFrame, split_lists: DataFrame, output: OutputF
         _verdict("temporal_leak", experiment, F.col("temporal_leak")),
         _verdict("constant_label", experiment, F.array_size("suspect_columns")),
     )
-    return checkpoint(audit.findings(flight_date(featured))).select(verdicts)
+    return _split_findings(featured, split_lists, flight_date(featured), output).select(verdicts)
 
 
 def _verdict(check_name: str, subject: Column, observed: Column) -> dict:

@@ -14,7 +14,7 @@ from groundstop.operators.correlation import correlations
 from groundstop.operators.profile import TableProfile, describe
 from groundstop.operators.reports import QualityReport
 from groundstop.plans.inputs import flights_and_cleaner, given_or_exported_csv, raw_flight_values, stage_cleaned_csv
-from groundstop.runtime import checkpoint, concurrently, spread
+from groundstop.runtime import checkpoint, concurrently, release, spread, stage
 from groundstop.sources.outputs import OutputFolder
 from groundstop.sources.schemas import CODE_SHEETS, LABEL, ROW_ID
 from groundstop.sources.tables import read_as_stored, read_table
@@ -86,9 +86,9 @@ def categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def column_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw five repeatable example values from every flight column, however sparse it is."""
-    return summaries.sample_values(read_as_stored(spark, data_dir, "flights"), ROW_ID)
+def column_samples(spark: SparkSession, data_dir: str, sample_size: int = 5) -> DataFrame:
+    """Draw a few repeatable example values from every flight column, however sparse it is."""
+    return summaries.sample_values(read_as_stored(spark, data_dir, "flights"), ROW_ID, sample_size)
 
 
 @job
@@ -99,12 +99,18 @@ def profile_any_table(spark: SparkSession, data_dir: str, table: str = "events")
 
 @job
 def missing_value_analysis(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cleaned_csv: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cleaned_csv: str | None = None,
+    sample_size: int = 5,
 ) -> DataFrame:
     """Profile every column of the cleaned CSV, with examples and fill advice, the most gaps first."""
     cleaned = stage_cleaned_csv(spark, given_or_exported_csv(cleaned_csv, data_dir, OutputFolder(spark, output_dir)))
     profile, samples = concurrently(
-        spark, lambda: profile_with_advice(cleaned.drop(ROW_ID)), lambda: summaries.sample_values(cleaned, ROW_ID)
+        spark,
+        lambda: profile_with_advice(cleaned.drop(ROW_ID)),
+        lambda: summaries.sample_values(cleaned, ROW_ID, sample_size),
     )
     in_order = F.sort_array(F.collect_list(F.struct("sample_no", "value_text")))["value_text"]
     examples = samples.groupBy("column_name").agg(in_order.alias("sample_values"))
@@ -126,10 +132,11 @@ def quality_report(
         cleaned, derived = stage_cleaned_csv(spark, cleaned_csv), ()
     else:
         flights, cleaner = flights_and_cleaner(spark, data_dir)
-        cleaned, derived = cleaner.clean(flights), DERIVED_COLUMNS
+        cleaned, derived = stage(cleaner.clean(spread(flights, ROW_ID))), DERIVED_COLUMNS
     report = QualityReport(cleaned.drop(ROW_ID), "flights", LABEL, derived)
     output = OutputFolder(spark, output_dir)
     lines, _ = concurrently(spark, lambda: checkpoint(report.lines()), lambda: output.write_tables(**report.charts()))
+    release(cleaned)
     return lines
 
 
