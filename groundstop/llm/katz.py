@@ -26,7 +26,8 @@ from groundstop.functions.columns import union_all
 from groundstop.llm import parcels
 from groundstop.llm.batches import find, map_rows, mixed, offsets_of
 from groundstop.llm.katz_shards import Counted, Discounts, Router, Table, block_grams, frequencies_of, normalise
-from groundstop.llm.vocabulary import BLOCK_BYTES, PLACE_BITS, Vocabulary, WordCounts, encode_corpus, stage_step
+from groundstop.llm.steps import stage_step
+from groundstop.llm.vocabulary import BLOCK_BYTES, PLACE_BITS, Vocabulary, WordCounts, encode_corpus
 from groundstop.operators.lookup import Lookup
 from groundstop.runtime import collect_at_most, release, task_count
 

@@ -71,12 +71,34 @@ def sort_keys(columns: Iterable[np.ndarray]) -> np.ndarray:
 
 def tally(columns: Sequence[np.ndarray], amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One row number per distinct row, in sorted order, and the sum of the amounts of each."""
-    keys = sort_keys(columns)
-    order = np.argsort(keys)
-    starts = run_starts(keys[order])
+    row_bits = len(amounts).bit_length()
+    digits, rows, order = _digits(columns, 63 - row_bits), np.arange(len(amounts)), slice(None)
+    # Sorting plain integers is several times as fast as argsort, so the row numbers ride along in the low bits.
+    for digit in reversed(digits):
+        keys = digit[order] << row_bits
+        keys |= rows
+        keys.sort()
+        order = rows[order][keys & (2**row_bits - 1)]
+    starts = run_starts(keys >> row_bits, *(digit[order] for digit in digits[1:]))
     return order[starts], np.add.reduceat(amounts[order], starts)
 
 
+def _digits(columns: Sequence[np.ndarray], bits: int) -> list[np.ndarray]:
+    """The used bits of the columns side by side, cut into integers of so many bits, the most significant first."""
+    digits, free = [np.zeros(len(columns[0]), np.int64)], bits
+    for values in columns:
+        width = int(values.max(initial=0)).bit_length()
+        while width > free:
+            width -= free
+            digits[-1] = digits[-1] << free | values >> width
+            digits.append(np.zeros(len(values), np.int64))
+            values, free = values & (2**width - 1), bits
+        digits[-1] <<= width
+        digits[-1] |= values
+        free -= width
+    return digits
+
+
 def _planes(columns: Sequence[np.ndarray]) -> tuple[bytes, list[np.ndarray]]:
     """Integers are split into their bytes, of which the high ones are mostly alike, and unused ones left out."""
     widths, planes = [], []

@@ -19,17 +19,19 @@ from pyspark.sql import functions as F
 
 from groundstop.llm import parcels
 from groundstop.llm.batches import joined, owners, slices, split_words
-from groundstop.runtime import collect_at_most, release, stage
+from groundstop.llm.steps import stage_step
+from groundstop.runtime import collect_at_most, partition_count, release, task_count
 
 UNKNOWN = 0
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 8 << 20
 # A document's number is its block's number followed by so many bits for its place in the block.
 PLACE_BITS = 14
 
 # No UTF-8 text holds this byte, so no word can be mistaken for the end mark.
 _END_MARK = b"\xff"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROW_BITS = 33
+_WORDS_PER_TASK = (10_000, 150_000)
+_LISTED_WORDS = 1 << 16
 
 
 class WordCounts(NamedTuple):
@@ -46,7 +48,10 @@ class WordCounts(NamedTuple):
 
     def of(self, numbers: np.ndarray) -> np.ndarray:
         """The count of each word, and zero for ``UNKNOWN``."""
-        return np.append(0, self.counts)[np.searchsorted(self.first_numbers, numbers, side="right")]
+        runs = np.searchsorted(self.first_numbers, np.arange(_LISTED_WORDS), side="right").take(numbers, mode="clip")
+        rare = np.flatnonzero(numbers >= _LISTED_WORDS)
+        runs[rare] = np.searchsorted(self.first_numbers, numbers[rare], side="right")
+        return np.append(0, self.counts)[runs]
 
 
 @dataclass(frozen=True)
@@ -60,7 +65,7 @@ class Vocabulary:
     def encode(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """The blocks of other documents, as :func:`encode_corpus` gives them. None of them counts as training."""
         local, block_no = _numbered(_local_blocks(docs, F.lit(False), block_bytes))
-        return _renumbered(local, block_no, self.table)
+        return _renumbered(local, block_no, self)
 
 
 def encode_corpus(docs: DataFrame, training: Column, block_bytes: int = BLOCK_BYTES) -> tuple[Vocabulary, DataFrame]:
@@ -79,18 +84,8 @@ def encode_corpus(docs: DataFrame, training: Column, block_bytes: int = BLOCK_BY
     by_count = table.groupBy("count").agg(F.min("number").alias("first"), F.count("*").alias("words"))
     runs = collect_at_most(by_count.select("first", "count", "words"), math.isqrt(2 * (tokens or 0)), "distinct counts")
     counts = WordCounts(*np.array(sorted(runs), np.int64).reshape(-1, 3).T.copy())
-    return Vocabulary(table.drop("count"), counts, end or UNKNOWN), _renumbered(local, block_no, table)
-
-
-def stage_step(df: DataFrame) -> DataFrame:
-    """Stage a table and have Spark drop the shuffle files behind it at once, so that steps do not add up on disk."""
-    settings = df.sparkSession.conf
-    earlier = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        return stage(df)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, earlier)
+    vocabulary = Vocabulary(table.drop("count"), counts, end or UNKNOWN)
+    return vocabulary, _renumbered(local, block_no, vocabulary)
 
 
 def _numbered(df: DataFrame) -> tuple[DataFrame, Column]:
@@ -131,7 +126,7 @@ def _local_blocks(docs: DataFrame, training: Column, block_bytes: int) -> DataFr
     return rows.mapInArrow(blocks, schema)
 
 
-def _renumbered(local: DataFrame, block_no: Column, vocabulary: DataFrame) -> DataFrame:
+def _renumbered(local: DataFrame, block_no: Column, vocabulary: Vocabulary) -> DataFrame:
     """Replace a staged table of local blocks by one in the numbers of the vocabulary."""
 
     def renumber(block: pa.Table, found: pa.Table) -> pa.Table:
@@ -141,8 +136,13 @@ def _renumbered(local: DataFrame, block_no: Column, vocabulary: DataFrame) -> Da
         return block.drop_columns("tokens").append_column("tokens", pa.array([parcels.pack([numbers[tokens]])]))
 
     wanted = local.select(block_no.alias("block_no"), F.posexplode("words").alias("place", "word"))
-    found = wanted.join(vocabulary, "word").select("block_no", "place", "number")
+    # The vocabulary's size decides the partitions, so that each part of it fits a hash table and nothing is sorted.
+    tasks = task_count(local.sparkSession, int(vocabulary.counts.words.sum()), _WORDS_PER_TASK)
+    tasks = max(tasks, partition_count(local))
+    known = vocabulary.table.repartition(tasks, "word").hint("shuffle_hash")
+    found = wanted.repartition(tasks, "word").join(known, "word").select("block_no", "place", "number")
     blocks = local.select(block_no.alias("block_no"), "doc_ids", "documents", "tokens")
-    stored = stage_step(blocks.groupBy("block_no").cogroup(found.groupBy("block_no")).applyInArrow(renumber, blocks.schema))
+    by_block = blocks.groupBy("block_no").cogroup(found.groupBy("block_no"))
+    stored = stage_step(by_block.applyInArrow(renumber, blocks.schema))
     release(local)
     return stored

@@ -112,3 +112,5 @@ def test_parcels_keep_their_values_and_sort_keys_do_not_overflow():
     dealt = [parcel for _, parcel in parcels.deal(np.arange(500) // 77, columns)]
     assert all(np.array_equal(*pair) for pair in zip(parcels.unpack(dealt), columns, strict=True))
     assert np.array_equal(np.argsort(parcels.sort_keys(columns[:3])), np.lexsort(columns[2::-1]))
+    rows, sums = parcels.tally([np.tile(values, 2) for values in columns[:3]], np.ones(1000))
+    assert np.array_equal(rows, np.lexsort(columns[2::-1])) and set(sums) == {2}
