@@ -28,13 +28,12 @@ _path_of_staged: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach: ``spark.checkpoint.dir``, or else one in the warehouse."""
+    """The folder that every executor can reach: ``spark.checkpoint.dir``. On one machine the warehouse can stand in."""
     if named := spark.conf.get(SHARED_FOLDER_SETTING, None):
         return files.qualified(spark, named)
-    warehouse = files.qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))
-    if warehouse.startswith("file:") and spark.sparkContext.master.partition("[")[0] != "local":
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return files.join(warehouse, "groundstop")
+    return files.qualified(spark, files.join(spark.conf.get("spark.sql.warehouse.dir"), "groundstop"))
 
 
 def scratch_folder(spark: SparkSession) -> str:
