@@ -22,6 +22,8 @@ _SALTS_PER_TASK = 8
 # A stream's hot keys cannot be known beforehand, so all of its keys are spread over this many tasks.
 _STREAM_SALTS = 16
 _WORD_BYTES = 8
+# What a broadcast hash table takes per row beyond the row's values.
+_ENTRY_BYTES = 64
 
 
 class Lookup:
@@ -36,7 +38,7 @@ class Lookup:
         self.keys = list(keys)
         self.match_nulls = match_nulls
         row_bytes = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in table.schema)
-        self.row_count, size = self.table.selectExpr("count(*)", f"sum({row_bytes})").first()
+        self.row_count, size = self.table.selectExpr("count(*)", f"sum({_ENTRY_BYTES} + {row_bytes})").first()
         limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
         self.is_small = (size or 0) <= int(limit)
 
