@@ -30,6 +30,8 @@ from groundstop.llm.steps import stage_step
 from groundstop.llm.vocabulary import BLOCK_BYTES, PLACE_BITS, Vocabulary, WordCounts, encode_corpus
 from groundstop.operators.lookup import Lookup
 from groundstop.runtime import collect_at_most, release, task_count
+from groundstop.sources import files
+from groundstop.sources.outputs import OutputFolder
 
 ORDER = 3
 SHARD_TOKENS = 1_000_000
@@ -38,6 +40,7 @@ SCORING_ROUNDS = 2
 
 _LEAST_SHARDS_PER_ROUND = 32
 _DOCUMENTS_PER_SUM_BITS = 18
+_NOTES = "model.json"
 _PARCELS = "shard bigint, parcel binary"
 
 
@@ -77,7 +80,7 @@ class Level(NamedTuple):
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A fitted model. Its vocabulary and the tables of its levels, from bigrams up, lie in the shared folder."""
+    """A fitted model: its vocabulary, and its levels from bigrams up. Until it is saved, the tables are staged."""
 
     vocabulary: Vocabulary
     unigrams: Unigrams
@@ -95,14 +98,7 @@ class KatzModel:
         shards = task_count(blocks.sparkSession, vocabulary.counts.tokens, (max(shard_tokens // 20, 1), shard_tokens))
         spreading = _Spreading(shards, max(shard_tokens // 4, 1), vocabulary.counts, end)
         router = spreading.for_bigrams()
-
-        def count(rows: Iterator[tuple], router: Router = router) -> Iterator[tuple]:
-            for documents, tokens in rows:
-                grams, _, trains = block_grams(documents, tokens, order, end)
-                yield from router.deal([values[trains] for values in grams], np.ones(trains.sum(), np.int64))
-
-        counted = _merged(map_rows(blocks.select("documents", "tokens"), count, _PARCELS), router, order, spreading.limit)
-        levels = []
+        counted, levels = _merged(_training_grams(blocks, router, order, end), router, order, spreading.limit), []
         while True:
             estimator = _estimator(counted, router, order, levels[-1].discounts if levels else unigrams)
             _, spread_weights = normalise(*estimator.spread_sums)
@@ -114,6 +110,41 @@ class KatzModel:
             lower, counted = counted, _merged(_passed_up(counted, estimator, router), router, order, spreading.limit)
             release(lower)
 
+    @classmethod
+    def load(cls, folder: OutputFolder) -> KatzModel:
+        """Read what :meth:`save` wrote."""
+        version = folder.published()
+        notes = files.read_json(folder.spark, version.path_of(_NOTES))
+        counts = WordCounts(*(np.array(values, np.int64) for values in notes["word_counts"]))
+
+        def level(order: int, note: dict) -> Level:
+            router = Router(order, note["shards"], *(np.array(note[key], np.int64) for key in ("spread", "widths")))
+            table = version.read_table(f"order_{order}")
+            return Level(router, Discounts(np.array(note["discounts"])), np.array(note["weights"]), table)
+
+        levels = tuple(level(order, note) for order, note in enumerate(notes["levels"], start=2))
+        vocabulary = Vocabulary(version.read_table("vocabulary"), counts, notes["end"])
+        return cls(vocabulary, Unigrams.of(counts), levels, notes["shard_tokens"])
+
+    def save(self, folder: OutputFolder) -> None:
+        """Publish the vocabulary, one table per order and the few figures beside them as the folder's new version."""
+        levels = [
+            {
+                "shards": router.shards,
+                "spread": router.spread_contexts.tolist(),
+                "widths": router.spread_widths.tolist(),
+                "weights": weights.tolist(),
+                "discounts": discounts.amounts.tolist(),
+            }
+            for router, discounts, weights, _ in self.levels
+        ]
+        word_counts = [values.tolist() for values in self.vocabulary.counts]
+        notes = dict(levels=levels, word_counts=word_counts, end=self.vocabulary.end, shard_tokens=self.shard_tokens)
+        tables = {f"order_{level.router.order}": level.table for level in self.levels}
+        with folder.publishing() as version:
+            version.write_tables(vocabulary=self.vocabulary.table, **tables)
+            files.publish_json(folder.spark, version.path, _NOTES, notes)
+
     def score(self, blocks: DataFrame) -> DataFrame:
         """``doc_id, trained_on, n_tokens, n_known, base_score, score`` for each document of an encoded corpus.
 
@@ -221,6 +252,17 @@ def _in_batches(stream: Iterable[bytes], rows: int) -> Iterator[list[bytes]]:
         yield batch
 
 
+def _training_grams(blocks: DataFrame, router: Router, model_order: int, end: int) -> DataFrame:
+    """Each block's distinct n-grams of the model's full length with their counts, dealt to the shards."""
+
+    def count(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for documents, tokens in rows:
+            grams, _, trains = block_grams(documents, tokens, model_order, end)
+            yield from router.deal([values[trains] for values in grams], np.ones(trains.sum(), np.int64))
+
+    return map_rows(blocks.select("documents", "tokens"), count, _PARCELS)
+
+
 def _merged(arriving: DataFrame, router: Router, model_order: int, frequent_above: int) -> DataFrame:
     """Add up what each shard was sent, and note what the discounts and the next order's router need to know."""
 
@@ -359,7 +401,7 @@ def _documents(blocks: DataFrame, counts: WordCounts) -> DataFrame:
             base = np.add.reduceat(np.log10(seen + 0.5) - log_total, starts)
             yield np.arange(len(lengths)) + (block_no << PLACE_BITS), doc_ids, trains > 0, lengths, known, base
 
-    types = dict(doc_no="long", doc_id="long", trained_on="boolean", n_tokens="long", n_known="long", base_score="double")
-    schema = ", ".join(f"{name} array<{kind}>" for name, kind in types.items())
+    schema = """doc_no array<bigint>, doc_id array<bigint>, trained_on array<boolean>,
+        n_tokens array<bigint>, n_known array<bigint>, base_score array<double>"""
     lists = map_rows(blocks.select("block_no", "doc_ids", "documents", "tokens"), describe, schema)
-    return lists.select(F.inline(F.arrays_zip(*types)))
+    return lists.select(F.inline(F.arrays_zip(*lists.columns)))

@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import starmap
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from groundstop.llm import katz, parcels
 from groundstop.llm.vocabulary import encode_corpus
+from groundstop.sources.outputs import OutputFolder
 from tests.llm.texts import documents, odd_rows, prose
 from tests.support import assert_same_rows, by_key
 
@@ -91,11 +93,15 @@ def test_the_plain_model_sums_to_one_in_every_context():
         assert probability(context, UNSEEN) > 0
 
 
-def test_a_fitted_model_prefers_new_text_in_the_order_that_it_learned(spark):
+def test_a_saved_model_prefers_new_text_in_the_order_that_it_learned(spark, tmp_path):
     texts = [f"{prose(seed, 20)} the cat sat on the mat" for seed in range(30)]
     vocabulary, blocks = encode_corpus(documents(spark, enumerate(texts)), F.lit(True))
     new = documents(spark, enumerate(["the cat sat on the mat", "mat the on sat cat the"]))
-    scores = by_key(katz.KatzModel.fit(vocabulary, blocks).score(vocabulary.encode(new)), "doc_id")
+    katz.KatzModel.fit(vocabulary, blocks, shard_tokens=100).save(OutputFolder(spark, tmp_path))
+    model, probability = katz.KatzModel.load(OutputFolder(spark, tmp_path)), plain_model(texts, 3)
+    scores = by_key(model.score(model.vocabulary.encode(new)), "doc_id")
+    for doc_id, text, *_ in new.collect():
+        assert scores[doc_id]["score"] == pytest.approx(sum(map(math.log10, starmap(probability, grams_of(text, 3)))))
     assert scores[0]["base_score"] == pytest.approx(scores[1]["base_score"])
     assert scores[0]["score"] > scores[0]["base_score"] > scores[1]["score"]
 
