@@ -1,4 +1,4 @@
-"""The text operators as jobs over the tables ``documents``, ``labels``, ``benchmark`` and ``pages`` of a data folder."""
+"""The text operators as jobs over the ``documents``, ``labels``, ``benchmark`` and ``pages`` of a data folder."""
 
 from __future__ import annotations
 

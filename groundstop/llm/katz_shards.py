@@ -63,7 +63,7 @@ def normalise(total: np.ndarray, freed: np.ndarray, lower_mass: np.ndarray) -> t
 
 @dataclass(frozen=True)
 class Router:
-    """Sends n-grams to the shard of their context. Frequent contexts, given by hash, spread their words over several."""
+    """Sends n-grams to the shard of their context. Frequent contexts, given by hash, are spread over several."""
 
     order: int
     shards: int

@@ -92,7 +92,8 @@ def measure_lines(texts: pa.Array) -> Lines:
     }
     matrix = np.minimum(np.column_stack([features[name] for name in FEATURE_PRIORS]), 1.0)
     number = kept - first_line[text_of_line[kept]]
-    return Lines(np.searchsorted(kept, first_line), number, word_count, chars, symbols, duplicate[kept], repeated, matrix)
+    bounds = np.searchsorted(kept, first_line)
+    return Lines(bounds, number, word_count, chars, symbols, duplicate[kept], repeated, matrix)
 
 
 def _in_repeated_window(word: np.ndarray, text: np.ndarray) -> np.ndarray:

@@ -59,7 +59,7 @@ class Encoder:
         self.word_ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, each followed by ``end_id``, and the offsets that bound them. Null is empty."""
+        """The ids of all texts, each followed by ``end_id``, and the offsets that bound them. Null is empty."""
         ids, bounds = self._by_text(texts) if self.token_bytes is None else self._by_word(texts)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 

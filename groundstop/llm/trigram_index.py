@@ -63,8 +63,8 @@ def build_index(docs: DataFrame, only: Collection[str] | None = None) -> DataFra
     cut = docs.select("doc_id", F.explode(F.when(long_text, passages).otherwise(F.array("text"))).alias("passage"))
     wanted = "..." if only is None else _any_string(sorted(only))
     trigrams = F.array_distinct(F.regexp_extract_all(F.lower("passage"), F.lit(f"(?s)(?=({wanted}))")))
-    occurrences = cut.select(block_of_id().alias("block"), bit_of_id().alias("bit"), F.explode(trigrams).alias("trigram"))
-    return occurrences.groupBy("trigram", "block").agg(F.bit_or("bit").alias("bitmap"))
+    found = cut.select(block_of_id().alias("block"), bit_of_id().alias("bit"), F.explode(trigrams).alias("trigram"))
+    return found.groupBy("trigram", "block").agg(F.bit_or("bit").alias("bitmap"))
 
 
 def search(index: DataFrame, queries: Mapping[str, TrigramQuery]) -> DataFrame:

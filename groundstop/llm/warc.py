@@ -144,8 +144,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     stored = stage(pages.withColumn("payload_bytes", F.length("payload").cast("bigint")).drop("payload", "url"))
     responses, revisits = stored.where("record_type = 'response'"), stored.where("record_type = 'revisit'")
     visited = responses.join(revisits.select(F.col("refers_to").alias("record_id")).distinct(), "record_id")
-    originals = visited.groupBy("record_id").agg(F.min(F.struct("page_id", "payload_bytes", "payload_digest")).alias("of"))
-    resolved = Lookup(originals, ["record_id"]).attach(revisits, ["refers_to"])
+    original = F.min(F.struct("page_id", "payload_bytes", "payload_digest")).alias("of")
+    resolved = Lookup(visited.groupBy("record_id").agg(original), ["record_id"]).attach(revisits, ["refers_to"])
     return responses.select(
         "page_id", "payload_bytes", "payload_digest", "record_type", F.lit(None).cast("bigint").alias("refers_to")
     ).union(resolved.select("page_id", "of.payload_bytes", "of.payload_digest", "record_type", "of.page_id"))

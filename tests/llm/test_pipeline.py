@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -25,7 +24,7 @@ TEXTS = {
 
 
 def with_all_columns(docs):
-    return docs.withColumns({"lang": F.lit("xx"), "source": F.lit(None).cast("string"), "n_chars": F.lit(-1).cast("long")})
+    return docs.selectExpr("*", "'xx' AS lang", "string(NULL) AS source", "-1L AS n_chars")
 
 
 @pytest.fixture(scope="module")

@@ -63,7 +63,8 @@ def test_components_follow_long_chains_and_large_stars(spark, as_if_large):
 
 def test_groups_match_brute_force_on_copies_and_odd_rows(spark):
     original = prose(1, 3000)
-    rows = [*odd_rows(), (9, original), (3, original.upper().replace("É", "é")), (7, original + " more"), (1, prose(2, 900))]
+    copies = [(9, original), (3, original.upper().replace("É", "é")), (7, original + " more")]
+    rows = [*odd_rows(), *copies, (1, prose(2, 900))]
     prints = [plain_simhash(text) for _, text in rows]
     root = smallest_reachable(prints, all_near_pairs(prints, 3))
 

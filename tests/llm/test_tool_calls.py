@@ -65,7 +65,8 @@ def test_results_follow_their_calls_in_the_order_of_their_dependencies(spark):
     assert not any(row.problems for row in rows)
     assert rows[0].message == '{"content":"Say \\"é\\"\\n","role":"user"}'
     assert rows[1].message.startswith(
-        '{"content":null,"role":"assistant","tool_calls":[{"arguments":{"limit":2,"query":"é"},"id":"a","name":"search"}'
+        '{"content":null,"role":"assistant","tool_calls":['
+        '{"arguments":{"limit":2,"query":"é"},"id":"a","name":"search"}'
     )
     assert [call["id"] for call in json.loads(rows[1].message)["tool_calls"]] == ["a", "b", "c"]
     assert rows[2].message == '{"content":"of a","role":"tool","tool_call_id":"a"}'
