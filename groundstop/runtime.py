@@ -46,8 +46,10 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the scratch folder."""
-    return files.join(scratch_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    """An unused path in the scratch folder. What is written there counts as staged."""
+    path = files.join(scratch_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    _staged_paths.add(path)
+    return path
 
 
 def default_output_path(spark: SparkSession) -> str:
@@ -67,7 +69,6 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def stage(df: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet: for wide tables whose readers each need few columns."""
     path = scratch_path(df.sparkSession, "stage")
-    _staged_paths.add(path)
     df.write.parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     _path_of_staged[stored] = path
