@@ -27,7 +27,7 @@ def link_codes(sources: Mapping[str, DataFrame]) -> DataFrame:
 
     # The lowest and highest candidate tell one from several, so a name that many codes share makes no pairs.
     extremes = F.min("listed_code").alias("lowest"), F.max("listed_code").alias("highest")
-    candidates = Lookup(names.where(F.col("airport_name") != "").groupBy("airport_name").agg(*extremes), ["airport_name"])
+    candidates = Lookup(names.where("airport_name <> ''").groupBy("airport_name").agg(*extremes), ["airport_name"])
     own, lowest, highest = F.max("listed_code"), F.min("lowest"), F.max("highest")
     match = F.when(own.isNotNull(), "direct").when(lowest == highest, "by_name").when(lowest < highest, "ambiguous")
     airport = F.coalesce(own, F.when(lowest == highest, lowest))

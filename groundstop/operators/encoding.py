@@ -97,7 +97,7 @@ class OneHotEncoder:
         """Replace the features with their indicator columns. Those that differ only in case get working names."""
         kept, indicators = [name for name in df.columns if name not in self.features], self.indicators
         names = distinct_names([*kept, *(level.column_name for level in indicators)])[len(kept) :]
-        encoded = (named(level.applies().cast("int"), name, level.column_name) for level, name in zip(indicators, names))
+        encoded = (named(each.applies().cast("int"), name, each.column_name) for each, name in zip(indicators, names))
         return df.select(*map(column, kept), *encoded)
 
     def indicator_values(self) -> Column:

@@ -137,7 +137,7 @@ def evaluate(outcomes: DataFrame, groups: Sequence[str], threshold: float = DECI
 
 
 def ranking_of_each(scored: DataFrame, count: int) -> list[tuple[float | None, float | None]]:
-    """Both exact ranking metrics for each of ``count`` ways of scoring rows with a ``label`` and an array ``scores``."""
+    """Both exact ranking metrics of each place in ``scores``, for rows with a ``label`` and ``count`` scores."""
     if not count:
         return []
     limit = MOST_SCORES_TO_SHARE // count

@@ -104,7 +104,8 @@ def recalibrate_scores(
     else:
         knots = output.write_table("calibration_map", fit_isotonic(metrics.as_outcomes(forecasts, LABEL), *_MODEL))
     calibrated = calibrate(forecasts, knots, *_MODEL)
-    stages = rows_of({"stage": "before", "score": F.col("score")}, {"stage": "after", "score": F.col("calibrated_score")})
+    before, after = F.col("score"), F.col("calibrated_score")
+    stages = rows_of({"stage": "before", "score": before}, {"stage": "after", "score": after})
     outcomes = metrics.as_outcomes(calibrated.select(*_MODEL, LABEL, stages), LABEL)
     output.write_table("calibration", metrics.calibration(outcomes, [*_MODEL, "stage"]))
     return calibrated.select("forecast_id", *_MODEL, "score", "calibrated_score")
