@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -57,9 +58,16 @@ def numbered_name(number: int) -> str:
 
 
 def latest_number(spark: SparkSession, folder: str) -> int | None:
-    """The highest number in a folder with a series of JSON files, or ``None`` if it has none."""
-    names = list_names(spark, folder)
-    return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=None)
+    """The last number in a gapless series of JSON files from 0, if any. A long series is bisected, not listed."""
+
+    def is_absent(number: int) -> bool:
+        file_system, location = locate(spark, join(folder, numbered_name(number)))
+        return not file_system.exists(location)
+
+    beyond = 0
+    while not is_absent(beyond):
+        beyond = 2 * beyond + 1
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_absent) - 1 if beyond else None
 
 
 def locate(spark: SparkSession, path: str):

@@ -55,6 +55,13 @@ def deliver(inbox, table, rows, days_old=0):
     os.utime(inbox / f"{name}.parquet", (moment, moment))
 
 
+def test_the_latest_of_a_series_of_notes_is_found(spark, tmp_path):
+    assert files.latest_number(spark, tmp_path / "absent") is None
+    for number in range(18):
+        files.publish_json(spark, tmp_path, files.numbered_name(number), {})
+        assert files.latest_number(spark, tmp_path) == number
+
+
 def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, F.col("month"))
     table.commit(small_table(spark, [(1, 1), (2, 2), (3, 3)], "id int, month int"))
