@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from groundstop.llm.batches import offsets_of, owners, slices
 from groundstop.llm.line_crf import LineCrf
 from groundstop.llm.line_features import FEATURE_PRIORS, measure_lines
+from groundstop.llm.selection import sample_per_class
 from groundstop.operators.lookup import Lookup
-from groundstop.operators.ordering import top_rows_per_group
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
@@ -47,7 +47,7 @@ def fit_line_model(
     """
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
     clear = verdicts.where(F.col("label").isin(0, 1)).withColumn("label", F.col("label").cast("bigint"))
-    chosen = top_rows_per_group(clear, ["label"], [F.xxhash64("doc_id")], sample_documents).select("doc_id", "label")
+    chosen = sample_per_class(clear, "label", sample_documents).select("doc_id", "label")
     sample = Lookup(chosen, ["doc_id"]).attach(docs.select("doc_id", "text")).where(F.col("label").isNotNull())
     passages = sample.select(F.xxhash64("doc_id", "text").alias("source"), "label", "text").mapInArrow(
         _passages, "source bigint, first_line bigint, label bigint, features array<double>"

@@ -1,11 +1,16 @@
-"""Selecting documents by a table of ids. While that table is small by measure, the texts are not shuffled."""
+"""Selecting documents at random or by a table of ids. While that table is small, the texts are not shuffled."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from groundstop.functions.draws import random_fraction
 from groundstop.operators.lookup import Lookup
+from groundstop.operators.ordering import top_rows_per_group
+from groundstop.runtime import collect_at_most
+
+MOST_CLASSES = 2000
 
 
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -18,6 +23,18 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return _lookup(ids).not_matching(boxed(docs)).select("row.*")
 
 
+def sample_per_class(docs: DataFrame, label: str, size: int) -> DataFrame:
+    """Up to ``size`` rows of each class, drawn by their ids and numbered by ``sort_rank``.
+
+    Only draws low enough to stand a chance leave the scan, so a large class does not meet in one task.
+    """
+    draw = random_fraction(F.col("doc_id"), "sample")
+    found = collect_at_most(docs.groupBy(label).agg(F.count("*"), F.min(draw)), MOST_CLASSES, f"values of {label}")
+    limits = (value for name, rows, lowest in found for value in (name, max((2 * size + 50) / rows, lowest)))
+    contenders = docs.where(draw <= F.create_map(*map(F.lit, limits))[F.col(label)]) if found else docs
+    return top_rows_per_group(contenders, [label], [draw, F.xxhash64(*docs.columns)], size)
+
+
 def boxed(docs: DataFrame) -> DataFrame:
     """``doc_id, row``, with all columns inside ``row``, where no working column can clash with them."""
     return docs.select("doc_id", F.struct("*").alias("row"))
