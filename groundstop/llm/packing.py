@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from groundstop.llm import batches
 from groundstop.llm.steps import stage_step
 from groundstop.llm.tokenizing import Encoder, read_tokenizer
-from groundstop.operators.lookup import Lookup
 from groundstop.operators.ordering import rank_rows
 from groundstop.runtime import collect_at_most, small_table
 
@@ -135,7 +134,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
         (F.col("first_sequence") + F.call_function("div", within, F.col("per_sequence"))).alias("sequence_id"),
         (F.col("first_offset") + within % F.col("per_sequence") * F.col("length")).alias("offset"),
     )
-    return Lookup(places, ["row"]).attach(stored).select("whole.*", "sequence_id", "offset")
+    return stored.join(places, "row").select("whole.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
