@@ -78,7 +78,8 @@ def test_a_hold_out_is_exact_in_any_layout(spark, monkeypatch, negatives, positi
 
 def test_the_split_is_even_across_carriers_and_is_written_whole(spark, medium_dir, tmp_path):
     sides = by_key(sampling.stratified_split(spark, medium_dir, tmp_path), "row_id")
-    train, test = (rows_of(OutputFolder(spark, tmp_path).read_table(name)) for name in ("train", "test"))
+    written = OutputFolder(spark, tmp_path / "sides")
+    train, test = (rows_of(written.read_table(f"split_name={name}")) for name in ("train", "test"))
     assert (len(train), len(test), len(test[0])) == (40_000, 10_000, 25)
     assert all(sides[row["row_id"]]["split_name"] == "test" for row in test)
     for name in ("airline", "flight_month"):
