@@ -39,7 +39,7 @@ SHARD_TOKENS = 1_000_000
 SCORING_ROUNDS = 2
 
 _LEAST_SHARDS_PER_ROUND = 32
-_DOCUMENTS_PER_SUM_BITS = 18
+_DOCUMENTS_PER_SUM_BITS = 16
 _NOTES = "model.json"
 _PARCELS = "shard bigint, parcel binary"
 
@@ -318,20 +318,21 @@ def _passed_up(counted: DataFrame, estimator: _Estimator, router: Router) -> Dat
         for (parcel,) in rows:
             shard = estimator.read(parcel)
             denominators, _ = estimator.normalised(shard)
-            yield from router.deal(shard.longest, shard.occurrences, shard.per_row(denominators))
+            yield from router.send([*shard.longest, shard.occurrences, *shard.per_row(denominators)])
 
     return map_rows(counted.select("parcel"), pass_up, _PARCELS)
 
 
 def _tokens_by_shard(blocks: DataFrame, router: Router, end: int, turn: int, rounds: int) -> DataFrame:
-    """For the shards of one round: n-grams, the number of their document, and how often it has them."""
+    """For the shards of one round: each token's n-gram and the number of its document."""
 
     def deal(rows: Iterator[tuple]) -> Iterator[tuple]:
         for block_no, documents, tokens in rows:
             grams, place, _ = block_grams(documents, tokens, router.order, end)
-            due = np.flatnonzero(router.shard_of(grams) % rounds == turn)
+            shard = router.shard_of(grams)
+            due = np.flatnonzero(shard * rounds // router.shards == turn)
             columns = [*(values[due] for values in grams), place[due] + (block_no << PLACE_BITS)]
-            yield from router.deal(columns, np.ones(len(due), np.int64))
+            yield from router.send(columns, shard[due])
 
     return map_rows(blocks.select("block_no", "documents", "tokens"), deal, _PARCELS)
 
@@ -350,7 +351,7 @@ def _answered(waiting: DataFrame, level: Level, below: Router | Unigrams, shard_
                 table = Table(parcels.unpack([next(members)[0]]), parcels.unpack([contexts]), discounts)
                 continue
             for batch in _in_batches((parcel for parcel, _ in members), max(shard_tokens // 2, 1)):
-                *grams, doc_no, times = parcels.unpack(batch)
+                *grams, doc_no = parcels.unpack(batch)
                 seen, factors = table.look_up(grams)
                 unseen = np.flatnonzero(~seen)
                 grams = [values[unseen] for values in grams]
@@ -359,8 +360,8 @@ def _answered(waiting: DataFrame, level: Level, below: Router | Unigrams, shard_
                 if isinstance(below, Unigrams):
                     factors[unseen] *= below.probability(grams[0])
                 else:
-                    yield from ((True, *row) for row in below.deal([*grams[:-1], doc_no[unseen]], times[unseen]))
-                first, sums = parcels.tally([doc_no], times * np.log10(factors))
+                    yield from ((True, *row) for row in below.send([*grams[:-1], doc_no[unseen]]))
+                first, sums = parcels.tally([doc_no], np.log10(factors))
                 ranges = doc_no[first] >> _DOCUMENTS_PER_SUM_BITS
                 yield from ((False, *row) for row in parcels.deal(ranges, [doc_no[first], sums]))
 

@@ -6,11 +6,13 @@ The first ``order`` columns are the n-gram of that order, and all of those but t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from groundstop.llm import parcels
 from groundstop.llm.batches import find, mixed, offsets_of, owners, run_starts
@@ -73,9 +75,10 @@ class Router:
     def shard_of(self, grams: Grams) -> np.ndarray:
         """The shard of each n-gram."""
         address = mixed(grams[1 : self.order])
-        is_spread, places = find(self.spread_contexts, address.view(np.int64))
-        address[is_spread] += mixed([grams[0][is_spread]]) % self.spread_widths[places].astype(np.uint64)
-        return (address % np.uint64(self.shards)).astype(np.int64)
+        places = pc.index_in(address.view(np.int64), pa.array(self.spread_contexts))
+        spread, widths = np.flatnonzero(places.is_valid()), self.spread_widths[places.drop_null().to_numpy()]
+        address[spread] += mixed([grams[0][spread]]) % widths.astype(np.uint64)
+        return (address - address // np.uint64(self.shards) * np.uint64(self.shards)).view(np.int64)
 
     def sorting(self, columns: Grams) -> Grams:
         """The columns in the order that brings equal contexts together, and within those equal words."""
@@ -85,8 +88,13 @@ class Router:
         """Parcels by shard of the distinct rows, each with the sum of its amounts and what it carries."""
         shard = self.shard_of(columns)
         rows, sums = parcels.tally([shard, *self.sorting(columns)], amounts)
-        chosen = [values[rows] for values in (*columns, *carried)]
-        return list(parcels.deal(shard[rows], [*chosen[: len(columns)], sums, *chosen[len(columns) :]]))
+        shard, *chosen = (parcels.narrowed(values).take(rows) for values in (shard, *columns, *carried))
+        return list(parcels.deal(shard, [*chosen[: len(columns)], sums, *chosen[len(columns) :]]))
+
+    def send(self, columns: Grams, shard: np.ndarray | None = None) -> Iterator[tuple[int, bytes]]:
+        """Parcels by shard of the rows as they are, for rows that hardly repeat. Their shards may be known already."""
+        shard = self.shard_of(columns) if shard is None else shard
+        return parcels.deal(shard, columns, parcels.rough_order([shard, *columns[1 : self.order]]))
 
 
 def block_grams(documents: bytes, tokens: bytes, order: int, end: int) -> tuple[Grams, np.ndarray, np.ndarray]:
@@ -131,10 +139,10 @@ class Table:
     """One stored shard of one order: sorted n-grams with counts, and per context its denominator and backoff weight."""
 
     def __init__(self, grams: Grams, contexts: Grams, discounts: Discounts):
-        (self.words, *history, self.counts), (self.denominators, self.weights) = grams, contexts
-        self.discounts = discounts
+        (self.words, *history, counts), (denominators, self.weights) = grams, contexts
         starts = run_starts(*history)
         self.contexts, self.context = [values[starts] for values in history], owners(np.append(starts, len(self.words)))
+        self.probabilities = discounts.probability(counts, denominators[self.context])
 
     @classmethod
     def empty(cls, order: int, discounts: Discounts) -> Table:
@@ -146,10 +154,11 @@ class Table:
         """Whether each n-gram was seen, and its probability if so. Otherwise its context's backoff weight, or 1."""
         seen, factors = np.zeros(len(grams[0]), bool), np.ones(len(grams[0]))
         rows, context = _matches(self.contexts, grams[1:])
-        factors[rows] = self.weights[context]
         among, gram = _matches([self.context, self.words], [context, grams[0][rows]])
         seen[rows[among]] = True
-        factors[rows[among]] = self.discounts.probability(self.counts[gram], self.denominators[context[among]])
+        factors[seen] = self.probabilities[gram]
+        backing_off = ~seen[rows]
+        factors[rows[backing_off]] = self.weights[context[backing_off]]
         return seen, factors
 
 

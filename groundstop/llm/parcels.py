@@ -25,14 +25,23 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
     return _compress(*_planes(columns), slice(0, len(columns[0])), zstandard.ZstdCompressor(level=1))
 
 
-def deal(addresses: np.ndarray, columns: Sequence[np.ndarray]) -> Iterator[tuple[int, bytes]]:
-    """One parcel per run of rows with the same address."""
+def deal(
+    addresses: np.ndarray, columns: Sequence[np.ndarray], rows: np.ndarray | None = None
+) -> Iterator[tuple[int, bytes]]:
+    """One parcel per run of rows with the same address, among all rows or the given ones in their order."""
+    if rows is not None:
+        addresses, *columns = (narrowed(values).take(rows) for values in (addresses, *columns))
     (widths, planes), compressor = _planes(columns), zstandard.ZstdCompressor(level=1)
     bounds = [*run_starts(addresses).tolist(), len(addresses)]
     for start, stop in zip(bounds, bounds[1:]):
         yield int(addresses[start]), _compress(widths, planes, slice(start, stop), compressor)
 
 
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Integers in the smallest type that holds them. Picking rows at random is much faster when more fit the cache."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
 def row_count(parcel: bytes) -> int:
     """How many rows a parcel holds."""
     return struct.unpack_from(_HEADER, parcel)[0]
@@ -83,6 +92,16 @@ def tally(columns: Sequence[np.ndarray], amounts: np.ndarray) -> tuple[np.ndarra
     return order[starts], np.add.reduceat(amounts[order], starts)
 
 
+def rough_order(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """Row numbers in order of the first column and as many further bits as one sort takes, which helps compression."""
+    row_bits = len(columns[0]).bit_length()
+    keys = _digits(columns, 63 - row_bits)[0] << row_bits
+    keys |= np.arange(len(keys))
+    keys.sort()
+    keys &= 2**row_bits - 1
+    return keys
+
+
 def _digits(columns: Sequence[np.ndarray], bits: int) -> list[np.ndarray]:
     """The used bits of the columns side by side, cut into integers of so many bits, the most significant first."""
     digits, free = [np.zeros(len(columns[0]), np.int64)], bits

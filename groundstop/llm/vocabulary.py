@@ -129,10 +129,16 @@ def _local_blocks(docs: DataFrame, training: Column, block_bytes: int) -> DataFr
 def _renumbered(local: DataFrame, block_no: Column, vocabulary: Vocabulary) -> DataFrame:
     """Replace a staged table of local blocks by one in the numbers of the vocabulary."""
 
+    def as_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block_nos, *columns = (values.to_numpy() for values in batch.sort_by("block_no").columns)
+            yield pa.record_batch(list(map(list, zip(*parcels.deal(block_nos, columns)))), ["block_no", "parcel"])
+
     def renumber(block: pa.Table, found: pa.Table) -> pa.Table:
         (tokens,) = parcels.unpack(block["tokens"].to_pylist())
         numbers = np.full(tokens.max() + 1, UNKNOWN)
-        numbers[found["place"].to_numpy()] = found["number"].to_numpy()
+        if len(found):
+            np.put(numbers, *parcels.unpack(found["parcel"].to_pylist()))
         return block.drop_columns("tokens").append_column("tokens", pa.array([parcels.pack([numbers[tokens]])]))
 
     wanted = local.select(block_no.alias("block_no"), F.posexplode("words").alias("place", "word"))
@@ -141,6 +147,7 @@ def _renumbered(local: DataFrame, block_no: Column, vocabulary: Vocabulary) -> D
     tasks = max(tasks, partition_count(local))
     known = vocabulary.table.repartition(tasks, "word").hint("shuffle_hash")
     found = wanted.repartition(tasks, "word").join(known, "word").select("block_no", "place", "number")
+    found = found.mapInArrow(as_parcels, "block_no bigint, parcel binary")
     blocks = local.select(block_no.alias("block_no"), "doc_ids", "documents", "tokens")
     by_block = blocks.groupBy("block_no").cogroup(found.groupBy("block_no"))
     stored = stage_step(by_block.applyInArrow(renumber, blocks.schema))
