@@ -18,16 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from groundstop.llm.batches import find, joined, run_starts, slices
-from groundstop.llm.selection import with_ids
+from groundstop.llm.selection import sample_per_class
 from groundstop.operators.ordering import top_rows_per_group
-from groundstop.runtime import collect_at_most, release, stage
+from groundstop.runtime import release, stage
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
 LANDMARKS = 256
 SAMPLE_PER_LANGUAGE = 1000
 RIDGE = 0.01
-MOST_LANGUAGES = 2000
 
 # Everything in ASCII but letters is a space.
 _LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
@@ -133,11 +132,8 @@ class LanguageModel:
         landmarks are shared evenly among the languages, each of which gets at least one.
         """
         usable = labelled.select("doc_id", "lang", "text").where(F.col("lang").isNotNull() & _has_letter())
-        draw = [F.xxhash64("doc_id")]
-        drawn_ids = top_rows_per_group(usable.select("doc_id", "lang"), ["lang"], draw, sample_per_language)
-        sample = stage(top_rows_per_group(with_ids(usable, drawn_ids), ["lang"], [*draw, "text"], sample_per_language))
-        found = collect_at_most(sample.select("lang").distinct(), MOST_LANGUAGES, "languages")
-        languages = tuple(sorted(row.lang for row in found))
+        sample = stage(sample_per_class(usable, "lang", sample_per_language))
+        languages = tuple(sorted(row.lang for row in sample.where("sort_rank = 1").select("lang").collect()))
         if not languages:
             return cls((), np.zeros(0, np.int64), np.zeros((0, 0)))
 
