@@ -7,7 +7,10 @@ import math
 import operator
 import re
 from collections.abc import Iterator, Mapping
+from fractions import Fraction
+from itertools import chain, repeat
 from typing import Any
+from urllib.parse import unquote
 
 Schema = Mapping[str, Any] | bool
 
@@ -30,9 +33,15 @@ _LIMITS = {
     "maxLength": ("string", operator.le),
     "minItems": ("array", operator.ge),
     "maxItems": ("array", operator.le),
+    "minProperties": ("object", operator.ge),
+    "maxProperties": ("object", operator.le),
 }
-_CHECKS = ("type", "enum", "const", "pattern", "required", "properties", "additionalProperties", "items", "anyOf")
-_ANNOTATIONS = ("$schema", "title", "description", "default", "examples", "format")
+_OF_VALUES = ("type", "enum", "const", "pattern", "multipleOf", "uniqueItems", "required")
+_OF_PARTS = ("properties", "additionalProperties", "prefixItems", "items")
+_COMBINING = ("$ref", "allOf", "anyOf", "oneOf", "not")
+_DEFINITIONS = ("$defs", "definitions")
+_ANNOTATIONS = ("$schema", "$comment", "title", "description", "default", "examples", "format", "deprecated")
+_KEYWORDS = {*_LIMITS, *_OF_VALUES, *_OF_PARTS, *_COMBINING, *_DEFINITIONS, *_ANNOTATIONS}
 
 
 def parse(text: str) -> Any:
@@ -46,33 +55,75 @@ def canonical(value: Any) -> str:
 
 
 def require_supported(schema: Schema) -> None:
-    """Refuse a JSON Schema with a keyword that :func:`violations` would pass over."""
-    if isinstance(schema, bool):
-        return
-    if unknown := sorted(set(schema) - {*_LIMITS, *_CHECKS, *_ANNOTATIONS}):
-        raise ValueError(f"These JSON Schema keywords are not supported: {unknown}")
-    others = [schema[key] for key in ("items", "additionalProperties") if key in schema]
-    for inner in (*schema.get("properties", {}).values(), *schema.get("anyOf", ()), *others):
-        require_supported(inner)
+    """Refuse a JSON Schema that :func:`violations` could not enforce.
+
+    That is one with an unknown keyword, or with a ``$ref`` that leads outside it, nowhere or round in a circle.
+    """
+    unread, seen = [schema], set()
+    while unread:
+        if isinstance(part := unread.pop(), bool) or id(part) in seen:
+            continue
+        seen.add(id(part))
+        if not isinstance(part, Mapping):
+            raise ValueError(f"Expected a JSON Schema, but found {part!r}")
+        if unknown := sorted(set(part) - _KEYWORDS):
+            raise ValueError(f"These JSON Schema keywords are not supported: {unknown}")
+        unread += _combined(part, schema)
+        unread += [inner for key in ("properties", *_DEFINITIONS) for inner in part.get(key, {}).values()]
+        unread += [*part.get("prefixItems", ()), part.get("items", True), part.get("additionalProperties", True)]
+
+
+def violations(value: Any, schema: Schema) -> Iterator[str]:
+    """Where a parsed value breaks a JSON Schema, each as a path and the keyword."""
+    return _violations(value, schema, schema, "$")
 
 
-def violations(value: Any, schema: Schema, path: str = "$") -> Iterator[str]:
-    """Where a parsed value breaks a JSON Schema, each as a path and the keyword."""
+def _violations(value: Any, schema: Schema, root: Schema, path: str) -> Iterator[str]:
     if isinstance(schema, bool):
         yield from () if schema else (f"{path} not allowed",)
         return
-    yield from (f"{path} {keyword}" for keyword, demand in schema.items() if not _meets(value, keyword, demand))
+    yield from (f"{path} {keyword}" for keyword, demand in schema.items() if not _meets(value, keyword, demand, root))
+    for inner in (*_referred(schema, root), *schema.get("allOf", ())):
+        yield from _violations(value, inner, root, path)
     if isinstance(value, dict):
         yield from (f"{path}.{key} required" for key in schema.get("required", ()) if key not in value)
         for key in sorted(value):
             inner = schema.get("properties", {}).get(key, schema.get("additionalProperties", True))
-            yield from violations(value[key], inner, f"{path}.{key}")
+            yield from _violations(value[key], inner, root, f"{path}.{key}")
     elif isinstance(value, list):
-        for place, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{path}[{place}]")
-
+        by_place = chain(schema.get("prefixItems", ()), repeat(schema.get("items", True)))
+        for place, (item, inner) in enumerate(zip(value, by_place)):
+            yield from _violations(item, inner, root, f"{path}[{place}]")
+
+
+def _referred(schema: Mapping[str, Any], root: Schema) -> list[Schema]:
+    """The part of the whole schema that the JSON pointer in ``$ref`` names, if there is such a keyword."""
+    if "$ref" not in schema:
+        return []
+    target = {"#": root}
+    try:
+        for step in unquote(schema["$ref"]).split("/"):
+            target = target[int(step) if isinstance(target, list) else step.replace("~1", "/").replace("~0", "~")]
+    except (LookupError, TypeError, ValueError):
+        raise ValueError(f"{schema['$ref']} names no part of the schema") from None
+    return [target]
+
+
+def _combined(schema: Schema, root: Schema, outer: tuple[int, ...] = ()) -> Iterator[Schema]:
+    """The schemas that apply to the same value as this one. A circle among them would never come to an end."""
+    if id(schema) in outer:
+        raise ValueError("A schema refers to itself in a circle")
+    if isinstance(schema, Mapping):
+        listed = (inner for key in ("allOf", "anyOf", "oneOf") for inner in schema.get(key, ()))
+        for inner in (*_referred(schema, root), *listed, schema.get("not", False)):
+            yield inner
+            yield from _combined(inner, root, (*outer, id(schema)))
+
+
+def _meets(value: Any, keyword: str, demand: Any, root: Schema) -> bool:
+    def fits(option: Schema) -> bool:
+        return not any(_violations(value, option, root, "$"))
 
-def _meets(value: Any, keyword: str, demand: Any) -> bool:
     match keyword:
         case "type":
             return any(type(value) in _TYPES[name] for name in ([demand] if isinstance(demand, str) else demand))
@@ -80,8 +131,16 @@ def _meets(value: Any, keyword: str, demand: Any) -> bool:
             return canonical(value) in map(canonical, parse(json.dumps(demand if keyword == "enum" else [demand])))
         case "pattern":
             return not isinstance(value, str) or re.search(demand, value) is not None
+        case "multipleOf":
+            return type(value) not in _TYPES["number"] or Fraction(str(value)) % Fraction(str(demand)) == 0
+        case "uniqueItems":
+            return not (demand and isinstance(value, list)) or len(set(map(canonical, value))) == len(value)
         case "anyOf":
-            return any(not any(violations(value, option)) for option in demand)
+            return any(map(fits, demand))
+        case "oneOf":
+            return sum(map(fits, demand)) == 1
+        case "not":
+            return not fits(demand)
         case _ if keyword in _LIMITS:
             kind, holds = _LIMITS[keyword]
             return type(value) not in _TYPES[kind] or holds(value if kind == "number" else len(value), demand)

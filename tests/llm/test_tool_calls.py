@@ -127,6 +127,38 @@ def test_ambiguous_json_is_refused(text):
         json_values.parse(text)
 
 
-def test_a_schema_that_could_not_be_enforced_is_refused():
-    with pytest.raises(ValueError, match="oneOf"):
-        json_values.require_supported({"properties": {"a": {"oneOf": []}}})
+@pytest.mark.parametrize(
+    ("arguments", "faults"),
+    [
+        ('{"price": 0.3, "parts": [{"price": 7, "at": ["shelf", 2]}, {"size": 1.5}], "size": -1}', []),
+        ('{"parts": [{"parts": [{"price": 0.25}]}]}', ["$.parts[0].parts[0].price multipleOf"]),
+        ('{"parts": [{"price": 1}, {"price": 1.0}], "price": 0}', ["$.parts uniqueItems", "$.price not"]),
+        ('{"at": [1, 2, 3], "size": 1}', ["$.at[0] type", "$.at[2] not allowed", "$.size oneOf"]),
+        ("{}", ["$ minProperties"]),
+    ],
+)
+def test_schemas_may_combine_others_and_refer_to_their_own_parts(arguments, faults):
+    properties = {
+        "price": {"allOf": [{"multipleOf": 0.1}, {"not": {"const": 0}}]},
+        "size": {"oneOf": [{"type": "integer"}, {"minimum": 0}]},
+        "at": {"prefixItems": [{"type": "string"}, {"type": "integer"}], "items": False},
+        "parts": {"items": {"$ref": "#"}, "uniqueItems": True},
+    }
+    schema = {"$ref": "#/$defs/part~1whole", "$defs": {"part/whole": {"properties": properties, "minProperties": 1}}}
+    json_values.require_supported(schema)
+    assert list(json_values.violations(json_values.parse(arguments), schema)) == faults
+
+
+@pytest.mark.parametrize(
+    ("inner", "complaint"),
+    [
+        ({"oneOf": [{"patternProperties": {}}]}, "patternProperties"),
+        ({"items": [{"type": "string"}]}, "Expected a JSON Schema"),
+        ({"$ref": "#/$defs/absent"}, "no part"),
+        ({"$ref": "other.json#/properties"}, "no part"),
+        ({"anyOf": [{"$ref": "#/properties/a"}]}, "circle"),
+    ],
+)
+def test_a_schema_that_could_not_be_enforced_is_refused(inner, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        json_values.require_supported({"properties": {"a": inner}})
