@@ -35,8 +35,13 @@ def publishing(path: str) -> Iterator[pa.NativeFile]:
     folder = posixpath.dirname(location)
     draft = posixpath.join(folder, f"_draft-{uuid.uuid4().hex}")
     file_system.create_dir(folder)
-    with file_system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        yield stream
+    stream = file_system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        file_system.delete_file(draft)
+        raise
     file_system.move(draft, location)
 
 
