@@ -10,7 +10,11 @@ COMMANDS = (
     jobs.secret_report,
     jobs.identify_languages,
     jobs.language_model_scores,
+    jobs.train_language_model,
+    jobs.perplexities,
+    jobs.format_chats,
     jobs.packing_plan,
+    jobs.training_sequences,
     jobs.count_tokens,
     jobs.archive_pages,
     jobs.index_archives,

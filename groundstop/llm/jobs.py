@@ -1,4 +1,4 @@
-"""The text operators as jobs over the ``documents``, ``labels``, ``benchmark`` and ``pages`` of a data folder."""
+"""The text operators as jobs over ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations``."""
 
 from __future__ import annotations
 
@@ -9,7 +9,10 @@ from groundstop.llm import katz, packing, quality, secret_scan, simhash, spans,
 from groundstop.llm.language_id import SAMPLE_PER_LANGUAGE, LanguageModel
 from groundstop.llm.line_crf import LineCrf
 from groundstop.llm.token_counts import document_lengths
-from groundstop.runtime import scratch_path
+from groundstop.llm.tool_calls import format_conversations
+from groundstop.llm.vocabulary import encode_corpus
+from groundstop.runtime import scratch_path, small_table
+from groundstop.sources import files
 from groundstop.sources.outputs import OutputFolder
 from groundstop.sources.tables import has_table, read_as_stored
 
@@ -49,6 +52,34 @@ def language_model_scores(spark: SparkSession, data_dir: str, order: int = katz.
     return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
+def train_language_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, order: int = katz.ORDER
+) -> DataFrame:
+    """Learn a Katz n-gram model from all documents, save it as ``language_model``, and say how large it is."""
+    folder = OutputFolder(spark, output_dir).subfolder("language_model")
+    vocabulary, blocks = encode_corpus(read_as_stored(spark, data_dir, "documents"), F.lit(True))
+    katz.KatzModel.fit(vocabulary, blocks, order).save(folder)
+    sizes = folder.path, order, vocabulary.counts.tokens, int(vocabulary.counts.words.sum())
+    return small_table(spark, [sizes], "model_dir string, model_order int, train_tokens bigint, distinct_tokens bigint")
+
+
+def perplexities(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Score every document under a saved Katz model. The lower its perplexity, the more it is like the model's text."""
+    model = katz.KatzModel.load(OutputFolder(spark, model_dir))
+    scores = model.score(model.vocabulary.encode(read_as_stored(spark, data_dir, "documents")))
+    perplexity = F.pow(F.lit(10), -F.col("score") / F.col("n_tokens")).alias("perplexity")
+    return scores.select("doc_id", "n_tokens", "n_known", "score", perplexity)
+
+
+def format_chats(spark: SparkSession, data_dir: str, tools_path: str | None = None) -> DataFrame:
+    """Link the tool calls of the conversations to their results, and write every message as canonical JSON.
+
+    ``tools_path`` is a JSON file that maps each tool's name to the JSON Schema of its arguments.
+    """
+    tools = files.read_json(spark, tools_path) if tools_path else {}
+    return format_conversations(read_as_stored(spark, data_dir, "conversations"), tools)
+
+
 def count_tokens(
     spark: SparkSession, token_dir: str, separator: int = 50256, id_type: str = "<u2", pattern: str = "*.bin"
 ) -> DataFrame:
@@ -86,6 +117,14 @@ def packing_plan(
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
+def training_sequences(
+    spark: SparkSession, data_dir: str, capacity: int = packing.SEQUENCE_TOKENS, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Pack all documents, and give each sequence with its token ids and the places where its documents start."""
+    pieces = packing.cut_documents(read_as_stored(spark, data_dir, "documents"), capacity, tokenizer_path)
+    return packing.assemble_sequences(packing.pack_pieces(pieces, capacity))
+
+
 def identify_languages(spark: SparkSession, data_dir: str, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
     """Predict every document's language from its text, with a model that has not seen a held-out quarter."""
     docs, held_out = read_as_stored(spark, data_dir, "documents"), _in_fold(2, of=4)

@@ -28,6 +28,7 @@ from groundstop.runtime import stage
 REFERENCE = "$ref"
 
 _CALL_KEY = ["conv_id", "call_id"]
+_TOOL_COLUMNS = {"tool_calls": "array<struct<id: string, name: string, arguments: string>>", "tool_call_id": "string"}
 _SERIALISED = """conv_id bigint, turn bigint, role string, message string, digest bigint, problems array<string>,
     mentions array<struct<kind: string, call_id: string, call_no: int>>"""
 
@@ -45,7 +46,8 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Schema]) -> Da
 
     Messages without a ``conv_id`` form one conversation, and those without a turn come last. Equal turns are ordered
     by a hash of the content, and repeated rows each get a position. A null role or text is JSON's null, and null
-    arguments are an empty object. Other columns are ignored, and no rows give no rows.
+    arguments are an empty object. The two tool columns count as null if they are absent. Other columns are ignored,
+    and no rows give no rows.
     """
     for schema in tools.values():
         json_values.require_supported(schema)
@@ -53,7 +55,8 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, Schema]) -> Da
     def serialise(rows: Iterator[tuple]) -> Iterator[tuple]:
         return ((conv_id, turn, role, *_serialised(role, *content, tools)) for conv_id, turn, role, *content in rows)
 
-    given = messages.select("conv_id", "turn", "role", "text", "tool_calls", "tool_call_id")
+    absent = {name: F.lit(None).cast(kind) for name, kind in _TOOL_COLUMNS.items() if name not in messages.columns}
+    given = messages.withColumns(absent).select("conv_id", "turn", "role", "text", *_TOOL_COLUMNS)
     stored = stage(map_rows(given, serialise, _SERIALISED).withColumn("row", F.monotonically_increasing_id()))
     placed = stored.withColumn("place", F.struct(F.isnull("turn").alias("undated"), "turn", "digest", "row"))
     links = _links(placed.select("row", "conv_id", "place", F.inline("mentions")))

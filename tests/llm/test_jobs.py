@@ -1,19 +1,26 @@
 """The jobs on the sample tables: their columns, and their digests worked out again in plain Python or SQL."""
 
 import hashlib
+import json
 import zlib
 from importlib.resources import files
+from itertools import starmap
+from statistics import geometric_mean
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from groundstop import cli
 from groundstop.llm import jobs
 from groundstop.llm.__main__ import COMMANDS
 from groundstop.llm.tokenizing import read_tokenizer
-from tests.llm.test_katz import expected_scores
+from groundstop.runtime import small_table
+from tests.llm import test_tool_calls as chats
+from tests.llm.test_katz import expected_scores, grams_of, plain_model
 from tests.llm.test_secret_scan import plain_secrets
 from tests.llm.test_simhash import plain_simhash
+from tests.llm.texts import documents, prose
 from tests.support import assert_same_rows, by_key, run_sql
 
 
@@ -21,6 +28,11 @@ def texts_of(data_dir):
     return {row["doc_id"]: row["text"] for row in run_sql(data_dir, "SELECT doc_id, text FROM documents")}
 
 
+def run_command(spark, output_dir, name, *arguments):
+    cli.run(cli.parser_for(COMMANDS, "text", ""), [name, *map(str, arguments), "--output-dir", str(output_dir)])
+    return spark.read.parquet(str(output_dir / "results" / name))
+
+
 def test_the_benchmark_overlap_matches_its_statement(spark, small_dir):
     expected = run_sql(small_dir, (files("groundstop.llm") / "sql" / "benchmark_overlap.sql").read_text())
     assert any(row["contaminated"] for row in expected)
@@ -57,7 +69,40 @@ def test_the_packing_plan_has_the_checksum_of_each_piece_and_wastes_little(spark
 
 
 def test_pages_can_be_archived_from_the_command_line(spark, small_dir, tmp_path):
-    cli.run(cli.parser_for(COMMANDS, "text", ""), ["archive_pages", small_dir, "--output-dir", str(tmp_path)])
-    listed = spark.read.parquet(str(tmp_path / "results" / "archive_pages")).select("page_id", "payload_bytes")
+    listed = run_command(spark, tmp_path, "archive_pages", small_dir).select("page_id", "payload_bytes")
     assert_same_rows(listed, run_sql(small_dir, "SELECT page_id, strlen(html) AS payload_bytes FROM pages"))
     assert {path.suffix for path in (tmp_path / "archives").iterdir()} == {".gz", ".idx"}
+
+
+def test_a_model_of_one_corpus_gives_the_perplexities_of_another(spark, tmp_path):
+    trusted, crawled = [prose(seed, 40) for seed in range(20)], [prose(3, 40), prose(99, 40), "nothing known here", ""]
+    for name, texts in (("trusted", trusted), ("crawled", crawled)):
+        documents(spark, enumerate(texts)).write.parquet(str(tmp_path / name / "documents.parquet"))
+    saved = run_command(spark, tmp_path, "train_language_model", tmp_path / "trusted", "--order", 2).first()
+    assert saved.train_tokens == 20 * 41
+    found = sorted(run_command(spark, tmp_path, "perplexities", tmp_path / "crawled", saved.model_dir).collect())
+    expected = [1 / geometric_mean(starmap(plain_model(trusted, 2), grams_of(text, 2))) for text in crawled]
+    assert [row.perplexity for row in found] == pytest.approx(expected)
+
+
+def test_chats_are_checked_against_a_file_of_tools(spark, tmp_path):
+    # The conversation is made up for the test.
+    rows = [chats.result(1, 0, "a"), chats.calling(1, 1, ("a", "search", '{"query": "b", "limit": 0}'))]
+    small_table(spark, rows, chats.SCHEMA).write.parquet(str(tmp_path / "conversations.parquet"))
+    (tmp_path / "tools.json").write_text(json.dumps(chats.TOOLS))
+    found = run_command(spark, tmp_path, "format_chats", tmp_path, "--tools-path", tmp_path / "tools.json")
+    expected = [("assistant", ["invalid_arguments: $.limit minimum"]), ("tool", [])]
+    assert [(row.role, row.problems) for row in sorted(found.collect())] == expected
+
+
+def test_chats_without_tool_columns_keep_their_turns(spark, small_dir):
+    turns = run_sql(small_dir, "SELECT role, text AS content FROM conversations ORDER BY conv_id, turn")
+    assert [json.loads(row.message) for row in sorted(jobs.format_chats(spark, small_dir).collect())] == turns
+
+
+def test_the_training_sequences_hold_every_token_once(spark, small_dir):
+    tokenizer, rows = Tokenizer.from_str(read_tokenizer()), jobs.training_sequences(spark, small_dir, 256).collect()
+    expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts_of(small_dir).values()]
+    found = [np.frombuffer(row.ids, "<u4") for row in rows]
+    assert max(map(len, found)) == 256
+    assert np.array_equal(np.sort(np.concatenate(found)), np.sort(np.concatenate(expected)))
