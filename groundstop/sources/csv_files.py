@@ -8,11 +8,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from groundstop.runtime import partition_count
 from groundstop.sources.exact_names import distinct_names, read_with_working_names
 
-# A field may hold line breaks, so one task has to read a whole file. This keeps that task short.
+# If a field holds a line break, one task has to read a whole file. This keeps that task short.
 ROWS_PER_FILE = 1_000_000
 
 _DIALECT = {
@@ -34,11 +36,17 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what :func:`write_csv` wrote. A header or value that does not fit the schema is an error."""
+    """Read what :func:`write_csv` wrote. A header or value that does not fit the schema is an error.
+
+    A large file is shared among tasks, unless a field of the table holds a line break.
+    """
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    # Read line by line, a blank value of a single column would be skipped.
+    by_line = len(struct) > 1 and _worth_splitting(spark, path)
+    options = dict(mode="FAILFAST", enforceSchema=False, columnPruning=False, multiLine=not by_line)
 
     def read(session: SparkSession) -> DataFrame:
-        return _reader(session).schema(struct).options(mode="FAILFAST", enforceSchema=False).csv(path)
+        return _reader(session).schema(struct).options(**options).csv(path)
 
     return read(spark) if distinct_names(struct.names) == struct.names else read_with_working_names(spark, read)
 
@@ -48,6 +56,14 @@ def read_csv_header(spark: SparkSession, path: str) -> list[str]:
     return list(_reader(spark).option("header", False).csv(path).first())
 
 
+def _worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether the files are large enough to feed several tasks each, and no line ends inside quotes."""
+    lines = spark.read.text(path, lineSep=_DIALECT["lineSep"])
+    if partition_count(lines) <= 2 * len(lines.inputFiles()):
+        return False
+    return lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).count() == 0
+
+
 def _reader(spark: SparkSession) -> DataFrameReader:
     # Spark reads an empty field as null in any case, and also every text equal to ``nullValue``.
     # With a token that no file holds, empty text and NA stay what they are.

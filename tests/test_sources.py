@@ -11,7 +11,7 @@ from groundstop import cli
 from groundstop.catalog import all_jobs
 from groundstop.flights.layout import CLEANED
 from groundstop.plans import cleaning, features, ingest
-from groundstop.runtime import small_table
+from groundstop.runtime import partition_count, small_table
 from groundstop.sources import raw_files, tables
 from groundstop.sources.csv_files import read_csv, write_csv
 from groundstop.sources.outputs import OutputFolder
@@ -40,6 +40,24 @@ def test_csv_keeps_any_text_number_and_moment(spark, tmp_path):
     assert sorted(map(tuple, read_back), key=lambda row: row[1]) == rows
 
 
+@pytest.mark.parametrize("line_break", [False, True])
+def test_one_large_csv_is_shared_among_tasks_unless_a_field_spans_lines(spark, tmp_path, request, line_break):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.files.maxPartitionBytes"))
+    rng = random.Random(4)
+    # Garbled text, made up for the test.
+    pieces = ['"', ",", "\\", "\r", "\t", " ", "a", "#", "\0", "\ufeff", "é", "NA"]
+    texts = [None, "", *("".join(rng.choices(pieces, k=rng.randint(1, 5))) for _ in range(2000))]
+    rows = [(text, number, text) for number, text in enumerate([*texts, "a\nb" * line_break])]
+    table = small_table(spark, rows, "first string, id int, last string")
+    write_csv(table, str(tmp_path / "csv"))
+    read_back = read_csv(spark, str(tmp_path / "csv"), table.schema)
+    assert (partition_count(read_back) == 1) == line_break
+    assert sorted(map(tuple, read_back.collect()), key=lambda row: row[1]) == rows
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_csv(spark, str(tmp_path / "csv"), "last string, id int, first string").select("id").collect()
+
+
 def test_csv_with_other_columns_is_refused(spark, tmp_path):
     write_csv(small_table(spark, [(1, 2)], "a int, b int"), str(tmp_path / "csv"))
     with pytest.raises((PySparkException, Py4JJavaError)):
