@@ -50,8 +50,7 @@ def find_contamination(
 
     Documents are read once. A Bloom filter of bounded size holds back fingerprints that cannot join.
     """
-    items = stage(benchmark.select("item_id", _winnowed(window_words, gram_words).alias("text")))
-    item_seeds = items.select("item_id", F.inline("text.seeds"))
+    item_seeds = _item_seeds(benchmark, window_words, gram_words)
     seed_count, lengths = item_seeds.agg(F.count("*"), F.collect_set("window_words")).first()
     winnowed = _winnowed(window_words, gram_words, lengths, _bloom_filter(item_seeds, seed_count))
     scanned = stage(docs.select("doc_id", winnowed.alias("text")).withColumn("row", F.monotonically_increasing_id()))
@@ -85,6 +84,12 @@ def winnow(hashes: np.ndarray, width: int) -> np.ndarray:
     return np.arange(runs) + shift
 
 
+def _item_seeds(benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
+    """Each item's distinct seeds. Otherwise every repeat in an item would meet every repeat in a document."""
+    items = benchmark.select("item_id", _winnowed(window_words, gram_words).alias("text"))
+    return stage(items.select("item_id", F.inline("text.seeds")).drop("position").distinct())
+
+
 def _extended_hits(doc_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
     """Join equal fingerprints, extend each hit both ways, and keep those that reach the length of a window."""
 

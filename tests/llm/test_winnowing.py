@@ -68,6 +68,13 @@ def test_a_passage_in_most_documents_drops_those_alone(spark, as_if_large, monke
     assert sorted(kept.collect()) == sorted(docs.where("doc_id % 4 = 0").collect())
 
 
+def test_repeats_on_both_sides_do_not_multiply(spark):
+    rows, items = [(1, f"before {'tick tock ' * 10_000} after")], [(7, "tick tock " * 10_000)] * 3
+    assert winnowing._item_seeds(benchmark(spark, items), 10, 7).count() < 10
+    found = winnowing.find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert_same_rows(found, list(plain_contamination(rows, items, 10)))
+
+
 def test_either_table_may_be_empty(spark):
     assert winnowing.find_contamination(documents(spark, []), benchmark(spark, [(1, "one")])).isEmpty()
     found = winnowing.find_contamination(documents(spark, [(1, "two words")]), benchmark(spark, []))
