@@ -15,7 +15,7 @@ import posixpath
 import string
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import chain, groupby
 from typing import BinaryIO
@@ -37,6 +37,8 @@ GZIP_LEVEL = 6
 _BYTES_PER_TASK = (1 << 20, 1 << 27)
 _READ_BYTES = 1 << 18
 _STRETCH_BYTES = 1 << 22
+_HELD_BYTES = 1 << 24
+_DAMAGE = (ValueError, EOFError, zlib.error, gzip.BadGzipFile)
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 # The standard's name for a revisit that found the same payload.
@@ -181,18 +183,36 @@ def _split_members(source: BinaryIO, members: BinaryIO, index: BinaryIO, level:
     size = records = 0
     try:
         while header := read_header(source):
-            offset, packer = size, zlib.compressobj(level, wbits=_GZIP_FORMAT)
-            for part in chain([header.raw], read_block(source, header), [RECORD_END]):
-                size += members.write(packer.compress(part))
-            size += members.write(packer.flush())
+            offset = size
+            for part in _member(chain([header.raw], read_block(source, header), [RECORD_END]), level):
+                size += members.write(part)
             fields = {name: header.fields.get(field) for name, field in _INDEXED_FIELDS.items()}
             index.write(json.dumps({"offset": offset, "length": size - offset, **fields}).encode() + b"\n")
             records += 1
-    except (ValueError, EOFError, zlib.error, gzip.BadGzipFile) as damage:
+    except _DAMAGE as damage:
         return size, records, str(damage)
     return size, records, None
 
 
+def _member(parts: Iterable[bytes], level: int) -> Iterator[bytearray]:
+    """One record as a gzip member, held back until it is whole, so that a damaged record leaves no trace.
+
+    A record too large to hold back is passed on as it comes. Damage then ends its member, and the file stays gzip.
+    """
+    packer, held, begun = zlib.compressobj(level, wbits=_GZIP_FORMAT), bytearray(), False
+    try:
+        for part in parts:
+            held += packer.compress(part)
+            if len(held) >= _HELD_BYTES:
+                yield held
+                held, begun = bytearray(), True
+    except _DAMAGE:
+        if begun:
+            yield held + packer.flush()
+        raise
+    yield held + packer.flush()
+
+
 def _parsed(record: bytes) -> tuple:
     stream = io.BytesIO(record)
     header = read_header(stream)

@@ -3,7 +3,9 @@
 import base64
 import gzip
 import hashlib
+import io
 import json
+import random
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -86,10 +88,21 @@ def test_each_record_becomes_a_member_that_its_offset_finds(spark, tmp_path):
         index = [json.loads(line) for line in local(row["index_path"]).read_text().splitlines()]
         members = [gzip.decompress(content[entry["offset"] :][: entry["length"]]) for entry in index]
         assert members == records[: sources[name][1]]
+        assert gzip.decompress(content) == b"".join(members)
         assert [entry["record_id"] for entry in index] == [f"<urn:n:{number}>" for number in range(row["records"])]
         assert (row["size"], row["problem"] is not None) == (len(content), name.startswith(("cut", "garbled")))
 
 
+def test_damage_in_a_record_too_large_to_hold_back_leaves_readable_gzip(monkeypatch):
+    monkeypatch.setattr(warc, "_HELD_BYTES", 1000)
+    large, members, index = record(0, random.Random(1).randbytes(3 << 20)), io.BytesIO(), io.BytesIO()
+    # The second record is cut short on purpose.
+    source = large + large[:-1000]
+    assert warc._split_members(io.BytesIO(source), members, index, 1) == (members.tell(), 1, "A record is cut short")
+    assert gzip.decompress(members.getvalue()) == source
+    assert gzip.decompress(members.getvalue()[: json.loads(index.getvalue())["length"]]) == large
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     archives = warc.normalise_archives(warc.write_archives(pages(spark, []), tmp_path), tmp_path)
     assert warc.resolve_revisits(warc.read_records(warc.read_index(archives))).isEmpty()
