@@ -30,9 +30,9 @@ _DIALECT = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a table as a folder of CSV files, each with a header."""
-    df.write.mode(mode).options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a table as a new folder of CSV files, each with a header."""
+    df.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

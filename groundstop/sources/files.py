@@ -21,6 +21,20 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at this path."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or a folder a path that is not in use."""
+    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, or none if it does not exist."""
     file_system, location = locate(spark, folder)
@@ -61,8 +75,7 @@ def latest_number(spark: SparkSession, folder: str) -> int | None:
     """The last number in a gapless series of JSON files from 0, if any. A long series is bisected, not listed."""
 
     def is_absent(number: int) -> bool:
-        file_system, location = locate(spark, join(folder, numbered_name(number)))
-        return not file_system.exists(location)
+        return not exists(spark, join(folder, numbered_name(number)))
 
     beyond = 0
     while not is_absent(beyond):

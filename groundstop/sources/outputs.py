@@ -6,6 +6,7 @@ import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -17,14 +18,15 @@ from groundstop.sources.csv_files import write_csv
 
 logger = logging.getLogger(__name__)
 
+_EARLIER = "_earlier"
 _PUBLISHED = "published"
 
 
 class OutputFolder:
     """Named outputs below one folder, or below a new one in the shared folder if none is given.
 
-    Writing an output replaces an earlier or half-written one of the same name. The folder itself
-    and everything else in it are left alone.
+    Nothing is ever deleted. An output takes the place of an earlier or half-written one of the same name, which is
+    kept in ``_earlier``.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
@@ -39,18 +41,30 @@ class OutputFolder:
         """A folder for outputs that belong together."""
         return OutputFolder(self.spark, self.path_of(name))
 
+    @contextmanager
+    def writing(self, name: str) -> Iterator[str]:
+        """An unused path for the output of this name. An earlier output keeps its place until the new one is whole."""
+        target, stamp = self.path_of(name), f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        if files.exists(self.spark, target):
+            draft = self.path_of(f"_draft-{stamp}")
+            yield draft
+            files.move(self.spark, target, files.join(self.path, _EARLIER, name, stamp))
+            files.move(self.spark, draft, target)
+        else:
+            yield target
+        logger.info("Wrote %s", target)
+
     def write_table(self, name: str, df: DataFrame) -> DataFrame:
         """Write a Parquet table and return the stored rows."""
         written = exact_names.for_writing(df)
-        written.write.mode("overwrite").parquet(self.path_of(name))
-        logger.info("Wrote %s", self.path_of(name))
+        with self.writing(name) as path:
+            written.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(self.path_of(name)) if written is df else self.read_table(name)
 
     def write_parts(self, name: str, df: DataFrame, by: str) -> None:
         """Write a Parquet table in one pass, with a folder for each value of a column."""
-        writer = exact_names.for_writing(df).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(by).parquet(self.path_of(name))
-        logger.info("Wrote %s", self.path_of(name))
+        with self.writing(name) as path:
+            exact_names.for_writing(df).write.partitionBy(by).parquet(path)
 
     def write_tables(self, **tables: DataFrame) -> list[DataFrame]:
         """Write several independent Parquet tables at once."""
@@ -58,8 +72,8 @@ class OutputFolder:
 
     def write_csv(self, name: str, df: DataFrame) -> str:
         """Write a table as CSV files and return their folder."""
-        write_csv(exact_names.for_writing(df), self.path_of(name), mode="overwrite")
-        logger.info("Wrote %s", self.path_of(name))
+        with self.writing(name) as path:
+            write_csv(exact_names.for_writing(df), path)
         return self.path_of(name)
 
     def has(self, name: str) -> bool:

@@ -100,6 +100,25 @@ def test_ingest_parts_sound_lines_from_broken_ones_and_can_be_rerun(spark, awkwa
     assert all(row["line_text"] and row["file_name"] and row["line_no"] for row in rejected.values())
 
 
+def test_a_rerun_keeps_the_earlier_output_and_may_read_it(spark, tmp_path):
+    output = OutputFolder(spark, tmp_path)
+    first = output.write_table("numbers", spark.range(3))
+    (tmp_path / "numbers" / "_remark").write_text("mine")
+    second = output.write_table("numbers", first.selectExpr("id + 10 AS id"))
+    (earlier,) = (tmp_path / "_earlier" / "numbers").iterdir()
+    assert_same_rows(second, spark.range(10, 13))
+    assert_same_rows(spark.read.parquet(str(earlier)), spark.range(3))
+    assert (earlier / "_remark").read_text() == "mine"
+
+
+def test_a_failed_rerun_leaves_the_earlier_output_in_place(spark, tmp_path):
+    output = OutputFolder(spark, tmp_path)
+    output.write_table("numbers", spark.range(3))
+    with pytest.raises((PySparkException, Py4JJavaError), match="on purpose"):
+        output.write_table("numbers", spark.range(3).where("assert_true(id < 2, 'on purpose') IS NULL"))
+    assert_same_rows(output.read_table("numbers"), spark.range(3))
+
+
 def test_impossible_dates_are_reported(spark, awkward_dir, tmp_path):
     dated = features.date_features(spark, awkward_dir, tmp_path).collect()
     undated = {row.row_id for row in dated if not row.flight_date}
