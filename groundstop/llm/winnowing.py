@@ -1,8 +1,11 @@
 """Benchmark passages in training documents, found by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
 Of the k-grams in each window of words, both sides keep only the one with the smallest hash. Equal windows choose the
-same k-gram, so joining these fingerprints meets every shared window. A hit is then extended word by word, which
-also makes the result exact whatever the hashes do.
+same k-gram, so joining these fingerprints meets every shared window. A hit is then extended to the windows around
+it, whose words are compared, which also makes the result exact whatever the hashes do.
+
+Each join has one row per key on the benchmark's side. A phrase that very many items and very many documents share
+therefore never pairs them all up.
 """
 
 from __future__ import annotations
@@ -32,8 +35,9 @@ _FOLDED = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in ra
 # The Bloom filter has 2 ** 16 to 2 ** 22 cells of 64 bits, so it takes 32 MiB at most.
 _FILTER_ADDRESS_BITS = (16, 22)
 _FILTER_PROBE_SHIFTS = (40, 46, 52, 58)
+_FINGERPRINT = ["fingerprint", "window_words"]
 _WINNOWED = """struct<n_words: bigint, seeds: array<struct<
-    fingerprint: bigint, window_words: int, position: bigint, gram: binary, before: array<binary>, after: array<binary>
+    fingerprint: bigint, window_words: int, position: bigint, words: array<binary>
 >>>"""
 
 
@@ -50,15 +54,18 @@ def find_contamination(
 
     Documents are read once. A Bloom filter of bounded size holds back fingerprints that cannot join.
     """
-    item_seeds = _item_seeds(benchmark, window_words, gram_words)
-    seed_count, lengths = item_seeds.agg(F.count("*"), F.collect_set("window_words")).first()
-    winnowed = _winnowed(window_words, gram_words, lengths, _bloom_filter(item_seeds, seed_count))
+    items = benchmark.select("item_id", _winnowed(window_words, gram_words).alias("text"))
+    item_seeds = stage(items.select("item_id", F.inline("text.seeds")))
+    fingerprints = Lookup(item_seeds.select(*_FINGERPRINT, F.lit(True).alias("is_hit")).distinct(), _FINGERPRINT)
+    (lengths,) = fingerprints.table.agg(F.collect_set("window_words")).first()
+    winnowed = _winnowed(window_words, gram_words, lengths, _bloom_filter(fingerprints.table, fingerprints.row_count))
     scanned = stage(docs.select("doc_id", winnowed.alias("text")).withColumn("row", F.monotonically_increasing_id()))
 
-    hits = _extended_hits(scanned.select("row", F.inline("text.seeds")), item_seeds)
-    found = hits.groupBy("row").agg(
+    hits = fingerprints.attach(scanned.select("row", F.inline("text.seeds"))).where("is_hit")
+    shared = _shared_windows(_extended(hits, "row"), _extended(item_seeds, "item_id"))
+    found = shared.groupBy("row").agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("passages"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
     found = found.withColumn("passages", spans.merged(F.col("passages")))
     rows = Lookup(found, ["row"]).attach(scanned.select("doc_id", "row", "text.n_words"))
@@ -68,9 +75,11 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The documents that hold no window of the benchmark, with all their columns.
 
-    Rows that share an id, or have none, go together if any of them is contaminated.
+    Rows that share an id, or have none, go together if any of them is contaminated. Which items a document quotes
+    does not matter here, so they are not gathered.
     """
-    return without_ids(docs, find_contamination(docs, benchmark, window_words).where(F.size("passages") > 0))
+    unnamed = benchmark.select(F.lit(None).cast("bigint").alias("item_id"), "text")
+    return without_ids(docs, find_contamination(docs, unnamed, window_words).where(F.size("passages") > 0))
 
 
 def winnow(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -84,25 +93,24 @@ def winnow(hashes: np.ndarray, width: int) -> np.ndarray:
     return np.arange(runs) + shift
 
 
-def _item_seeds(benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
-    """Each item's distinct seeds. Otherwise every repeat in an item would meet every repeat in a document."""
-    items = benchmark.select("item_id", _winnowed(window_words, gram_words).alias("text"))
-    return stage(items.select("item_id", F.inline("text.seeds")).drop("position").distinct())
+def _extended(seeds: DataFrame, owner: str) -> DataFrame:
+    """Extend each seed both ways into every ``window`` that holds its k-gram, with its ``start`` and ``end``."""
+    length = F.col("window_words")
+    shifts = seeds.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("words") - length)))
+    window = F.array_join(F.slice("words", F.col("shift") + 1, length).cast("array<string>"), " ")
+    start = F.col("position") + F.col("shift")
+    return shifts.select(owner, window.alias("window"), start.alias("start"), (start + length).alias("end"))
 
 
-def _extended_hits(doc_seeds: DataFrame, item_seeds: DataFrame) -> DataFrame:
-    """Join equal fingerprints, extend each hit both ways, and keep those that reach the length of a window."""
+def _shared_windows(of_docs: DataFrame, of_items: DataFrame) -> DataFrame:
+    """The documents' windows that items have too, with their ``item_ids``.
 
-    def agreeing(side: str) -> Column:
-        equal = F.zip_with(F.col(f"doc.{side}"), F.col(f"item.{side}"), lambda ours, theirs: ours.eqNullSafe(theirs))
-        return F.array_position(F.array_append(equal, False), False) - 1
-
-    # Both sides are plain scans, so adaptive execution can split a fingerprint that very many documents share.
-    hits = doc_seeds.alias("doc").join(item_seeds.alias("item"), ["fingerprint", "window_words", "gram"])
-    gram_words = F.regexp_count(F.col("gram").cast("string"), F.lit(" ")) + 1
-    start, end = F.col("doc.position") - agreeing("before"), F.col("doc.position") + gram_words + agreeing("after")
-    extended = hits.select("row", "item_id", "window_words", start.alias("start"), end.alias("end"))
-    return extended.where(F.col("end") - F.col("start") >= F.col("window_words"))
+    Items are only listed for windows that occur, so no list is longer than one that the result has to hold.
+    """
+    occurring = of_docs.select("window", F.lit(True).alias("occurs")).distinct()
+    quoted = Lookup(occurring, ["window"]).attach(of_items.select("item_id", "window")).where("occurs")
+    sources = quoted.groupBy("window").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return Lookup(sources, ["window"]).attach(of_docs).where(F.col("item_ids").isNotNull())
 
 
 def _winnowed(
@@ -130,9 +138,8 @@ def _winnowed(
             wanted = own_lengths[owner[chosen]] == length if bloom is None else _may_hold(bloom, grams[chosen])
             for at, value in zip(chosen[wanted].tolist(), grams[chosen[wanted]].view(np.int64).tolist()):
                 first, last = bounds[owner[at]], bounds[owner[at] + 1]
-                before, after = words[max(at + gram - length, first) : at], words[at + gram : min(at + length, last)]
-                seed = value, length, at - first, b" ".join(words[at : at + gram]), before[::-1], after
-                seeds[owner[at]].append(seed)
+                start, end = max(at + gram - length, first), min(at + length, last)
+                seeds[owner[at]].append((value, length, start - first, words[start:end]))
         return ({"n_words": count, "seeds": found} for count, found in zip(counts, seeds))
 
     def winnow_batch(texts: pa.Array) -> pa.Array:

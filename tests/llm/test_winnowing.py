@@ -68,10 +68,33 @@ def test_a_passage_in_most_documents_drops_those_alone(spark, as_if_large, monke
     assert sorted(kept.collect()) == sorted(docs.where("doc_id % 4 = 0").collect())
 
 
-def test_repeats_on_both_sides_do_not_multiply(spark):
+@pytest.fixture
+def joined_rows(monkeypatch):
+    """How many windows come out of each search's joins."""
+    counts, join = [], winnowing._shared_windows
+
+    def counting(of_docs, of_items):
+        shared = join(of_docs, of_items)
+        counts.extend([of_docs.count(), shared.count()])
+        return shared
+
+    monkeypatch.setattr(winnowing, "_shared_windows", counting)
+    return counts
+
+
+def test_a_phrase_of_many_items_and_many_documents_does_not_pair_them_up(spark, as_if_large, joined_rows):
+    phrase = "which of the following statements is most likely to be true of"
+    items = [(number, f"{phrase} case {number}") for number in range(200)]
+    rows = [(number, f"{phrase} {'case' if number % 2 else 'page'} {number}") for number in range(100)]
+    found = winnowing.find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert_same_rows(found, list(plain_contamination(rows, items, 10)))
+    assert max(joined_rows) < 15 * len(rows)
+
+
+def test_repeats_on_both_sides_do_not_multiply(spark, joined_rows):
     rows, items = [(1, f"before {'tick tock ' * 10_000} after")], [(7, "tick tock " * 10_000)] * 3
-    assert winnowing._item_seeds(benchmark(spark, items), 10, 7).count() < 10
     found = winnowing.find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert max(joined_rows) < 3 * 20_000
     assert_same_rows(found, list(plain_contamination(rows, items, 10)))
 
 
