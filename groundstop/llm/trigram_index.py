@@ -58,7 +58,8 @@ def build_index(docs: DataFrame, only: Collection[str] | None = None) -> DataFra
     Store a full index to try new patterns without reading every text. Rows that share an id share its postings, and
     a null id counts as 0, which can only add candidates.
     """
-    passages = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{3,{_PASSAGE_CHARS + 2}}})).{{1,{_PASSAGE_CHARS}}}"))
+    # Unless a counted repeat is possessive, Java recurses at every change between narrow and wide characters.
+    passages = F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{3,{_PASSAGE_CHARS + 2}}}+)).{{1,{_PASSAGE_CHARS}}}+"))
     long_text = F.octet_length("text") > _PASSAGE_CHARS
     cut = docs.select("doc_id", F.explode(F.when(long_text, passages).otherwise(F.array("text"))).alias("passage"))
     wanted = "..." if only is None else _any_string(sorted(only))

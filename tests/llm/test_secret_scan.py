@@ -56,7 +56,8 @@ def rows():
     rng, parts = random.Random(1), [*FAKE_SECRETS, *NEAR_MISSES, " ", "\n", "😀", "İ", "﻿"]
     across_passages = ["z" * (2**14 - shift) + "token=madeup" for shift in range(5)]
     mixed = ["".join(rng.choices(parts, k=12)) for _ in range(80)]
-    texts = [*FAKE_SECRETS, *NEAR_MISSES, *across_passages, *mixed, "é secret=madeup " * 3000]
+    long_texts = ["é secret=madeup " * 3000, "z😀" * 30_000 + " token=madeup"]
+    texts = [*FAKE_SECRETS, *NEAR_MISSES, *across_passages, *mixed, *long_texts]
     return [*odd_rows(), *enumerate(texts), (0, "clean under a used id"), (None, FAKE_SECRETS[3])]
 
 
