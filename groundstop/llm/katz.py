@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
@@ -40,6 +41,9 @@ SCORING_ROUNDS = 2
 
 _LEAST_SHARDS_PER_ROUND = 32
 _DOCUMENTS_PER_SUM_BITS = 16
+# The rows of one shard fill a parcel for about so many others. With more shards, a task takes several and posts for all.
+_SHARDS_PER_SENDER = 160
+_MOST_SHARDS_PER_TASK = 8
 _NOTES = "model.json"
 _PARCELS = "shard bigint, parcel binary"
 
@@ -153,12 +157,14 @@ class KatzModel:
         """
         router, end = self.levels[-1].router, self.vocabulary.end
         rounds = max(min(SCORING_ROUNDS, router.shards // _LEAST_SHARDS_PER_ROUND), 1)
+        sum_bits = _DOCUMENTS_PER_SUM_BITS + _shards_per_task(router).bit_length() - 1
         waiting, charged = [_tokens_by_shard(blocks, router, end, turn, rounds) for turn in range(rounds)], []
         for level, lower in zip(reversed(self.levels), [*reversed(self.levels[:-1]), None]):
             below = lower.router if lower else self.unigrams
-            answers = union_all([_answered(part, level, below, self.shard_tokens) for part in waiting])
+            answers = union_all([_answered(part, level, below, self.shard_tokens, sum_bits) for part in waiting])
             waiting, charged = [answers.where("backed_off")], [*charged, answers.where("NOT backed_off")]
-        return _documents(blocks, self.vocabulary.counts).join(_summed(union_all(charged)), "doc_no").drop("doc_no")
+        scores = _summed(union_all(charged), sum_bits)
+        return _documents(blocks, self.vocabulary.counts).join(scores, "doc_no").drop("doc_no")
 
 
 def score_documents(
@@ -230,14 +236,23 @@ class _Estimator(NamedTuple):
         return normalise(*sums)
 
 
-def _by_key(df: DataFrame, keys: list[str], function: Callable[..., Iterable[tuple]], schema: str, *order) -> DataFrame:
-    """Stream the rows of each key, which come first in ``df``, through ``function(*key, rest_of_rows)``."""
+def _by_key(df: DataFrame, keys: list[str], function: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """Stream the rows of each key, by which ``df`` is partitioned, through ``function(*key, rest_of_rows)``."""
+    return map_rows(df.sortWithinPartitions(*keys), partial(_each_key, function, len(keys)), schema)
 
-    def groups(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for key, members in groupby(rows, lambda row: row[: len(keys)]):
-            yield from function(*key, (row[len(keys) :] for row in members))
 
-    return map_rows(df.repartition(*keys).sortWithinPartitions(*keys, *order), groups, schema)
+def _each_key(function: Callable[..., Iterable[tuple]], width: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+    for key, members in groupby(rows, lambda row: row[:width]):
+        yield from function(*key, (row[width:] for row in members))
+
+
+def _shards_per_task(router: Router) -> int:
+    return min(math.ceil(router.shards / _SHARDS_PER_SENDER), _MOST_SHARDS_PER_TASK)
+
+
+def _by_shard(df: DataFrame, router: Router, *more_keys: str) -> DataFrame:
+    """Partition by ``shard``, keeping as many neighbouring shards together as it takes to fill the next parcels."""
+    return df.repartition(F.floor(F.col("shard") / _shards_per_task(router)), *more_keys)
 
 
 def _in_batches(stream: Iterable[bytes], rows: int) -> Iterator[list[bytes]]:
@@ -256,9 +271,11 @@ def _training_grams(blocks: DataFrame, router: Router, model_order: int, end: in
     """Each block's distinct n-grams of the model's full length with their counts, dealt to the shards."""
 
     def count(rows: Iterator[tuple]) -> Iterator[tuple]:
+        outbox = parcels.Outbox()
         for documents, tokens in rows:
             grams, _, trains = block_grams(documents, tokens, model_order, end)
-            yield from router.deal([values[trains] for values in grams], np.ones(trains.sum(), np.int64))
+            yield from router.deal(outbox, [values[trains] for values in grams], np.ones(trains.sum(), np.int64))
+        yield from outbox.flush()
 
     return map_rows(blocks.select("documents", "tokens"), count, _PARCELS)
 
@@ -276,7 +293,8 @@ def _merged(arriving: DataFrame, router: Router, model_order: int, frequent_abov
         yield shard_no, int(sums.sum()), parcels.pack(columns), frequencies_of(shard.counts), *frequent
 
     notes = "frequencies array<bigint>, frequent array<bigint>, frequent_counts array<bigint>"
-    return stage_step(_by_key(arriving, ["shard"], merge, f"shard bigint, occurrences bigint, parcel binary, {notes}"))
+    schema = f"shard bigint, occurrences bigint, parcel binary, {notes}"
+    return stage_step(_by_key(_by_shard(arriving, router), ["shard"], merge, schema))
 
 
 def _estimator(counted: DataFrame, router: Router, model_order: int, lower: Discounts | Unigrams) -> _Estimator:
@@ -293,9 +311,9 @@ def _estimator(counted: DataFrame, router: Router, model_order: int, lower: Disc
             if len(places):
                 yield from zip(places.tolist(), *estimator.sums(shard)[:, is_spread].tolist())
 
-    partial = map_rows(counted.select("parcel"), partial_sums, "place bigint, total double, freed double, lower double")
+    parts = map_rows(counted.select("parcel"), partial_sums, "place bigint, total double, freed double, lower double")
     sums = np.zeros((3, len(router.spread_contexts)))
-    for place, *values in partial.groupBy("place").sum("total", "freed", "lower").collect():
+    for place, *values in parts.groupBy("place").sum("total", "freed", "lower").collect():
         sums[:, place] = values
     return estimator._replace(spread_sums=sums)
 
@@ -315,10 +333,12 @@ def _passed_up(counted: DataFrame, estimator: _Estimator, router: Router) -> Dat
     """Deal the full n-grams to the next order, each with the count and denominator of its probability in this one."""
 
     def pass_up(rows: Iterator[tuple]) -> Iterator[tuple]:
+        outbox = parcels.Outbox()
         for (parcel,) in rows:
             shard = estimator.read(parcel)
             denominators, _ = estimator.normalised(shard)
-            yield from router.send([*shard.longest, shard.occurrences, *shard.per_row(denominators)])
+            yield from router.send(outbox, [*shard.longest, shard.occurrences, *shard.per_row(denominators)])
+        yield from outbox.flush()
 
     return map_rows(counted.select("parcel"), pass_up, _PARCELS)
 
@@ -327,24 +347,34 @@ def _tokens_by_shard(blocks: DataFrame, router: Router, end: int, turn: int, rou
     """For the shards of one round: each token's n-gram and the number of its document."""
 
     def deal(rows: Iterator[tuple]) -> Iterator[tuple]:
+        outbox = parcels.Outbox()
         for block_no, documents, tokens in rows:
             grams, place, _ = block_grams(documents, tokens, router.order, end)
             shard = router.shard_of(grams)
             due = np.flatnonzero(shard * rounds // router.shards == turn)
             columns = [*(values[due] for values in grams), place[due] + (block_no << PLACE_BITS)]
-            yield from router.send(columns, shard[due])
+            yield from router.send(outbox, columns, shard[due])
+        yield from outbox.flush()
 
     return map_rows(blocks.select("block_no", "documents", "tokens"), deal, _PARCELS)
 
 
-def _answered(waiting: DataFrame, level: Level, below: Router | Unigrams, shard_tokens: int) -> DataFrame:
+def _answered(
+    waiting: DataFrame, level: Level, below: Router | Unigrams, shard_tokens: int, sum_bits: int
+) -> DataFrame:
     """Look tokens up in one order. Gives parcels of sums per document, and of tokens that ``backed_off`` further.
 
     A shard with a very frequent n-gram gets far more tokens than others, so it is copied into lanes that share them.
     """
     router, discounts, spread_weights, _ = level
 
-    def answer(shard_no: int, lane: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+    def answer_all(rows: Iterator[tuple]) -> Iterator[tuple]:
+        onward, charges = parcels.Outbox(), parcels.Outbox()
+        yield from _each_key(lambda shard_no, lane, members: answer(members, onward, charges), 2, rows)
+        yield from ((True, *row) for row in onward.flush())
+        yield from ((False, *row) for row in charges.flush())
+
+    def answer(rows: Iterator[tuple], onward: parcels.Outbox, charges: parcels.Outbox) -> Iterator[tuple]:
         table = Table.empty(router.order, discounts)
         for contexts, members in groupby(rows, lambda row: row[1]):
             if contexts is not None:
@@ -360,10 +390,9 @@ def _answered(waiting: DataFrame, level: Level, below: Router | Unigrams, shard_
                 if isinstance(below, Unigrams):
                     factors[unseen] *= below.probability(grams[0])
                 else:
-                    yield from ((True, *row) for row in below.send([*grams[:-1], doc_no[unseen]]))
+                    yield from ((True, *row) for row in below.send(onward, [*grams[:-1], doc_no[unseen]]))
                 first, sums = parcels.tally([doc_no], np.log10(factors))
-                ranges = doc_no[first] >> _DOCUMENTS_PER_SUM_BITS
-                yield from ((False, *row) for row in parcels.deal(ranges, [doc_no[first], sums]))
+                yield from ((False, *row) for row in charges.add(doc_no[first] >> sum_bits, [doc_no[first], sums]))
 
     tables = level.table.withColumn("lanes", F.ceil(F.col("occurrences") / (2 * shard_tokens)))
     lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
@@ -371,14 +400,15 @@ def _answered(waiting: DataFrame, level: Level, below: Router | Unigrams, shard_
     busy = Lookup(tables.where("lanes > 1").select("shard", "lanes"), ["shard"])
     lane = F.when(F.col("lanes") > 1, F.pmod(F.xxhash64("parcel"), F.col("lanes"))).otherwise(0).alias("lane")
     rows = copies.unionByName(busy.attach(waiting).select("shard", lane, "parcel"), allowMissingColumns=True)
-    return stage_step(_by_key(rows, ["shard", "lane"], answer, f"backed_off boolean, {_PARCELS}", F.isnull("contexts")))
+    in_order = _by_shard(rows, router, "lane").sortWithinPartitions("shard", "lane", F.isnull("contexts"))
+    return stage_step(map_rows(in_order, answer_all, f"backed_off boolean, {_PARCELS}"))
 
 
-def _summed(charged: DataFrame) -> DataFrame:
-    """``doc_no, score`` from the partial sums, which are dealt by ranges of documents."""
+def _summed(charged: DataFrame, sum_bits: int) -> DataFrame:
+    """``doc_no, score`` from the partial sums, which are dealt by ranges of ``2 ** sum_bits`` document numbers."""
 
     def add_up(range_no: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-        first, size = range_no << _DOCUMENTS_PER_SUM_BITS, 2**_DOCUMENTS_PER_SUM_BITS
+        first, size = range_no << sum_bits, 2**sum_bits
         scores, present = np.zeros(size), np.zeros(size, bool)
         for batch in _in_batches((parcel for (parcel,) in rows), size):
             doc_no, sums = parcels.unpack(batch)
@@ -386,7 +416,8 @@ def _summed(charged: DataFrame) -> DataFrame:
             present[doc_no - first] = True
         yield np.flatnonzero(present) + first, scores[present]
 
-    sums = _by_key(charged.select("shard", "parcel"), ["shard"], add_up, "doc_no array<bigint>, score array<double>")
+    by_range = charged.select("shard", "parcel").repartition("shard")
+    sums = _by_key(by_range, ["shard"], add_up, "doc_no array<bigint>, score array<double>")
     return sums.select(F.inline(F.arrays_zip("doc_no", "score")))
 
 

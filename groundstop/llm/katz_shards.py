@@ -21,6 +21,7 @@ from groundstop.llm.batches import find, mixed, offsets_of, owners, run_starts
 LARGEST_DISCOUNTED = 5
 
 Grams = Sequence[np.ndarray]
+Parcels = Iterator[tuple[int, bytes]]
 
 
 class Discounts(NamedTuple):
@@ -84,17 +85,17 @@ class Router:
         """The columns in the order that brings equal contexts together, and within those equal words."""
         return [*columns[1 : self.order], columns[0], *columns[self.order :]]
 
-    def deal(self, columns: Grams, amounts: np.ndarray, carried: Grams = ()) -> list[tuple[int, bytes]]:
-        """Parcels by shard of the distinct rows, each with the sum of its amounts and what it carries."""
+    def deal(self, outbox: parcels.Outbox, columns: Grams, amounts: np.ndarray) -> Parcels:
+        """Post the distinct rows to their shards, each with the sum of its amounts. Gives the parcels that are due."""
         shard = self.shard_of(columns)
         rows, sums = parcels.tally([shard, *self.sorting(columns)], amounts)
-        shard, *chosen = (parcels.narrowed(values).take(rows) for values in (shard, *columns, *carried))
-        return list(parcels.deal(shard, [*chosen[: len(columns)], sums, *chosen[len(columns) :]]))
+        shard, *chosen = (parcels.narrowed(values).take(rows) for values in (shard, *columns))
+        return outbox.add(shard, [*chosen, sums])
 
-    def send(self, columns: Grams, shard: np.ndarray | None = None) -> Iterator[tuple[int, bytes]]:
-        """Parcels by shard of the rows as they are, for rows that hardly repeat. Their shards may be known already."""
+    def send(self, outbox: parcels.Outbox, columns: Grams, shard: np.ndarray | None = None) -> Parcels:
+        """Post the rows as they are, for rows that hardly repeat. Their shards may be known already."""
         shard = self.shard_of(columns) if shard is None else shard
-        return parcels.deal(shard, columns, parcels.rough_order([shard, *columns[1 : self.order]]))
+        return outbox.add(shard, columns, parcels.rough_order([shard, *columns[1 : self.order]]))
 
 
 def block_grams(documents: bytes, tokens: bytes, order: int, end: int) -> tuple[Grams, np.ndarray, np.ndarray]:

@@ -6,18 +6,58 @@ A Spark row costs tens of bytes and about a microsecond per shuffle. In a parcel
 from __future__ import annotations
 
 import struct
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import zstandard
 
-from groundstop.llm.batches import run_starts
+from groundstop.llm.batches import offsets_of, run_starts
 
 # A parcel starts with its numbers of rows and columns, and then the width of each column in bytes.
 _HEADER = "<qB"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 # The width that marks a column of doubles. They are kept whole, because repeated values compress best that way.
 _DOUBLES = 255
+# Packing and unpacking a parcel has a fixed cost, about that of 700 rows. At this size it no longer matters.
+_ROWS_PER_PARCEL = 6_000
+_MOST_WAITING_BYTES = 64 << 20
+
+
+class Outbox:
+    """Gathers a task's batches of rows until they fill a parcel per address, or their share of memory.
+
+    Sent batch by batch, parcels would number batches times addresses, both of which grow with the corpus.
+    """
+
+    def __init__(self):
+        self._batches, self._rows, self._bytes, self._addresses = [], 0, 0, set()
+
+    def add(
+        self, addresses: np.ndarray, columns: Sequence[np.ndarray], rows: np.ndarray | None = None
+    ) -> Iterator[tuple[int, bytes]]:
+        """Take all rows or the given ones, which come in runs by address, and give the parcels that are due."""
+        addresses, *columns = (each if each.dtype.kind == "f" else narrowed(each) for each in (addresses, *columns))
+        if rows is not None:
+            addresses, *columns = (values.take(rows) for values in (addresses, *columns))
+        starts = run_starts(addresses)
+        self._batches.append([addresses[starts], np.diff(starts, append=len(addresses)), *columns])
+        self._rows, self._bytes = self._rows + len(addresses), self._bytes + sum(each.nbytes for each in columns)
+        self._addresses.update(addresses[starts].tolist())
+        is_full = self._rows >= _ROWS_PER_PARCEL * len(self._addresses) or self._bytes >= _MOST_WAITING_BYTES
+        return self.flush() if is_full else iter(())
+
+    def flush(self) -> Iterator[tuple[int, bytes]]:
+        """One parcel per address of all that is waiting."""
+        batches, pieces = self._batches, defaultdict(list)
+        self._batches, self._rows, self._bytes, self._addresses = [], 0, 0, set()
+        for addresses, lengths, *columns in batches:
+            bounds = offsets_of(lengths).tolist()
+            for address, start, stop in zip(addresses.tolist(), bounds, bounds[1:]):
+                pieces[address].append([values[start:stop] for values in columns])
+        compressor = zstandard.ZstdCompressor(level=1)
+        gathered = ((address, list(map(np.concatenate, zip(*own)))) for address, own in pieces.items())
+        return ((address, _compress(*_planes(own), slice(0, len(own[0])), compressor)) for address, own in gathered)
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
@@ -25,12 +65,8 @@ def pack(columns: Sequence[np.ndarray]) -> bytes:
     return _compress(*_planes(columns), slice(0, len(columns[0])), zstandard.ZstdCompressor(level=1))
 
 
-def deal(
-    addresses: np.ndarray, columns: Sequence[np.ndarray], rows: np.ndarray | None = None
-) -> Iterator[tuple[int, bytes]]:
-    """One parcel per run of rows with the same address, among all rows or the given ones in their order."""
-    if rows is not None:
-        addresses, *columns = (narrowed(values).take(rows) for values in (addresses, *columns))
+def deal(addresses: np.ndarray, columns: Sequence[np.ndarray]) -> Iterator[tuple[int, bytes]]:
+    """One parcel per run of rows with the same address."""
     (widths, planes), compressor = _planes(columns), zstandard.ZstdCompressor(level=1)
     bounds = [*run_starts(addresses).tolist(), len(addresses)]
     for start, stop in zip(bounds, bounds[1:]):

@@ -120,3 +120,25 @@ def test_parcels_keep_their_values_and_sort_keys_do_not_overflow():
     assert np.array_equal(np.argsort(parcels.sort_keys(columns[:3])), np.lexsort(columns[2::-1]))
     rows, sums = parcels.tally([np.tile(values, 2) for values in columns[:3]], np.ones(1000))
     assert np.array_equal(rows, np.lexsort(columns[2::-1])) and set(sums) == {2}
+
+
+def test_a_task_posts_one_parcel_per_shard_however_many_small_blocks_it_reads(spark):
+    docs = documents(spark, [(number, prose(number, 150)) for number in range(40)])
+    vocabulary, blocks = encode_corpus(docs, F.lit(True), block_bytes=1000)
+    router = katz.Router(3, 50, np.zeros(0, np.int64), np.zeros(0, np.int64))
+    asked = katz._tokens_by_shard(blocks.coalesce(1), router, vocabulary.end, 0, 1).collect()
+    assert blocks.count() > 10
+    assert len(asked) == katz._training_grams(blocks.coalesce(1), router, 3, vocabulary.end).count() == 50
+    assert sum(parcels.row_count(row.parcel) for row in asked) == vocabulary.counts.tokens
+
+
+def test_a_full_outbox_posts_early_and_loses_no_row(monkeypatch):
+    monkeypatch.setattr(parcels, "_MOST_WAITING_BYTES", 2000)
+    outbox, numbers = parcels.Outbox(), np.arange(1000)
+    parts = np.split(numbers, 10)
+    early = [row for part in parts for row in outbox.add(part % 7, [part, part / 2], np.argsort(part % 7))]
+    posted = [*early, *outbox.flush()]
+    assert early and len(posted) < 70
+    for address in range(7):
+        whole, halves = parcels.unpack(parcel for to, parcel in posted if to == address)
+        assert sorted(whole) == list(numbers[address::7]) and np.array_equal(whole / 2, halves)
