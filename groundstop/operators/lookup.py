@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,37 @@ _STREAM_SALTS = 16
 _WORD_BYTES = 8
 # What a broadcast hash table takes per row beyond the row's values.
 _ENTRY_BYTES = 64
+_BITS_PER_HASH = 3
+
+
+class Sieve:
+    """A Bloom filter of a column of 64-bit hashes, as a table that stays within the broadcast limit.
+
+    It sets aside, without a shuffle, rows that cannot have one of the hashes. The others need an exact check.
+    """
+
+    def __init__(self, hashes: DataFrame):
+        self.words = max(_broadcast_limit(hashes) // (_ENTRY_BYTES + 2 * _WORD_BYTES), 1)
+        word_no, bits = self._place(column(*hashes.columns))
+        self.table = checkpoint(hashes.groupBy(word_no.alias("_word_no")).agg(F.bit_or(bits).alias("_word")))
+
+    def split(self, rows: DataFrame, row_hash: Column) -> tuple[DataFrame, DataFrame]:
+        """The rows whose hash may be among the hashes, and those whose hash certainly is not."""
+        word_no, bits = self._place(F.col("_hash"))
+        joined = rows.withColumn("_hash", row_hash).join(F.broadcast(self.table), word_no == F.col("_word_no"), "left")
+        possible = F.coalesce("_word", F.lit(0)).bitwiseAND(bits) == bits
+        maybe, never = (joined.where(side).drop("_hash", *self.table.columns) for side in (possible, ~possible))
+        return maybe, never
+
+    def _place(self, hashed: Column) -> tuple[Column, Column]:
+        shifts = (F.shiftright(hashed, 6 * number).bitwiseAND(63).cast("int") for number in range(_BITS_PER_HASH))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), shift) for shift in shifts)
+        return F.shiftrightunsigned(hashed, 6 * _BITS_PER_HASH) % self.words, reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+
+def hashes_alike(data_type: DataType) -> bool:
+    """Whether equal values of a type have equal hashes. Maps have none, and a collation may equate different texts."""
+    return not any(mark in data_type.simpleString() for mark in ("map<", " collate "))
 
 
 class Lookup:
@@ -39,8 +71,7 @@ class Lookup:
         self.match_nulls = match_nulls
         row_bytes = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in table.schema)
         self.row_count, size = self.table.selectExpr("count(*)", f"sum({_ENTRY_BYTES} + {row_bytes})").first()
-        limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        self.is_small = (size or 0) <= int(limit)
+        self.is_small = (size or 0) <= _broadcast_limit(table)
 
     def attach(
         self, facts: DataFrame, on: Sequence[str] | None = None, columns: Mapping[str, str] | None = None
@@ -103,6 +134,10 @@ class Lookup:
         return salted.join(copies.hint("merge"), matches, "left").drop("_salt", "_entry_salt")
 
 
+def _broadcast_limit(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def _bytes_sql(value: str, data_type: DataType) -> str:
     """SQL for about what a value takes up in one of Spark's rows."""
     if isinstance(data_type, (StringType, BinaryType)):

@@ -46,7 +46,7 @@ def listing(name: str, df: DataFrame, subject: Column, item: Column, figure: Col
 class QualityReport:
     """The size, gaps, duplicates, label shares, summaries and correlations of a table.
 
-    It reads each column up to three times, so pass a stored table rather than a costly plan. The label is a number or
+    It reads each column up to four times, so pass a stored table rather than a costly plan. The label is a number or
     text. ``derived`` names columns that follow from the others. They cannot tell two rows apart, so the search for
     duplicates does not shuffle them.
     """

@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, TimestampNTZType
 
 from groundstop.functions.columns import array_of, column, kind_of
 from groundstop.functions.draws import DEFAULT_SEED, random_fraction
+from groundstop.operators.lookup import Sieve, hashes_alike
 from groundstop.operators.ordering import top_rows, top_rows_per_group
 from groundstop.runtime import small_table
 
@@ -59,13 +60,20 @@ def worst_first(report: DataFrame, column_count: int) -> DataFrame:
 
 
 def duplicate_summary(df: DataFrame) -> DataFrame:
-    """One row that counts the rows which repeat another in every column. Nulls equal each other."""
-    copies = df.groupBy(*map(column, df.columns)).agg(F.count("*").alias("_copies"))
-    rows = F.coalesce(F.sum("_copies"), F.lit(0))
+    """One row that counts the rows which repeat another in every column. Nulls equal each other.
+
+    A row whose hash occurs once has no copy. So the hashes are counted first, and only rows that may share theirs
+    are shuffled and compared in full.
+    """
+    row_hash = F.xxhash64(F.lit(0), *(column(field.name) for field in df.schema if hashes_alike(field.dataType)))
+    repeated = df.groupBy(row_hash.alias("hash")).count().where("count > 1")
+    candidates, _ = Sieve(repeated.select("hash")).split(df, row_hash)
+    copies = candidates.groupBy(*map(column, df.columns)).agg(F.count("*").alias("_copies"))
+    rows, duplicates = F.lit(df.count()).cast("bigint"), F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0))
     return copies.agg(
         rows.alias("row_count"),
-        F.count("*").alias("distinct_count"),
-        (rows - F.count("*")).alias("duplicate_count"),
+        (rows - duplicates).alias("distinct_count"),
+        duplicates.alias("duplicate_count"),
         F.count_if(F.col("_copies") > 1).alias("repeated_groups"),
     )
 
