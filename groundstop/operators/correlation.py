@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from itertools import combinations_with_replacement
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from groundstop.functions.columns import NUMERIC, array_of, columns_of_kind
+from groundstop.functions.columns import NUMERIC, column, columns_of_kind
 from groundstop.runtime import small_table
 
+_MOMENTS = ("n", "mean_x", "mean_y", "sxx", "syy", "sxy", "min_x", "min_y", "max_x", "max_y")
+
 
 def correlations(df: DataFrame) -> DataFrame:
     """``column_a, column_b, pair_count, correlation`` for each ordered pair, over the rows that have both.
@@ -21,7 +28,7 @@ def correlations(df: DataFrame) -> DataFrame:
         [(left, right, min(a, b), max(a, b)) for a, left in enumerate(names) for b, right in enumerate(names)],
         "column_a string, column_b string, a int, b int",
     )
-    numbers = df.select(array_of(names, "double({})").cast("array<double>").alias("numbers"))
+    numbers = df.select(*(column(name).cast("double").alias(f"number_{place}") for place, name in enumerate(names)))
     r = F.col("r")
     rounded_past_one = (F.col("a") == F.col("b")) | (F.abs(r) > 1)
     return pairs.join(_upper_triangle(numbers), ["a", "b"], "left").select(
@@ -33,20 +40,62 @@ def correlations(df: DataFrame) -> DataFrame:
 
 
 def _upper_triangle(numbers: DataFrame) -> DataFrame:
-    """``pair_count`` and ``r`` for the places ``a <= b`` of an array column.
+    """``pair_count`` and ``r`` for the columns at the places ``a <= b``, from the moments that each task found."""
+    n, pair = F.col("n"), Window.partitionBy("a", "b")
+    moments = _moments_per_task(numbers)
+    for axis in "xy":
+        mean = F.col(f"mean_{axis}")
+        moments = moments.withColumn(f"off_{axis}", mean - F.sum(n * mean).over(pair) / F.sum(n).over(pair))
+    sxx, syy, sxy = (F.expr(f"sum(s{u}{v} + n * off_{u} * off_{v})") for u, v in ("xx", "yy", "xy"))
+    # Rounding can leave a constant column with a tiny variance, so its extremes are compared instead.
+    both_vary = (F.min("min_x") < F.max("max_x")) & (F.min("min_y") < F.max("max_y"))
+    spread = F.when(both_vary, F.sqrt(sxx) * F.sqrt(syy))
+    pair_count = F.sum(n.cast("bigint")).alias("pair_count")
+    return moments.groupBy("a", "b").agg(pair_count, F.try_divide(sxy, spread).alias("r"))
+
+
+def _moments_per_task(numbers: DataFrame) -> DataFrame:
+    """``a, b`` and the ``_MOMENTS`` of each pair of columns over a task's rows that have both, centred on their means.
 
-    Each row feeds its pairs of values to one narrow aggregate within the scan. An aggregate per pair would be
-    too wide for Spark to compile.
+    Columns with the same gaps in a batch are multiplied as one matrix, so no row is ever expanded into its pairs. In
+    every matrix, the entry ``[a, b]`` is about column a on the rows that also have column b.
     """
-    a, x, y = map(F.col, "axy")
-    # Rounding can leave a constant column with a tiny variance, so its extremes are compared instead.
-    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-    spread = F.when(both_vary, F.sqrt(F.regr_sxx(y, x)) * F.sqrt(F.regr_syy(y, x)))
-    return (
-        numbers.select("numbers", F.posexplode_outer("numbers").alias("a", "x"))
-        .where(x.isNotNull())
-        .select(a, x, F.posexplode_outer(F.slice("numbers", a + 1, F.size("numbers"))).alias("further", "y"))
-        .where(y.isNotNull())
-        .groupBy(a, (a + F.col("further")).alias("b"))
-        .agg(F.count("*").alias("pair_count"), F.try_divide(F.regr_sxy(y, x), spread).alias("r"))
-    )
+    size, names = len(numbers.columns), ["a", "b", *_MOMENTS]
+    schema = ", ".join(f"{name} {'double' if name in _MOMENTS else 'bigint'}" for name in names)
+
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        values, alike = np.array([each.to_numpy(zero_copy_only=False) for each in batch.columns]), {}
+        present = [each.is_valid().to_numpy(zero_copy_only=False) for each in batch.columns]
+        for place, mask in enumerate(present):
+            alike.setdefault(mask.tobytes(), []).append(place)
+        n, mean, squares, products, lowest, highest = found = np.zeros((6, size, size))
+        lowest[:], highest[:] = np.nan, -np.inf
+        for left, right in combinations_with_replacement(alike.values(), 2):
+            if not len(rows := np.flatnonzero(present[left[0]] & present[right[0]])):
+                continue
+            centred = []
+            for own, other in [(left, right), (right, left)][: 1 + (left != right)]:
+                at, part = np.ix_(own, other), values[own].take(rows, axis=1)
+                n[at], lowest[at], highest[at] = len(rows), part.min(1, keepdims=True), part.max(1, keepdims=True)
+                mean[at] = centre = part.mean(1, keepdims=True)
+                centred.append(part - centre)
+                squares[at] = np.square(centred[-1]).sum(1, keepdims=True)
+            crossed = np.einsum("ar,br->ab", centred[0], centred[-1])
+            products[np.ix_(left, right)], products[np.ix_(right, left)] = crossed, crossed.T
+        return found
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n, mean, squares, products = np.zeros((4, size, size))
+        lowest, highest = np.full((size, size), np.nan), np.full((size, size), -np.inf)
+        with np.errstate(invalid="ignore", over="ignore"):
+            for more, new_mean, new_squares, new_products, low, high in map(of_batch, batches):
+                shift, share = new_mean - mean, more / np.maximum(n + more, 1)
+                squares += new_squares + n * share * shift * shift
+                products += new_products + n * share * shift * shift.T
+                n, mean = n + more, mean + share * shift
+                lowest, highest = np.fmin(lowest, low), np.maximum(highest, high)
+        a, b = np.nonzero(np.triu(n))
+        matrices = n, mean, mean.T, squares, squares.T, products, lowest, lowest.T, highest, highest.T
+        yield pa.record_batch([a, b, *(matrix[a, b] for matrix in matrices)], names)
+
+    return numbers.mapInArrow(of_task, schema) if size else small_table(numbers.sparkSession, [], schema)
