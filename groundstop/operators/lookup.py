@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,9 +111,21 @@ class Lookup:
         pairs = zip(map(column, on), map(column, self._key_aliases), strict=True)
         return [left.eqNullSafe(right) if self.match_nulls else left == right for left, right in pairs]
 
+    @cached_property
+    def _sieve(self) -> Sieve:
+        return Sieve(self.table.select(F.xxhash64(*map(column, self.keys)).alias("hash")))
+
     def _filter(self, facts: DataFrame, how: str) -> DataFrame:
-        keys = self._entries({})
-        return facts.join(F.broadcast(keys) if self.is_small else keys, self._matches(self.keys), how)
+        """If the keys are too many to broadcast, only the rows that may have one of them are shuffled."""
+        keys, matches = self._entries({}), self._matches(self.keys)
+        if self.is_small:
+            return facts.join(F.broadcast(keys), matches, how)
+        own_types, fact_types = ([table.schema[key].dataType for key in self.keys] for table in (self.table, facts))
+        if facts.isStreaming or own_types != fact_types or not all(map(hashes_alike, own_types)):
+            return facts.join(keys, matches, how)
+        maybe, never = self._sieve.split(facts, F.xxhash64(*map(column, self.keys)))
+        checked = maybe.join(keys, matches, how)
+        return checked.union(never) if how == "left_anti" else checked
 
     def _salted_join(self, facts: DataFrame, entries: DataFrame, on: Sequence[str]) -> DataFrame:
         if facts.isStreaming:
