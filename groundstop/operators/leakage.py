@@ -100,6 +100,13 @@ class SideBySide:
         return Distribution(frequencies, ["experiment", "split_name"]).density()
 
 
+def varying_columns(df: DataFrame) -> list[str]:
+    """The numeric columns that hold more than one value besides null, from one scan."""
+    names = columns_of_kind(df, NUMERIC)
+    varies = df.agg(array_of(names, "min({}) <> max({})")).first()[0]
+    return [name for name, differs in zip(names, varies) if differs]
+
+
 def label_giveaways(df: DataFrame, label: str) -> DataFrame:
     """For every other column, how many labels the best guess from that column alone gets wrong.
 

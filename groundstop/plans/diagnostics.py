@@ -14,7 +14,7 @@ from groundstop.flights.experiment import SPLIT, USUAL_SETUP, Setup
 from groundstop.flights.features import flight_date
 from groundstop.flights.layout import DERIVED_COLUMNS, FEATURED, NUMERIC_FEATURES, ROUTE_CLUSTERS, ROUTE_TIERS
 from groundstop.functions.columns import NUMERIC, column, columns_of_kind, nan_to_null, rows_of, union_all
-from groundstop.operators.leakage import SIDES, SplitAudit, label_giveaways
+from groundstop.operators.leakage import SIDES, SplitAudit, label_giveaways, varying_columns
 from groundstop.operators.profile import describe
 from groundstop.operators.reports import QualityReport
 from groundstop.plans import preparation
@@ -222,7 +222,10 @@ def _table_figures(table: DataFrame, output: OutputFolder) -> dict:
 
 def _split_figures(featured: DataFrame, sides: DataFrame, output: OutputFolder) -> dict:
     """The findings on the encoded sides. Only the feature table knows the year of a flight."""
-    train, test = (sides.where(F.col(SPLIT) == side).drop(SPLIT) for side in SIDES)
+    # A feature that varies on the train side is no suspect, so it need not go through the joins.
+    cleared = set(varying_columns(sides.where(F.col(SPLIT) == "train"))) - {ROW_ID, LABEL, FIRST_FEATURE}
+    examined = [name for name in sides.columns if name != SPLIT and name not in cleared]
+    train, test = (sides.where(F.col(SPLIT) == side).select(*map(column, examined)) for side in SIDES)
     dates = featured.select(ROW_ID, flight_date(featured).alias("date"))
     flights = train.unionByName(test.join(train.select(ROW_ID), ROW_ID, "left_anti")).join(dates, ROW_ID, "left")
     findings = _split_findings(flights, _as_split_list(sides), F.col("date"), output)
