@@ -18,6 +18,13 @@ def assert_ranked_exactly(spark, labels):
         assert measured == pytest.approx((pairwise_auc(*plain), stepwise_precision(*plain)), rel=1e-12)
 
 
+def test_a_task_sends_one_count_per_score_of_a_rare_class(spark, monkeypatch):
+    shapes, summed = [], metrics.summed
+    monkeypatch.setattr(metrics, "summed", lambda rdd, most: shapes.append(rdd.first().shape) or summed(rdd, most))
+    assert_ranked_exactly(spark, np.arange(400) % 10 == 0)
+    assert shapes == [(3, 40 + 2)]
+
+
 def test_balanced_classes_are_ranked_in_ranges_without_a_row_per_score(spark, monkeypatch):
     monkeypatch.setattr(metrics, "MOST_SCORES_TO_SHARE", 10)
     monkeypatch.setattr(metrics, "evaluate", None)
