@@ -5,8 +5,10 @@ import socket
 from contextlib import suppress
 
 import numpy as np
+from pyspark import cloudpickle
 
-from groundstop.operators import boosting
+from groundstop.operators import binned_rows, boosting
+from groundstop.runtime import summed
 
 
 def test_a_task_sends_its_sums_without_waiting_for_an_acknowledgement(spark):
@@ -19,3 +21,17 @@ def test_a_task_sends_its_sums_without_waiting_for_an_acknowledgement(spark):
                 yield connection.getsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY)
 
     assert set(spark.sparkContext.parallelize([1.0], 1).mapPartitions(undelayed).collect()) == {1}
+
+
+def test_the_code_of_a_pass_is_not_pickled_anew_for_every_pass(spark, monkeypatch):
+    pickled, reduce = [], cloudpickle.Pickler.reducer_override
+    monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", lambda by, it: pickled.append(it) or reduce(by, it))
+    rows = spark.range(200).selectExpr("id", "int(id < 70) AS y")
+    assert boosting.train_classifier(rows, ["id"], "y", boosting.BoostingSettings(2)).trees.rounds == 2
+    assert pickled and not any(it is binned_rows.histograms for it in pickled)
+
+
+def test_few_and_many_partial_sums_give_the_same_total(spark):
+    parts = spark.sparkContext.parallelize(range(5), 9)
+    assert summed(parts) == summed(parts, most_at_once=2) == 10
+    assert summed(spark.sparkContext.emptyRDD()) == 0
