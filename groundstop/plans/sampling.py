@@ -23,6 +23,14 @@ from groundstop.sources.tables import read_as_stored, read_table
 
 SCHEDULE_FEATURES = ("flight_month", "flight_day", "scheduled_time", "distance")
 _FLIGHT_IDS = {"id": ROW_ID, "base_id": "base_row_id", "neighbour_id": "neighbour_row_id"}
+# Interpolated values hardly repeat, so looking each one up in a dictionary is wasted. A stronger codec takes the
+# repeats out of the other values for less.
+_WITHOUT_DICTIONARIES = {
+    "parquet.enable.dictionary": "false",
+    "parquet.size.statistics.enabled": "false",
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+}
 
 
 @job
@@ -62,8 +70,8 @@ def smote_oversample(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     encoded, features = _encoded_flights(spark, data_dir)
     synthetic = rebalancing.synthetic_rows(encoded, ROW_ID, LABEL, features)
-    output = OutputFolder(spark, output_dir)
-    balanced = output.write_table("flights_balanced", rebalancing.with_synthetic_rows(encoded, synthetic))
+    output, rows = OutputFolder(spark, output_dir), rebalancing.with_synthetic_rows(encoded, synthetic)
+    balanced = output.write_table("flights_balanced", rows, _WITHOUT_DICTIONARIES)
     is_original = F.isnull("synthetic_no")
     counts = rebalancing.class_counts(LABEL, before=balanced.where(is_original), after=balanced)
     output.write_table("class_counts", counts)

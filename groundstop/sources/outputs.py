@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
@@ -55,11 +55,11 @@ class OutputFolder:
             yield target
         logger.info("Wrote %s", target)
 
-    def write_table(self, name: str, df: DataFrame) -> DataFrame:
-        """Write a Parquet table and return the stored rows."""
+    def write_table(self, name: str, df: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Write a Parquet table, with any ``options`` for its writer, and return the stored rows."""
         written = exact_names.for_writing(df)
         with self.writing(name) as path:
-            written.write.parquet(path)
+            written.write.options(**(options or {})).parquet(path)
         return self.spark.read.schema(df.schema).parquet(self.path_of(name)) if written is df else self.read_table(name)
 
     def write_parts(self, name: str, df: DataFrame, by: str) -> None:

@@ -4,6 +4,7 @@ from collections import Counter
 from fractions import Fraction
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,6 +168,15 @@ def test_synthetic_flights_lie_between_near_neighbours(spark, data_dir, tmp_path
     assert counts == {("before", 0): sizes[0], ("before", 1): sizes[1], ("after", 0): sizes[0], ("after", 1): sizes[0]}
 
 
+def test_the_balanced_table_is_written_whole_and_without_dictionaries(spark, awkward_dir, tmp_path):
+    added = sampling.smote_oversample(spark, awkward_dir, tmp_path).count()
+    written = [pq.read_metadata(path) for path in (tmp_path / "flights_balanced").glob("part-*")]
+    groups = [file.row_group(number) for file in written for number in range(file.num_row_groups)]
+    flights = sum(row["flight_count"] for row in stated_rows(awkward_dir, "class_balance"))
+    assert added and sum(group.num_rows for group in groups) == flights + added
+    assert not any(group.column(place).has_dictionary_page for group in groups for place in range(group.num_columns))
+
+
 def test_complete_rows_are_found_with_one_condition_per_feature(spark):
     features = {f"x{number}": F.nullif(F.col("id"), F.lit(number)) for number in range(40)}
     complete = rebalancing.complete_rows_of(labelled(spark, 10, 45).withColumns(features), "y", 1, list(features))
