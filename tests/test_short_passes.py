@@ -35,3 +35,16 @@ def test_few_and_many_partial_sums_give_the_same_total(spark):
     parts = spark.sparkContext.parallelize(range(5), 9)
     assert summed(parts) == summed(parts, most_at_once=2) == 10
     assert summed(spark.sparkContext.emptyRDD()) == 0
+
+
+def test_passes_read_rows_that_are_cached_uncompressed(spark, monkeypatch):
+    levels, total = [], boosting._Margins.total
+
+    def noting_the_level(rows, *arguments):
+        levels.append(rows.cached.getStorageLevel())
+        return total(rows, *arguments)
+
+    monkeypatch.setattr(boosting._Margins, "total", noting_the_level)
+    rows = spark.range(200).selectExpr("id", "int(id < 70) AS y")
+    boosting.train_classifier(rows, ["id"], "y", boosting.BoostingSettings(6))
+    assert levels and all(level.deserialized and level.useDisk for level in levels)
